@@ -143,8 +143,7 @@ class Workspace:
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
-    db, name = split_table_name(table)
-    return spark.catalog.tableExists(name, db) if db else spark.catalog.tableExists(name)
+    return spark.catalog.tableExists(quoted(table))
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
@@ -223,6 +222,9 @@ def replace_table(
         drop_table(spark, backup)
     else:
         _rename(spark, staging, target)
+    if partition_by:
+        # A rename moves the folders but leaves the partitions' recorded locations behind.
+        spark.sql(f"ALTER TABLE {quoted(target)} RECOVER PARTITIONS")
     return spark.table(quoted(target))
 
 

@@ -1,4 +1,4 @@
-"""Write many tables from one DataFrame.
+"""Write many tables from one DataFrame, and count many tables in one job.
 
 The rows are staged once, partitioned by the key columns, in one distributed
 write with no shuffle (each task writes its share of every key, so a hot key is
@@ -7,7 +7,8 @@ then written from its own staged folder only, so the input is read once and
 every table job reads just its rows. The table jobs are small and run
 concurrently from a thread pool; each goes through :func:`replace_table`, so
 a failure leaves that table's previous version readable. The staging table is
-dropped at the end.
+dropped at the end. Row counts are read back from the new tables' folders in
+a single job rather than one job per table.
 """
 
 from __future__ import annotations
@@ -16,19 +17,54 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewright.operators.catalog import check_identifier, drop_table, quoted, replace_table
+from tablewright.operators.catalog import check_identifier, drop_table, quoted, replace_table, split_table_name
+from tablewright.operators.joins import broadcast_if_small
 
-DEFAULT_WORKERS = 8
+DEFAULT_WORKERS = 16
 
 
-def table_location(spark, table: str) -> str:
+def table_location(spark: SparkSession, table: str) -> str:
     """Storage folder of a catalog table."""
     row = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(table)}").where("col_name = 'Location'").first()
     return row["data_type"].rstrip("/")
 
 
+def _uri(c):
+    return F.regexp_replace(c, "^file:/+", "file:///")
+
+
+def count_tables(spark: SparkSession, tables: Sequence[str], fmt: str = "parquet") -> DataFrame:
+    """``(table, rows)`` for managed tables, read back from their folders in
+    one job: only file footers are read, and every table is listed even when
+    it holds no rows."""
+    if not tables:
+        return spark.createDataFrame([], "table string, rows bigint")
+    db_locations: dict[str, str] = {}
+    folders = []
+    for t in tables:
+        db, name = split_table_name(t)
+        if db not in db_locations:
+            db_locations[db] = spark.catalog.getDatabase(db).locationUri.rstrip("/")
+        # A managed table lives in the folder named after it inside its database's folder.
+        folders.append((t, f"{db_locations[db]}/{name.lower()}"))
+    mapping = spark.createDataFrame(folders, "table string, folder string").withColumn("folder", _uri(F.col("folder")))
+    files = (
+        spark.read.format(fmt)
+        .load([f for _, f in folders])
+        .select(_uri(F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")).alias("folder"))
+        .groupBy("folder")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return (
+        broadcast_if_small(mapping)
+        .join(files, "folder", "left")
+        .select("table", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))
+    )
+
+
 def write_tables(
     df: DataFrame,
     keys: Sequence[str],
@@ -36,14 +72,12 @@ def write_tables(
     stage_database: str,
     columns: Sequence[str] | None = None,
     workers: int = DEFAULT_WORKERS,
-) -> list[tuple[tuple, str, int]]:
+) -> list[tuple[tuple, str]]:
     """Replace one table per distinct ``keys`` value of ``df`` with its rows.
 
     ``target(key_tuple)`` names the table for a key; key values must be plain
-    identifiers. ``columns`` (default: all non-key columns) are stored. Returns
-    ``(key_tuple, table, rows_read_back)`` per table; the count is read back
-    from the new table through the catalog.
-    """
+    identifiers. ``columns`` (default: all non-key columns) are stored.
+    Returns ``(key_tuple, table)`` per table written."""
     spark = df.sparkSession
     keys = list(keys)
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
@@ -60,14 +94,22 @@ def write_tables(
             for k, v in zip(keys, g):
                 check_identifier(v, k)
 
-        def one(g: tuple) -> tuple[tuple, str, int]:
+        def one(g: tuple) -> tuple[tuple, str]:
             folder = location + "/" + "/".join(f"{k}={v}" for k, v in zip(keys, g))
-            rows = spark.read.schema(value_schema).parquet(folder)
             table = target(g)
-            replace_table(rows, table)
-            return g, table, spark.table(quoted(table)).count()
+            replace_table(spark.read.schema(value_schema).parquet(folder), table)
+            return g, table
 
         with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
             return list(pool.map(one, groups))
     finally:
         drop_table(spark, stage)
+
+
+def keyed_counts(spark: SparkSession, written: list[tuple[tuple, str]], key_names: Sequence[str]) -> DataFrame:
+    """Row counts read back for the tables of :func:`write_tables`, with their keys."""
+    keys = spark.createDataFrame(
+        [(*k, t) for k, t in written], ", ".join(f"{n} string" for n in key_names) + ", table string"
+    )
+    counts = count_tables(spark, [t for _, t in written])
+    return broadcast_if_small(keys).join(counts, "table", "inner").drop("table")

@@ -76,7 +76,7 @@ def store_call_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.create_table_as(calls, f"{ws.ensure('default')}.service_calls")
 
 
-def load_stored_tables(ws: cat.Workspace, records: DataFrame) -> list[tuple[tuple, str, int]]:
+def load_stored_tables(ws: cat.Workspace, records: DataFrame) -> list[tuple[tuple, str]]:
     """One managed table per (database, table_name) with its (name, value) rows."""
 
     def target(key: tuple) -> str:
@@ -92,7 +92,7 @@ def drop_archive_tables(spark: SparkSession, data_dir: str, database: str = "arc
     with a dropped table is neither dropped nor a shield."""
     ws = cat.Workspace.fresh(spark, "drop")
     written = load_stored_tables(ws, read_input(spark, data_dir, "stored_records"))
-    doomed = [table for key, table, _ in written if key[0] == database]
+    doomed = [table for key, table in written if key[0] == database]
     views = []
     for table in doomed[:1]:
         view = cat.split_table_name(table)[1]
@@ -104,7 +104,7 @@ def drop_archive_tables(spark: SparkSession, data_dir: str, database: str = "arc
     cat.drop_table(spark, f"{ws.ensure(database)}.no_such_table")
     for view in views:
         spark.catalog.dropTempView(view)
-    databases = sorted({cat.split_table_name(t)[0] for _, t, _ in written} | {ws.database(database)})
+    databases = sorted({cat.split_table_name(t)[0] for _, t in written} | {ws.database(database)})
     listed = None
     for db in databases:
         part = cat.list_tables(spark, db)
@@ -150,7 +150,7 @@ def store_shared_names_at_locations(spark: SparkSession, data_dir: str) -> DataF
         rows, ["database", "table_name"], lambda k: ws.table(k[0], k[1]), ws.ensure("default"), ["name", "value"]
     )
     result = None
-    for (database, name), table, _ in sorted(written):
+    for (database, name), table in sorted(written):
         part = spark.table(cat.quoted(table)).select(
             F.lit(database).alias("database"), F.lit(name).alias("table_name"), "name", "value"
         )
