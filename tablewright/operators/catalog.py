@@ -203,6 +203,9 @@ def replace_table(
     target = f"{db}.{name}"
     staging = f"{db}.{name}__new_{token}"
     backup = f"{db}.{name}__old_{token}"
+    if partition_by:
+        # Few files per partition folder; adaptive execution splits a hot partition over several tasks.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt).mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -225,6 +228,8 @@ def replace_table(
     if partition_by:
         # A rename moves the folders but leaves the partitions' recorded locations behind.
         spark.sql(f"ALTER TABLE {quoted(target)} RECOVER PARTITIONS")
+    # The target's folder now holds other files; drop any cached listing of it.
+    spark.catalog.refreshTable(quoted(target))
     return spark.table(quoted(target))
 
 
