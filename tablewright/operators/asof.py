@@ -38,38 +38,42 @@ def latest_before(
     ``order[0]`` must be a timestamp; it decides the bucket. ``events`` must
     have ``key``, ``order`` and ``payload`` columns; ``probes`` must have
     ``key`` and ``order`` columns.
+
+    Plan: three shuffles. (1) One aggregation per (key, bucket) gives the
+    latest event of each bucket and whether the bucket has probes. (2) A
+    window per key over those small rows carries the latest event of all
+    earlier buckets into each probed bucket. (3) A window per (key, bucket)
+    over the probes, the events and the carried row (sorted first) gives each
+    probe the running latest event.
     """
     order = list(order)
     ts = order[0]
     bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
     ev = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])
 
-    ev_rows = events.select(key, *order, ev.alias("_ev")).withColumn("_bucket", bucket)
-    pr_rows = probes.withColumn("_bucket", bucket)
-
+    ev_rows = events.select(key, *order, ev.alias("_ev")).withColumn("_kind", F.lit(1))
     # Events sort after a probe with the same order tuple, so only strictly earlier ones count.
-    tagged = pr_rows.withColumn("_kind", F.lit(0)).unionByName(
-        ev_rows.withColumn("_kind", F.lit(1)), allowMissingColumns=True
+    tagged = (
+        probes.withColumn("_kind", F.lit(0))
+        .unionByName(ev_rows, allowMissingColumns=True)
+        .withColumn("_bucket", bucket)
+        .withColumn("_pre", F.lit(1))
+    )
+    per_bucket = tagged.groupBy(key, "_bucket").agg(F.max("_ev").alias("_bmax"), F.min("_kind").alias("_probed"))
+    wb = Window.partitionBy(key).orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
+    carry = (
+        per_bucket.withColumn("_carry", F.max("_bmax").over(wb))
+        .where((F.col("_probed") == 0) & F.col("_carry").isNotNull())
+        .select(key, "_bucket", F.col("_carry").alias("_ev"), F.lit(0).alias("_pre"), F.lit(1).alias("_kind"))
     )
     w = (
         Window.partitionBy(key, "_bucket")
-        .orderBy(*[F.col(c) for c in order], F.col("_kind"))
+        .orderBy(F.col("_pre"), *[F.col(c) for c in order], F.col("_kind"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    in_bucket = tagged.withColumn("_in", F.max("_ev").over(w)).where(F.col("_kind") == 0)
-
-    # Latest event of all earlier buckets, per key and probe bucket.
-    per_bucket = ev_rows.groupBy(key, "_bucket").agg(F.max("_ev").alias("_bmax"))
-    probe_buckets = pr_rows.select(key, "_bucket").distinct().withColumn("_is_probe", F.lit(True))
-    wb = Window.partitionBy(key).orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
-    carry = (
-        per_bucket.unionByName(probe_buckets, allowMissingColumns=True)
-        .withColumn("_carry", F.max("_bmax").over(wb))
-        .where(F.col("_is_probe"))
-        .select(key, "_bucket", "_carry")
-    )
     return (
-        in_bucket.join(carry, [key, "_bucket"], "left")
-        .withColumn(out, _later(F.col("_in"), F.col("_carry")))
-        .drop("_bucket", "_kind", "_ev", "_in", "_carry")
+        tagged.unionByName(carry, allowMissingColumns=True)
+        .withColumn(out, F.max("_ev").over(w))
+        .where((F.col("_kind") == 0) & (F.col("_pre") == 1))
+        .drop("_bucket", "_kind", "_ev", "_pre")
     )

@@ -40,13 +40,18 @@ def upsert(
     spark.catalog.refreshTable(quoted(table))
     current = spark.table(quoted(table))
     columns = current.columns
-    if partition_by:
-        current = current.join(updates.select(*partition_by).distinct(), partition_by, "left_semi")
-    merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*columns))
-    if partition_by:
-        # Rebalance by partition so each rewritten partition gets a few right-sized
-        # files; adaptive execution still splits a large partition over several tasks.
-        merged = merged.select(*columns).checkpoint().hint("rebalance", *partition_by)
-        merged.write.insertInto(quoted(table), overwrite=True)
-    else:
-        replace_table(merged, table)
+    # The updates are used three times below; compute them once.
+    updates = updates.select(*columns).persist()
+    try:
+        if partition_by:
+            current = current.join(updates.select(*partition_by).distinct(), partition_by, "left_semi")
+        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates).select(*columns)
+        if partition_by:
+            # Rebalance by partition so each rewritten partition gets a few right-sized
+            # files; adaptive execution still splits a large partition over several tasks.
+            merged = merged.checkpoint().hint("rebalance", *partition_by)
+            merged.write.insertInto(quoted(table), overwrite=True)
+        else:
+            replace_table(merged, table)
+    finally:
+        updates.unpersist()

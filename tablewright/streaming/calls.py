@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from tablewright.operators.asof import _later, latest_before
+from tablewright.operators.asof import latest_before
 from tablewright.operators.catalog import quoted, replace_table, table_exists
 from tablewright.operators.service_log import classify_calls
 from tablewright.operators.upsert import upsert
@@ -148,9 +148,9 @@ def answer_batch(
     """Fold one micro-batch of classified calls into the gen log and the answers.
 
     New ok gen calls are appended to ``gens_table`` (tagged with the batch id,
-    skipping call ids already there). New requests are answered against all
-    known gen calls; earlier answers on the same table that a new gen call
-    precedes are revised with the new gen calls only. Answers are upserted by
+    skipping call ids already there). New requests, and earlier answers on a
+    table that a gen call of this batch precedes, are answered against all
+    known gen calls of their tables in one as-of join. Answers are upserted by
     call id into ``answers_table``, partitioned by the call's ``period``."""
     spark = batch.sparkSession
     spark.catalog.refreshTable(quoted(gens_table))
@@ -167,11 +167,21 @@ def answer_batch(
 
     requests = batch.where(F.col("service") == "request")
     ok_requests = requests.where(ok).select("call_id", "called_at", "table_name")
-    fresh = _answer_rows(
+    # Earlier answers that a gen call of this batch precedes may change.
+    first_new = this_batch.groupBy("table_name").agg(F.min(F.struct("called_at", "call_id")).alias("_first"))
+    revisit = (
+        spark.table(quoted(answers_table))
+        .where(F.col("outcome") != "rejected")
+        .join(first_new, "table_name")
+        .where(F.struct("called_at", "call_id") > F.col("_first"))
+        .select("call_id", "called_at", "table_name")
+    )
+    probes = ok_requests.unionByName(revisit).dropDuplicates(["call_id"])
+    gens = all_gens.join(probes.select("table_name").distinct(), "table_name", "left_semi")
+    answered = _answer_rows(
         latest_before(
-            ok_requests,
-            all_gens.join(ok_requests.select("table_name").distinct(), "table_name", "left_semi"),
-            key="table_name", order=["called_at", "call_id"], payload=["n"], out="_gen", bucket_seconds=bucket_seconds,
+            probes, gens, key="table_name", order=["called_at", "call_id"], payload=["n"], out="_gen",
+            bucket_seconds=bucket_seconds,
         ),
         "_gen",
     )
@@ -184,33 +194,7 @@ def answer_batch(
         F.lit(None).cast("timestamp").alias("gen_called_at"),
         "called_at",
     )
-    updates = fresh.unionByName(rejected)
-    first_new = this_batch.groupBy("table_name").agg(F.min(F.struct("called_at", "call_id")).alias("_first"))
-    affected = (
-        spark.table(quoted(answers_table))
-        .where(F.col("outcome") != "rejected")
-        .join(first_new, "table_name")
-        .where(F.struct("called_at", "call_id") > F.col("_first"))
-        .join(ok_requests.select("call_id"), "call_id", "left_anti")
-        .select(
-            "call_id",
-            "called_at",
-            "table_name",
-            F.when(
-                F.col("gen_call_id").isNotNull(),
-                F.struct(
-                    F.col("gen_called_at").alias("called_at"),
-                    F.col("gen_call_id").alias("call_id"),
-                    F.col("row_count").alias("n"),
-                ),
-            ).alias("_old"),
-        )
-    )
-    revised = latest_before(
-        affected, this_batch, key="table_name", order=["called_at", "call_id"], payload=["n"], out="_new",
-        bucket_seconds=bucket_seconds,
-    ).withColumn("_gen", _later(F.col("_old"), F.col("_new")))
-    updates = updates.unionByName(_answer_rows(revised, "_gen"))
+    updates = answered.unionByName(rejected)
     updates = updates.dropDuplicates(["call_id"]).withColumn("call_period", F.date_format("called_at", period))
     upsert(updates, answers_table, ["call_id"], partition_by=["call_period"])
 
