@@ -14,6 +14,7 @@ from tablewright.operators.export import export_json
 from tablewright.operators.fanout import DEFAULT_WORKERS, count_tables, keyed_counts, write_tables
 from tablewright.operators.profiles import is_generated, table_profiles
 from tablewright.operators.service_log import classify_calls, replay_gens
+from tablewright.plans.service_calls import CLASSIFIED_CALLS_CTE
 from tablewright.plans.tables import create_warehouse_databases
 from tablewright.sources.tables import read_input
 
@@ -109,3 +110,58 @@ def reconcile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         stored_rows.alias("stored_rows"),
         is_generated(stored_rows, F.col("expected_rows").cast("bigint")).alias("matches"),
     )
+
+
+# Reference SQL (DuckDB, input tables registered as views).
+
+TABLE_AUDIT_SQL = """
+WITH d AS (
+  SELECT database, table_name, name, value, count(*) AS c
+  FROM stored_records GROUP BY database, table_name, name, value
+)
+SELECT database, table_name,
+       CAST(sum(c) AS BIGINT) AS row_count,
+       CAST(sum(CASE WHEN value IS NULL THEN c ELSE 0 END) AS BIGINT) AS bad_rows,
+       CAST(sum(CASE WHEN name IS NULL THEN c ELSE 0 END) AS BIGINT) AS null_names,
+       CAST(sum(c) - count(*) AS BIGINT) AS repeated_rows
+FROM d GROUP BY database, table_name
+"""
+
+GENERATED_TABLE_CHECK_SQL = """
+WITH p AS (
+  SELECT database, table_name, count(*) AS row_count, count(DISTINCT value) AS values_seen,
+         bool_and(COALESCE(name = 'data_' || CAST(value AS VARCHAR), false)) AS all_generated,
+         min(value) AS lo, max(value) AS hi
+  FROM stored_records GROUP BY database, table_name
+)
+SELECT database, table_name, CAST(row_count AS BIGINT) AS row_count,
+       all_generated AND values_seen = row_count AND lo >= 0 AND hi < row_count AS is_generated
+FROM p
+"""
+
+TABLE_LINE_COUNTS_SQL = """
+SELECT database, table_name, CAST(count(*) AS BIGINT) AS lines FROM stored_records GROUP BY database, table_name
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT database, table_name, CAST(count(*) AS BIGINT) AS row_count FROM stored_records GROUP BY database, table_name
+"""
+
+NN_A_TABLE_ROW_COUNTS_SQL = """
+SELECT table_name, CAST(count(*) AS BIGINT) AS row_count FROM stored_records
+WHERE database = 'nn_a' GROUP BY table_name
+"""
+
+CATALOG_RECONCILIATION_SQL = CLASSIFIED_CALLS_CTE + """
+, stored AS (
+  SELECT table_name, count(*) AS stored_rows, count(DISTINCT value) AS values_seen,
+         bool_and(COALESCE(name = 'data_' || CAST(value AS VARCHAR), false)) AS all_generated,
+         min(value) AS lo, max(value) AS hi
+  FROM stored_records WHERE database = 'default' GROUP BY table_name
+)
+SELECT e.table_name, e.row_count AS expected_rows, CAST(COALESCE(s.stored_rows, 0) AS BIGINT) AS stored_rows,
+       COALESCE(s.stored_rows, 0) = e.row_count
+       AND (e.row_count = 0 OR COALESCE(s.all_generated AND s.values_seen = s.stored_rows AND s.lo >= 0 AND s.hi < e.row_count, false))
+       AS matches
+FROM final_tables e LEFT JOIN stored s ON s.table_name = e.table_name
+"""

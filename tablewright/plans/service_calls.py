@@ -71,3 +71,106 @@ def table_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table name: ok gen and request calls, found requests and rows served."""
     classified = _classified(spark, data_dir)
     return table_usage(classified, answer_requests(classified))
+
+
+# Reference SQL (DuckDB, input tables registered as views). The service rules
+# are restated here independently of the column expressions above.
+
+CLASSIFIED_CALLS_CTE = r"""
+WITH calls AS (
+  SELECT DISTINCT ON (call_id) call_id, called_at, path, name, n, namenode FROM service_calls
+),
+parsed AS (
+  SELECT call_id, called_at,
+    CASE regexp_replace(split_part(path, ';', 1), '/$', '')
+      WHEN '/gen' THEN 'gen' WHEN '/request' THEN 'request' END AS service,
+    CASE WHEN name IS NULL OR name = '' THEN 'mytable' ELSE name END AS rname,
+    regexp_replace(CASE WHEN n IS NULL OR n = '' THEN '5' ELSE n END,
+                   '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g') AS tn,
+    CASE WHEN namenode IS NULL OR namenode = '' THEN 'file:///' ELSE namenode END AS rnn
+  FROM calls
+),
+checked AS (
+  SELECT *,
+    regexp_full_match(rname, '[A-Za-z_][A-Za-z0-9_]*') AS name_ok,
+    regexp_full_match(tn, '[+-]?[0-9]+') AS n_ok,
+    ltrim(regexp_replace(tn, '^[+-]', ''), '0') AS mag,
+    rnn IN (SELECT namenode FROM warehouses) AS nn_known
+  FROM parsed
+),
+valued AS (
+  SELECT *,
+    CASE WHEN n_ok AND length(mag) <= 10 AND (NOT starts_with(tn, '-') OR mag = '')
+              AND COALESCE(TRY_CAST(NULLIF(mag, '') AS BIGINT), 0) <= 2147483647
+         THEN CAST(COALESCE(TRY_CAST(NULLIF(mag, '') AS BIGINT), 0) AS INTEGER) END AS nval
+  FROM checked
+),
+classified AS (
+  SELECT call_id, called_at, service,
+    CASE WHEN service IS NULL THEN 'unknown_path'
+         WHEN NOT name_ok THEN 'bad_name'
+         WHEN service = 'gen' AND NOT n_ok THEN 'bad_n'
+         WHEN service = 'gen' AND nval IS NULL THEN 'n_out_of_range'
+         WHEN service = 'gen' AND NOT nn_known THEN 'unknown_namenode'
+         ELSE 'ok' END AS status,
+    lower(rname) AS lname, nval, rnn
+  FROM valued
+),
+gens AS (
+  SELECT lname AS table_name, called_at, call_id, nval AS n, rnn AS namenode
+  FROM classified WHERE service = 'gen' AND status = 'ok'
+),
+requests AS (
+  SELECT call_id, called_at, status, lname AS table_name FROM classified WHERE service = 'request'
+),
+matched AS (
+  SELECT q.call_id, g.call_id AS gen_call_id, g.n,
+         row_number() OVER (PARTITION BY q.call_id ORDER BY g.called_at DESC, g.call_id DESC) AS rn
+  FROM requests q JOIN gens g
+    ON q.status = 'ok' AND g.table_name = q.table_name
+   AND (g.called_at < q.called_at OR (g.called_at = q.called_at AND g.call_id < q.call_id))
+),
+answers AS (
+  SELECT q.call_id, CASE WHEN q.status = 'ok' THEN q.table_name END AS table_name,
+         CASE WHEN q.status <> 'ok' THEN 'rejected' WHEN m.gen_call_id IS NULL THEN 'not_found' ELSE 'found' END AS outcome,
+         m.n AS row_count, m.gen_call_id
+  FROM requests q LEFT JOIN matched m ON m.call_id = q.call_id AND m.rn = 1
+),
+final_tables AS (
+  SELECT table_name, n AS row_count, namenode, call_id AS last_call_id, called_at AS last_called_at, gen_calls
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY called_at DESC, call_id DESC) AS rn,
+           count(*) OVER (PARTITION BY table_name) AS gen_calls
+    FROM gens
+  ) WHERE rn = 1
+)
+"""
+
+CALL_CLASSIFICATION_SQL = CLASSIFIED_CALLS_CTE + """
+SELECT call_id, called_at, service, status,
+       CASE WHEN status = 'ok' THEN lname END AS table_name,
+       CASE WHEN status = 'ok' AND service = 'gen' THEN nval END AS n,
+       CASE WHEN status = 'ok' AND service = 'gen' THEN rnn END AS namenode
+FROM classified
+"""
+
+FINAL_GEN_TABLES_SQL = CLASSIFIED_CALLS_CTE + """
+SELECT table_name, row_count, namenode, last_call_id, last_called_at, CAST(gen_calls AS BIGINT) AS gen_calls
+FROM final_tables
+"""
+
+REQUEST_ANSWERS_SQL = CLASSIFIED_CALLS_CTE + """
+SELECT call_id, table_name, outcome, row_count, gen_call_id FROM answers
+"""
+
+TABLE_USAGE_SQL = CLASSIFIED_CALLS_CTE + """
+, usage AS (
+  SELECT table_name, 1 AS g, 0 AS r, 0 AS f, CAST(n AS BIGINT) AS rows FROM gens
+  UNION ALL
+  SELECT table_name, 0, 1, CASE WHEN outcome = 'found' THEN 1 ELSE 0 END, CAST(COALESCE(row_count, 0) AS BIGINT)
+  FROM answers WHERE outcome <> 'rejected'
+)
+SELECT table_name, CAST(sum(g) AS BIGINT) AS gen_calls, CAST(sum(r) AS BIGINT) AS request_calls,
+       CAST(sum(f) AS BIGINT) AS found_requests, CAST(sum(rows) AS BIGINT) AS rows_served
+FROM usage GROUP BY table_name
+"""

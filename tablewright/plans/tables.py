@@ -229,3 +229,72 @@ def regenerate_mytable(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_records_like_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many generated records as there are stored records."""
     return generate_sequence(spark, int(read_input(spark, data_dir, "stored_records").count()))
+
+
+# Reference SQL (DuckDB, input tables registered as views) stating what the
+# jobs above return; tests compare each job with its statement.
+
+IMPORTED_PAIRS_AS_RECORDS_SQL = "SELECT label AS name, score AS value FROM imported_records"
+
+ALL_STORED_RECORDS_SQL = "SELECT database, table_name, name, value FROM stored_records"
+
+MYTABLE_ROWS_WITH_VALUE_AT_LEAST_25_SQL = (
+    "SELECT database, table_name, name, value FROM stored_records WHERE table_name = 'mytable' AND value >= 25"
+)
+
+ALL_IMPORTED_RECORDS_SQL = "SELECT label, score, origin, loaded_at FROM imported_records"
+
+CALL_PROJECTION_SQL = "SELECT call_id, called_at, path, name FROM service_calls"
+
+TABLES_OUTSIDE_ARCHIVE_SQL = "SELECT DISTINCT database, table_name FROM stored_records WHERE database <> 'archive'"
+
+SHARED_TABLE_NAME_ROWS_SQL = """
+SELECT database, table_name, name, value FROM stored_records
+WHERE table_name IN (
+  SELECT table_name FROM stored_records GROUP BY table_name HAVING count(DISTINCT database) >= 2
+)
+"""
+
+MYTABLE_ROWS_BELOW_100000_SQL = """
+SELECT name, value FROM stored_records
+WHERE database = 'default' AND table_name = 'mytable' AND value < 100000
+"""
+
+UNDECODABLE_IMPORTS_SQL = """
+SELECT 'value' AS field, 1 AS position, 'null' AS reason,
+       CAST(json_object('label', label, 'score', score) AS VARCHAR) AS row_json
+FROM imported_records WHERE score IS NULL
+"""
+
+DECODABLE_IMPORTS_SQL = "SELECT label AS name, score AS value FROM imported_records WHERE score IS NOT NULL"
+
+STORED_RECORDS_JSON_SQL = """
+SELECT CAST(json_object('database', database, 'table_name', table_name, 'name', name, 'value', value) AS VARCHAR) AS json
+FROM stored_records
+"""
+
+STORED_TABLES_JSON_ARRAYS_SQL = """
+SELECT database, table_name,
+       CAST(to_json(list(struct_pack(name := name, value := value) ORDER BY value NULLS FIRST, name NULLS FIRST)) AS VARCHAR) AS json
+FROM stored_records GROUP BY database, table_name
+"""
+
+MYTABLE_JSON_ARRAY_SQL = """
+SELECT COALESCE(CAST(to_json(list(struct_pack(name := name, value := value) ORDER BY value NULLS FIRST, name NULLS FIRST)) AS VARCHAR), '[]') AS json
+FROM stored_records WHERE database = 'default' AND table_name = 'mytable'
+"""
+
+MYTABLE_JSON_ROWS_SQL = """
+SELECT CAST(json_object('name', name, 'value', value) AS VARCHAR) AS json
+FROM stored_records WHERE database = 'default' AND table_name = 'mytable'
+"""
+
+REGENERATED_MYTABLE_JSON_SQL = """
+SELECT CAST(json_object('name', 'data_' || CAST(i AS VARCHAR), 'value', CAST(i AS INTEGER)) AS VARCHAR) AS json
+FROM range((SELECT count(*) FROM stored_records WHERE database = 'default' AND table_name = 'mytable')) t(i)
+"""
+
+RECORDS_NUMBERED_LIKE_STORED_SQL = """
+SELECT 'data_' || CAST(i AS VARCHAR) AS name, CAST(i AS INTEGER) AS value
+FROM range((SELECT count(*) FROM stored_records)) t(i)
+"""

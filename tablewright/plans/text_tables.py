@@ -48,3 +48,39 @@ def migrate_text_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("rows_loaded", F.lit(0).cast("bigint")).alias("rows_loaded"),
         F.coalesce("rows_rejected", F.lit(0).cast("bigint")).alias("rows_rejected"),
     )
+
+
+# Reference SQL (DuckDB, input tables registered as views).
+
+_FIELDS_CTE = r"""
+WITH f AS (
+  SELECT table_name, file_name, line_no, line, string_split(line, chr(1)) AS parts FROM warehouse_lines
+),
+v AS (
+  SELECT *, len(parts) AS nparts, parts[1] AS f1, CASE WHEN len(parts) >= 2 THEN parts[2] END AS f2,
+         CASE WHEN len(parts) >= 2 AND regexp_full_match(parts[2], '[+-]?[0-9]+') THEN TRY_CAST(parts[2] AS INTEGER) END AS ival
+  FROM f
+),
+r AS (
+  SELECT *, CASE WHEN nparts <> 2 THEN 'field_count'
+                 WHEN f2 <> '\N' AND ival IS NULL THEN 'bad_value' END AS reason
+  FROM v
+)
+"""
+
+PARSED_TEXT_LINES_SQL = _FIELDS_CTE + r"""
+SELECT table_name, file_name, line_no,
+       CASE WHEN f1 = '\N' THEN NULL ELSE f1 END AS name,
+       CASE WHEN f2 IS NULL OR f2 = '\N' THEN NULL ELSE ival END AS value
+FROM r
+"""
+
+REJECTED_TEXT_LINES_SQL = _FIELDS_CTE + """
+SELECT table_name, file_name, line_no, line, reason FROM r WHERE reason IS NOT NULL
+"""
+
+TEXT_TABLE_MIGRATION_COUNTS_SQL = _FIELDS_CTE + """
+SELECT table_name, CAST(sum(CASE WHEN reason IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS rows_loaded,
+       CAST(sum(CASE WHEN reason IS NULL THEN 0 ELSE 1 END) AS BIGINT) AS rows_rejected
+FROM r GROUP BY table_name
+"""
