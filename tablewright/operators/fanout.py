@@ -1,14 +1,17 @@
 """Write many tables from one DataFrame, and count many tables in one job.
 
 The rows are staged once, partitioned by the key columns, in one distributed
-write with no shuffle (each task writes its share of every key, so a hot key is
-spread over as many files as there are input tasks). Each target table is
-then written from its own staged folder only, so the input is read once and
-every table job reads just its rows. The table jobs are small and run
-concurrently from a thread pool; each goes through :func:`replace_table`, so
-a failure leaves that table's previous version readable. The staging table is
-dropped at the end. Row counts are read back from the new tables' folders in
-a single job rather than one job per table.
+write after one shuffle that rebalances rows by key: each task writes the
+files of a few keys (not a small file of every key), and adaptive execution
+splits a hot key over several tasks. The staged files live
+inside the folder of an empty managed anchor table, so they are not
+registered partition by partition in the catalog, and dropping the anchor
+removes them. Each target table is then written from its own staged folder
+only, so the input is read once and every table job reads just its rows. The
+table jobs are small and run concurrently from a thread pool; each goes
+through :func:`replace_table`, so a failure leaves that table's previous
+version readable. Row counts are read back from the new tables' folders in a
+single job rather than one job per table.
 """
 
 from __future__ import annotations
@@ -23,7 +26,9 @@ from pyspark.sql import functions as F
 from tablewright.operators.catalog import check_identifier, drop_table, quoted, replace_table, split_table_name
 from tablewright.operators.joins import broadcast_if_small
 
-DEFAULT_WORKERS = 16
+def default_workers(spark: SparkSession) -> int:
+    """Concurrent table jobs: one per task slot of the cluster, between 2 and 32."""
+    return max(2, min(32, spark.sparkContext.defaultParallelism))
 
 
 def table_location(spark: SparkSession, table: str) -> str:
@@ -37,9 +42,9 @@ def _uri(c):
 
 
 def count_tables(spark: SparkSession, tables: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """``(table, rows)`` for managed tables, read back from their folders in
-    one job: only file footers are read, and every table is listed even when
-    it holds no rows."""
+    """``(table, rows)`` for managed tables, read back from storage in one job:
+    each database folder is listed once, only file footers are read, and every
+    table is listed even when it holds no rows."""
     if not tables:
         return spark.createDataFrame([], "table string, rows bigint")
     db_locations: dict[str, str] = {}
@@ -53,7 +58,8 @@ def count_tables(spark: SparkSession, tables: Sequence[str], fmt: str = "parquet
     mapping = spark.createDataFrame(folders, "table string, folder string").withColumn("folder", _uri(F.col("folder")))
     files = (
         spark.read.format(fmt)
-        .load([f for _, f in folders])
+        .option("recursiveFileLookup", "true")
+        .load(sorted(set(db_locations.values())))
         .select(_uri(F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")).alias("folder"))
         .groupBy("folder")
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -71,7 +77,7 @@ def write_tables(
     target: Callable[[tuple], str],
     stage_database: str,
     columns: Sequence[str] | None = None,
-    workers: int = DEFAULT_WORKERS,
+    workers: int | None = None,
 ) -> list[tuple[tuple, str]]:
     """Replace one table per distinct ``keys`` value of ``df`` with its rows.
 
@@ -82,14 +88,20 @@ def write_tables(
     keys = list(keys)
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
     stage = f"{check_identifier(stage_database, 'database name')}.fanout_{uuid.uuid4().hex[:12]}"
-    df.select(*keys, *columns).write.format("parquet").partitionBy(*keys).mode("errorifexists").saveAsTable(
-        quoted(stage)
-    )
+    spark.sql(f"CREATE TABLE {quoted(stage)} (anchor INT) USING parquet")
     try:
-        location = table_location(spark, stage)
-        value_schema = spark.table(quoted(stage)).select(*columns).schema
+        location = table_location(spark, stage) + "/rows"
+        staged = df.select(*keys, *columns)
+        staged.hint("rebalance", *keys).write.partitionBy(*keys).mode("errorifexists").parquet(location)
+        key_schema = ", ".join(f"`{k}` string" for k in keys)
+        value_schema = staged.select(*columns).schema
         # One row per key: the list of tables to write, bounded by the table count.
-        groups = [tuple(r) for r in spark.table(quoted(stage)).select(*keys).distinct().collect()]
+        groups = [
+            tuple(r)
+            for r in spark.read.schema(f"{key_schema}").option("basePath", location).parquet(location)
+            .distinct()
+            .collect()
+        ]
         for g in groups:
             for k, v in zip(keys, g):
                 check_identifier(v, k)
@@ -100,7 +112,7 @@ def write_tables(
             replace_table(spark.read.schema(value_schema).parquet(folder), table)
             return g, table
 
-        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        with ThreadPoolExecutor(max_workers=workers or default_workers(spark)) as pool:
             return list(pool.map(one, groups))
     finally:
         drop_table(spark, stage)

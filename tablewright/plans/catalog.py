@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import catalog as cat
 from tablewright.operators.export import export_json
-from tablewright.operators.fanout import DEFAULT_WORKERS, count_tables, keyed_counts, write_tables
+from tablewright.operators.fanout import count_tables, default_workers, keyed_counts, write_tables
 from tablewright.operators.profiles import is_generated, table_profiles
 from tablewright.operators.service_log import classify_calls, replay_gens
 from tablewright.plans.service_calls import CLASSIFIED_CALLS_CTE
@@ -67,7 +67,7 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def copy_database_tables(
-    spark: SparkSession, source_db: str, target_db: str, workers: int = DEFAULT_WORKERS
+    spark: SparkSession, source_db: str, target_db: str, workers: int | None = None
 ) -> DataFrame:
     """Copy every table of ``source_db`` into ``target_db`` (replacing tables of
     the same name, leaving others); returns (table_name, row_count) read back
@@ -77,7 +77,7 @@ def copy_database_tables(
     def one(name: str) -> None:
         cat.replace_table(spark.table(cat.quoted(f"{source_db}.{name}")), f"{target_db}.{name}")
 
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+    with ThreadPoolExecutor(max_workers=workers or default_workers(spark)) as pool:
         list(pool.map(one, names))
     counts = count_tables(spark, [f"{target_db}.{n}" for n in names])
     return counts.select(F.regexp_replace("table", "^.*[.]", "").alias("table_name"), F.col("rows").alias("row_count"))

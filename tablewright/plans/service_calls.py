@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import catalog as cat
-from tablewright.operators.fanout import DEFAULT_WORKERS
+from tablewright.operators.fanout import default_workers
 from tablewright.operators.service_log import CLASSIFIED_COLUMNS, answer_requests, classify_calls, replay_gens, table_usage
 from tablewright.sources.generate import generated_rows_sql
 from tablewright.sources.tables import read_input
@@ -32,7 +32,7 @@ def validate_service_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_generated_tables(
-    spark: SparkSession, state: DataFrame, database: str, workers: int = DEFAULT_WORKERS
+    spark: SparkSession, state: DataFrame, database: str, workers: int | None = None
 ) -> int:
     """Make each table of a replay state hold its generated rows.
 
@@ -47,7 +47,7 @@ def publish_generated_tables(
         name, n = item
         spark.sql(f"CREATE OR REPLACE VIEW {cat.quoted(f'{database}.{name}')} AS {generated_rows_sql(n)}")
 
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+    with ThreadPoolExecutor(max_workers=workers or default_workers(spark)) as pool:
         list(pool.map(one, tables))
     return len(tables)
 
