@@ -10,7 +10,7 @@ by time buckets (request answers).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import calls as rules
@@ -146,3 +146,37 @@ def table_usage(classified: DataFrame, answers: DataFrame) -> DataFrame:
             F.sum("rows").cast("bigint").alias("rows_served"),
         )
     )
+
+
+def concurrent_gens(classified: DataFrame, slot_seconds: int = 3600) -> DataFrame:
+    """Ok gen calls that arrive together, and how each race on a table ends.
+
+    Calls whose ``called_at`` fall in the same slot of ``slot_seconds`` are
+    served together. Within a slot, the calls on one table name race; they
+    are applied in (called_at, call_id) order, so the last one is ``kept``
+    and the others are ``replaced``, and every call on that table reads back
+    the kept call's rows (``rows_read_back``), never a mix. Only slots with
+    two or more calls are reported. Windows are per (slot, table) and per
+    slot, so a busy table is split by time."""
+    gens = ok_gen_calls(classified).withColumn(
+        "slot", F.floor(F.unix_seconds("called_at") / F.lit(slot_seconds)).cast("long")
+    )
+    per_table = Window.partitionBy("slot", "table_name")
+    per_slot = Window.partitionBy("slot")
+    last = F.max(F.struct("called_at", "call_id", "n")).over(per_table)
+    return (
+        gens.withColumn("calls_in_slot", F.count(F.lit(1)).over(per_slot))
+        .where(F.col("calls_in_slot") >= 2)
+        .withColumn("_last", last)
+        .select(
+            "call_id",
+            "called_at",
+            "table_name",
+            "n",
+            F.timestamp_seconds(F.col("slot") * slot_seconds).alias("slot_start"),
+            "calls_in_slot",
+            F.count(F.lit(1)).over(per_table).alias("calls_on_table"),
+            F.when(F.col("_last.call_id") == F.col("call_id"), F.lit("kept")).otherwise(F.lit("replaced")).alias("outcome"),
+            F.col("_last.n").alias("rows_read_back"),
+        )
+    )

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import catalog as cat
 from tablewright.operators.fanout import default_workers
-from tablewright.operators.service_log import CLASSIFIED_COLUMNS, answer_requests, classify_calls, replay_gens, table_usage
+from tablewright.operators.service_log import (
+    CLASSIFIED_COLUMNS,
+    answer_requests,
+    classify_calls,
+    concurrent_gens,
+    replay_gens,
+    table_usage,
+)
 from tablewright.sources.generate import generated_rows_sql
 from tablewright.sources.tables import read_input
 
@@ -67,6 +74,12 @@ def replay_request_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_requests(_classified(spark, data_dir))
 
 
+def concurrent_gen_calls(spark: SparkSession, data_dir: str, slot_seconds: int = 3600) -> DataFrame:
+    """Gen calls served together (same slot of ``slot_seconds``), with the
+    outcome of each race on a table and the rows each call reads back."""
+    return concurrent_gens(_classified(spark, data_dir), slot_seconds)
+
+
 def table_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table name: ok gen and request calls, found requests and rows served."""
     classified = _classified(spark, data_dir)
@@ -174,3 +187,20 @@ SELECT table_name, CAST(sum(g) AS BIGINT) AS gen_calls, CAST(sum(r) AS BIGINT) A
        CAST(sum(f) AS BIGINT) AS found_requests, CAST(sum(rows) AS BIGINT) AS rows_served
 FROM usage GROUP BY table_name
 """
+
+CONCURRENT_GEN_CALLS_SQL = CLASSIFIED_CALLS_CTE + """
+, slotted AS (
+  SELECT *, CAST(floor(epoch(called_at) / 3600) AS BIGINT) AS slot FROM gens
+),
+counted AS (
+  SELECT *, count(*) OVER (PARTITION BY slot) AS calls_in_slot,
+         count(*) OVER (PARTITION BY slot, table_name) AS calls_on_table,
+         row_number() OVER (PARTITION BY slot, table_name ORDER BY called_at DESC, call_id DESC) AS rn,
+         first_value(n) OVER (PARTITION BY slot, table_name ORDER BY called_at DESC, call_id DESC) AS rows_read_back
+  FROM slotted
+)
+SELECT call_id, called_at, table_name, n, to_timestamp(slot * 3600) AS slot_start,
+       CAST(calls_in_slot AS BIGINT) AS calls_in_slot, CAST(calls_on_table AS BIGINT) AS calls_on_table,
+       CASE WHEN rn = 1 THEN 'kept' ELSE 'replaced' END AS outcome, rows_read_back
+FROM counted WHERE calls_in_slot >= 2
+"""

@@ -143,3 +143,21 @@ def test_late_logged_gen_decides_request(spark):
 )
 def test_call_log_jobs_match_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_concurrent_gens_last_call_wins_per_table_and_slot(spark):
+    t = dt.datetime(2026, 1, 1)
+    m = dt.timedelta(minutes=1)
+    schema = "call_id long, called_at timestamp, logged_at timestamp, path string, master string, namenode string, name string, n string"
+    calls = spark.createDataFrame(
+        [(1, t + m, t, "/gen", None, None, "a", "3"), (2, t + 2 * m, t, "/gen", None, None, "A", "8"),
+         (3, t + 2 * m, t, "/gen", None, None, "b", "1"), (4, t + 90 * m, t, "/gen", None, None, "a", "4"),
+         (5, t + 3 * m, t, "/request", None, None, "a", None)],
+        schema,
+    )
+    wh = spark.createDataFrame([(1, "default", "file:///", "/w")], "location_id long, database string, namenode string, warehouse_dir string")
+    from tablewright.operators.service_log import concurrent_gens
+
+    got = {r.call_id: (r.table_name, r.calls_in_slot, r.calls_on_table, r.outcome, r.rows_read_back)
+           for r in concurrent_gens(classify_calls(calls, wh), 3600).collect()}
+    assert got == {1: ("a", 3, 2, "replaced", 8), 2: ("a", 3, 2, "kept", 8), 3: ("b", 3, 1, "kept", 1)}
