@@ -5,23 +5,18 @@ Spark has no native as-of join, so it is composed from windows and an
 aggregation. A key that holds a large share of the rows would put all its rows
 in one window task, so time is cut into buckets: each (key, bucket) is one
 window partition, and the latest event from earlier buckets is carried in from
-a small per-bucket table (one row per key and bucket) with a second, tiny
-window. The cost is a few shuffles of the inputs and no task ever holds more
-than one bucket of one key.
+a small per-bucket table (one row per key and bucket) through a second, tiny
+window. No task ever holds more than one bucket of one key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _later(a: Column, b: Column) -> Column:
-    return F.when(a.isNull(), b).when(b.isNull(), a).when(a >= b, a).otherwise(b)
-
-
 def latest_before(
     probes: DataFrame,
     events: DataFrame,
