@@ -24,7 +24,10 @@ from tablewright.sources.tables import read_input
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify_calls(read_input(spark, data_dir, "service_calls"), read_input(spark, data_dir, "warehouses"))
+    """The distinct calls, classified once and checkpointed: the jobs below read
+    them in several branches, which would otherwise each scan and shuffle the log."""
+    calls = classify_calls(read_input(spark, data_dir, "service_calls"), read_input(spark, data_dir, "warehouses"))
+    return calls.checkpoint()
 
 
 def validate_service_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +36,8 @@ def validate_service_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine table. Returns the stored classification."""
     ws = cat.Workspace.fresh(spark, "calls")
     db = ws.ensure("default")
-    checked = cat.replace_table(_classified(spark, data_dir), f"{db}.call_checks")
+    calls = classify_calls(read_input(spark, data_dir, "service_calls"), read_input(spark, data_dir, "warehouses"))
+    checked = cat.replace_table(calls, f"{db}.call_checks")
     cat.replace_table(checked.where(F.col("status") != "ok"), f"{db}.rejected_calls")
     return checked.select(*CLASSIFIED_COLUMNS)
 
