@@ -17,6 +17,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _bucket(ts: str, bucket_seconds: int):
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+
+
+def _event_struct(order: Sequence[str], payload: Sequence[str]):
+    return F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])
+
+
+def bucket_maxima(
+    events: DataFrame, key: str, order: Sequence[str], payload: Sequence[str], bucket_seconds: int = 3600
+) -> DataFrame:
+    """``(key, _bucket, _bmax)``: the latest event of each key and time bucket.
+    Kept as a summary, it lets :func:`latest_before` skip all events outside
+    the probed buckets. Summaries combine by union: readers take the maximum
+    per (key, bucket), so appending a summary of new events is enough."""
+    return (
+        events.withColumn("_bucket", _bucket(order[0], bucket_seconds))
+        .groupBy(key, "_bucket")
+        .agg(F.max(_event_struct(order, payload)).alias("_bmax"))
+    )
+
+
 def latest_before(
     probes: DataFrame,
     events: DataFrame,
@@ -25,6 +47,7 @@ def latest_before(
     payload: Sequence[str],
     out: str = "latest",
     bucket_seconds: int = 3600,
+    event_buckets: DataFrame | None = None,
 ) -> DataFrame:
     """Add to ``probes`` a struct column ``out`` holding the ``order`` and
     ``payload`` columns of the latest event with the same ``key`` whose
@@ -32,7 +55,9 @@ def latest_before(
 
     ``order[0]`` must be a timestamp; it decides the bucket. ``events`` must
     have ``key``, ``order`` and ``payload`` columns; ``probes`` must have
-    ``key`` and ``order`` columns.
+    ``key`` and ``order`` columns. ``event_buckets``, when given, is the
+    :func:`bucket_maxima` summary of ``events``; then only the events in
+    probed buckets are read, and earlier buckets come from the summary.
 
     Plan: three shuffles. (1) One aggregation per (key, bucket) gives the
     latest event of each bucket and whether the bucket has probes. (2) A
@@ -42,19 +67,29 @@ def latest_before(
     probe the running latest event.
     """
     order = list(order)
-    ts = order[0]
-    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    ev = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])
-
-    ev_rows = events.select(key, *order, ev.alias("_ev")).withColumn("_kind", F.lit(1))
-    # Events sort after a probe with the same order tuple, so only strictly earlier ones count.
-    tagged = (
-        probes.withColumn("_kind", F.lit(0))
-        .unionByName(ev_rows, allowMissingColumns=True)
+    bucket = _bucket(order[0], bucket_seconds)
+    pr_rows = probes.withColumn("_kind", F.lit(0)).withColumn("_bucket", bucket)
+    ev_rows = (
+        events.select(key, *order, _event_struct(order, payload).alias("_ev"))
+        .withColumn("_kind", F.lit(1))
         .withColumn("_bucket", bucket)
-        .withColumn("_pre", F.lit(1))
     )
-    per_bucket = tagged.groupBy(key, "_bucket").agg(F.max("_ev").alias("_bmax"), F.min("_kind").alias("_probed"))
+    if event_buckets is None:
+        summary = ev_rows.select(key, "_bucket", F.col("_ev").alias("_bmax"), "_kind")
+    else:
+        # Small per batch of probes; adaptive execution broadcasts it when it is.
+        probed = pr_rows.select(key, "_bucket").distinct()
+        ev_rows = ev_rows.join(probed, [key, "_bucket"], "left_semi")
+        summary = event_buckets.join(probed.select(key).distinct(), key, "left_semi").select(
+            key, "_bucket", "_bmax", F.lit(1).alias("_kind")
+        )
+    # Events sort after a probe with the same order tuple, so only strictly earlier ones count.
+    tagged = pr_rows.unionByName(ev_rows, allowMissingColumns=True).withColumn("_pre", F.lit(1))
+    per_bucket = (
+        summary.unionByName(pr_rows.select(key, "_bucket", "_kind"), allowMissingColumns=True)
+        .groupBy(key, "_bucket")
+        .agg(F.max("_bmax").alias("_bmax"), F.min("_kind").alias("_probed"))
+    )
     wb = Window.partitionBy(key).orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
     carry = (
         per_bucket.withColumn("_carry", F.max("_bmax").over(wb))

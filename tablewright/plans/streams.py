@@ -53,6 +53,7 @@ def run_request_stream(
         read_call_stream(spark, landing, files_per_trigger),
         warehouses,
         f"{db}.request_gens",
+        f"{db}.request_gen_hours",
         f"{db}.request_answers",
         f"{ws.root}/checkpoints/request_answers",
     )

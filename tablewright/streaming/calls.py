@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from tablewright.operators.asof import latest_before
+from tablewright.operators.asof import bucket_maxima, latest_before
 from tablewright.operators.catalog import quoted, replace_table, table_exists
 from tablewright.operators.service_log import classify_calls
 from tablewright.operators.upsert import upsert
@@ -116,6 +116,7 @@ ANSWER_SCHEMA = (
     "gen_called_at timestamp, called_at timestamp, call_period string"
 )
 GENS_SCHEMA = "table_name string, called_at timestamp, call_id bigint, n int, batch_id bigint"
+GEN_BUCKETS_SCHEMA = "table_name string, _bucket bigint, _bmax struct<called_at: timestamp, call_id: bigint, n: int>"
 
 
 def _answer_rows(df: DataFrame, gen: str) -> DataFrame:
@@ -141,6 +142,7 @@ def answer_batch(
     batch: DataFrame,
     batch_id: int,
     gens_table: str,
+    buckets_table: str,
     answers_table: str,
     bucket_seconds: int = 3600,
     period: str = ANSWER_PERIOD,
@@ -148,13 +150,15 @@ def answer_batch(
     """Fold one micro-batch of classified calls into the gen log and the answers.
 
     New ok gen calls are appended to ``gens_table`` (tagged with the batch id,
-    skipping call ids already there). New requests, and earlier answers on a
-    table that a gen call of this batch precedes, are answered against all
-    known gen calls of their tables in one as-of join. Answers are upserted by
-    call id into ``answers_table``, partitioned by the call's ``period``."""
+    skipping call ids already there), and ``buckets_table`` gathers the latest
+    gen call per table and hour of each batch. New requests, and earlier answers on a table
+    that a gen call of this batch precedes, are answered in one as-of join
+    that reads only the gen calls of their own hours plus that summary, so a
+    batch's work does not grow with the history. Answers are upserted by call
+    id into ``answers_table``, partitioned by the call's ``period``."""
     spark = batch.sparkSession
-    spark.catalog.refreshTable(quoted(gens_table))
-    spark.catalog.refreshTable(quoted(answers_table))
+    for t in (gens_table, buckets_table, answers_table):
+        spark.catalog.refreshTable(quoted(t))
     ok = F.col("status") == "ok"
     gens_new = batch.where((F.col("service") == "gen") & ok).select("table_name", "called_at", "call_id", "n")
     known = spark.table(quoted(gens_table))
@@ -163,7 +167,14 @@ def answer_batch(
     )
     gens_new.select(*known.columns).write.insertInto(quoted(gens_table))
     all_gens = spark.table(quoted(gens_table))
-    this_batch = all_gens.where(F.col("batch_id") == batch_id)
+    this_batch = all_gens.where(F.col("batch_id") == batch_id).persist()
+    order = ["called_at", "call_id"]
+    # Append this batch's latest gen call per table and hour; a re-run batch
+    # appends the same maxima again, which readers taking the maximum ignore.
+    hours = spark.table(quoted(buckets_table))
+    bucket_maxima(this_batch, "table_name", order, ["n"], bucket_seconds).select(*hours.columns).write.insertInto(
+        quoted(buckets_table)
+    )
 
     requests = batch.where(F.col("service") == "request")
     ok_requests = requests.where(ok).select("call_id", "called_at", "table_name")
@@ -176,12 +187,12 @@ def answer_batch(
         .where(F.struct("called_at", "call_id") > F.col("_first"))
         .select("call_id", "called_at", "table_name")
     )
-    probes = ok_requests.unionByName(revisit).dropDuplicates(["call_id"])
-    gens = all_gens.join(probes.select("table_name").distinct(), "table_name", "left_semi")
+    # The probes feed several branches of the as-of join; compute them once.
+    probes = ok_requests.unionByName(revisit).dropDuplicates(["call_id"]).persist()
     answered = _answer_rows(
         latest_before(
-            probes, gens, key="table_name", order=["called_at", "call_id"], payload=["n"], out="_gen",
-            bucket_seconds=bucket_seconds,
+            probes, all_gens, key="table_name", order=order, payload=["n"], out="_gen",
+            bucket_seconds=bucket_seconds, event_buckets=spark.table(quoted(buckets_table)),
         ),
         "_gen",
     )
@@ -196,7 +207,11 @@ def answer_batch(
     )
     updates = answered.unionByName(rejected)
     updates = updates.dropDuplicates(["call_id"]).withColumn("call_period", F.date_format("called_at", period))
-    upsert(updates, answers_table, ["call_id"], partition_by=["call_period"])
+    try:
+        upsert(updates, answers_table, ["call_id"], partition_by=["call_period"])
+    finally:
+        probes.unpersist()
+        this_batch.unpersist()
 
 
 def start_request_answers(
@@ -204,6 +219,7 @@ def start_request_answers(
     calls: DataFrame,
     warehouses: DataFrame,
     gens_table: str,
+    buckets_table: str,
     answers_table: str,
     checkpoint: str,
     available_now: bool = True,
@@ -211,6 +227,8 @@ def start_request_answers(
     """Keep ``answers_table`` (one row per request call) current from a call stream."""
     if not table_exists(spark, gens_table):
         replace_table(spark.createDataFrame([], GENS_SCHEMA), gens_table)
+    if not table_exists(spark, buckets_table):
+        replace_table(spark.createDataFrame([], GEN_BUCKETS_SCHEMA), buckets_table)
     if not table_exists(spark, answers_table):
         upsert(spark.createDataFrame([], ANSWER_SCHEMA), answers_table, ["call_id"], partition_by=["call_period"])
     classified = classify_calls(distinct_calls(calls), warehouses, dedupe=False)
@@ -218,7 +236,7 @@ def start_request_answers(
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            answer_batch(batch, batch_id, gens_table, answers_table)
+            answer_batch(batch, batch_id, gens_table, buckets_table, answers_table)
         finally:
             batch.unpersist()
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright.functions import calls as rules
-from tablewright.operators.asof import latest_before
+from tablewright.operators.asof import bucket_maxima, latest_before
 from tablewright.operators.service_log import answer_requests, classify_calls, replay_gens, table_usage
 from tablewright.plans import catalog as catalog_plans
 from tablewright.plans import service_calls as call_plans
@@ -161,3 +161,22 @@ def test_concurrent_gens_last_call_wins_per_table_and_slot(spark):
     got = {r.call_id: (r.table_name, r.calls_in_slot, r.calls_on_table, r.outcome, r.rows_read_back)
            for r in concurrent_gens(classify_calls(calls, wh), 3600).collect()}
     assert got == {1: ("a", 3, 2, "replaced", 8), 2: ("a", 3, 2, "kept", 8), 3: ("b", 3, 1, "kept", 1)}
+
+
+def test_latest_before_with_bucket_summary_matches_brute_force(spark):
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 1, 1)
+    rows = [(i, rnd.choice(["hot", "hot", "hot", "cold", "rare"]), base + dt.timedelta(minutes=rnd.randrange(3000)), rnd.random() < 0.4) for i in range(400)]
+    probes = [(i, k, t) for i, k, t, ev in rows if not ev]
+    events = [(i, k, t, i) for i, k, t, ev in rows if ev]
+    p = spark.createDataFrame(probes, "call_id long, table_name string, called_at timestamp")
+    e = spark.createDataFrame(events, "call_id long, table_name string, called_at timestamp, n int")
+    order = ["called_at", "call_id"]
+    # The summary is built in two appended parts, as a stream would keep it.
+    first, second = e.where("call_id % 2 = 0"), e.where("call_id % 2 = 1")
+    summary = bucket_maxima(first, "table_name", order, ["n"], 1800).unionByName(bucket_maxima(second, "table_name", order, ["n"], 1800))
+    got = {
+        r.call_id: (None if r.latest is None else (r.latest.called_at, r.latest.call_id, r.latest.n))
+        for r in latest_before(p, e, "table_name", order, ["n"], bucket_seconds=1800, event_buckets=summary).collect()
+    }
+    assert got == _brute_latest(probes, events)
