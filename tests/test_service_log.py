@@ -173,7 +173,8 @@ def test_latest_before_with_bucket_summary_matches_brute_force(spark):
     e = spark.createDataFrame(events, "call_id long, table_name string, called_at timestamp, n int")
     order = ["called_at", "call_id"]
     # The summary is built in two appended parts, as a stream would keep it.
-    first, second = e.where("call_id % 2 = 0"), e.where("call_id % 2 = 1")
+    cut = base + dt.timedelta(minutes=1500)
+    first, second = e.where(F.col("called_at") < cut), e.where(F.col("called_at") >= cut)
     summary = bucket_maxima(first, "table_name", order, ["n"], 1800).unionByName(bucket_maxima(second, "table_name", order, ["n"], 1800))
     got = {
         r.call_id: (None if r.latest is None else (r.latest.called_at, r.latest.call_id, r.latest.n))
