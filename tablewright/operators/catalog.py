@@ -13,6 +13,7 @@ may briefly find no table, and on object stores a rename copies data.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
@@ -50,12 +51,23 @@ def quoted(table: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder all executors share for job state: ``spark.checkpoint.dir``."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder all executors share for job state and checkpoints.
+
+    It is the context's checkpoint folder, or else the session's
+    ``spark.checkpoint.dir``, which is then registered so that
+    ``DataFrame.checkpoint`` writes there too. Only a ``local`` session with
+    neither (one machine, whose executors share its disk) gets a fresh
+    scratch folder; on a cluster the setting is required."""
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and sc.master.startswith("local"):
+            folder = tempfile.mkdtemp(prefix="run-")
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        sc.setCheckpointDir(folder)
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 

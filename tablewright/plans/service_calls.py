@@ -26,6 +26,7 @@ from tablewright.sources.tables import read_input
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct calls, classified once and checkpointed: the jobs below read
     them in several branches, which would otherwise each scan and shuffle the log."""
+    cat.shared_folder(spark)
     calls = classify_calls(read_input(spark, data_dir, "service_calls"), read_input(spark, data_dir, "warehouses"))
     return calls.checkpoint()
 
