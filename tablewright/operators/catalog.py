@@ -53,21 +53,19 @@ def quoted(table: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors share for job state and checkpoints.
 
-    It is the context's checkpoint folder, or else the session's
-    ``spark.checkpoint.dir``, which is then registered so that
+    It is the session's ``spark.checkpoint.dir``, or else the context's
+    checkpoint folder; the folder is registered with the context so that
     ``DataFrame.checkpoint`` writes there too. Only a ``local`` session with
     neither (one machine, whose executors share its disk) gets a fresh
     scratch folder; on a cluster the setting is required."""
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="run-")
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and sc.master.startswith("local"):
-            folder = tempfile.mkdtemp(prefix="run-")
-        if not folder:
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
-        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -76,6 +76,7 @@ def test_request_stream_revises_answers_when_late_gens_arrive(spark):
 def test_text_file_stream_processes_each_file_once(spark, tmp_path):
     ws = Workspace.fresh(spark, "st")
     landing = f"{ws.root}/landing"
+    local_landing = landing.removeprefix("file:")
     files = {
         ("t1", "000000_0"): ["a\x011", "b\x01\\N", "", "c\r\x012\r"],
         ("t1", "000001_0"): ["\\N\x013"],
@@ -85,8 +86,8 @@ def test_text_file_stream_processes_each_file_once(spark, tmp_path):
 
     def land(keys):
         for table, name in keys:
-            os.makedirs(f"{landing}/{table}", exist_ok=True)
-            with open(f"{landing}/{table}/{name}", "wb") as fh:
+            os.makedirs(f"{local_landing}/{table}", exist_ok=True)
+            with open(f"{local_landing}/{table}/{name}", "wb") as fh:
                 fh.write("".join(line + "\n" for line in files[(table, name)]).encode("utf-8"))
 
     land([("t1", "000000_0"), ("t2", "000000_0")])
