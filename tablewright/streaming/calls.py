@@ -169,26 +169,33 @@ def answer_batch(
     all_gens = spark.table(quoted(gens_table))
     this_batch = all_gens.where(F.col("batch_id") == batch_id).persist()
     order = ["called_at", "call_id"]
-    # Append this batch's latest gen call per table and hour; a re-run batch
-    # appends the same maxima again, which readers taking the maximum ignore.
-    hours = spark.table(quoted(buckets_table))
-    bucket_maxima(this_batch, "table_name", order, ["n"], bucket_seconds).select(*hours.columns).write.insertInto(
-        quoted(buckets_table)
-    )
+    # One value: the earliest gen call of this batch (none when it has no gen calls).
+    earliest = this_batch.agg(F.min("called_at")).first()[0]
 
     requests = batch.where(F.col("service") == "request")
     ok_requests = requests.where(ok).select("call_id", "called_at", "table_name")
-    # Earlier answers that a gen call of this batch precedes may change.
-    first_new = this_batch.groupBy("table_name").agg(F.min(F.struct("called_at", "call_id")).alias("_first"))
-    revisit = (
-        spark.table(quoted(answers_table))
-        .where(F.col("outcome") != "rejected")
-        .join(first_new, "table_name")
-        .where(F.struct("called_at", "call_id") > F.col("_first"))
-        .select("call_id", "called_at", "table_name")
-    )
+    probes = ok_requests
+    if earliest is not None:
+        # Append this batch's latest gen call per table and hour; a re-run batch
+        # appends the same maxima again, which readers taking the maximum ignore.
+        hours = spark.table(quoted(buckets_table))
+        bucket_maxima(this_batch, "table_name", order, ["n"], bucket_seconds).select(*hours.columns).write.insertInto(
+            quoted(buckets_table)
+        )
+        # Earlier answers that a gen call of this batch precedes may change; only
+        # the answer partitions from the earliest new gen call on are read.
+        first_new = this_batch.groupBy("table_name").agg(F.min(F.struct("called_at", "call_id")).alias("_first"))
+        revisit = (
+            spark.table(quoted(answers_table))
+            .where(F.col("call_period") >= F.date_format(F.lit(earliest), period))
+            .where(F.col("outcome") != "rejected")
+            .join(first_new, "table_name")
+            .where(F.struct("called_at", "call_id") > F.col("_first"))
+            .select("call_id", "called_at", "table_name")
+        )
+        probes = probes.unionByName(revisit)
     # The probes feed several branches of the as-of join; compute them once.
-    probes = ok_requests.unionByName(revisit).dropDuplicates(["call_id"]).persist()
+    probes = probes.dropDuplicates(["call_id"]).persist()
     answered = _answer_rows(
         latest_before(
             probes, all_gens, key="table_name", order=order, payload=["n"], out="_gen",
