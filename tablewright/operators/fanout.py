@@ -41,12 +41,8 @@ def _uri(c):
     return F.regexp_replace(c, "^file:/+", "file:///")
 
 
-def count_tables(spark: SparkSession, tables: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """``(table, rows)`` for managed tables, read back from storage in one job:
-    each database folder is listed once, only file footers are read, and every
-    table is listed even when it holds no rows."""
-    if not tables:
-        return spark.createDataFrame([], "table string, rows bigint")
+def _table_folders(spark: SparkSession, tables: Sequence[str]) -> tuple[list[str], DataFrame]:
+    """Database folders to read and a (table, folder) mapping for managed tables."""
     db_locations: dict[str, str] = {}
     folders = []
     for t in tables:
@@ -56,19 +52,42 @@ def count_tables(spark: SparkSession, tables: Sequence[str], fmt: str = "parquet
         # A managed table lives in the folder named after it inside its database's folder.
         folders.append((t, f"{db_locations[db]}/{name.lower()}"))
     mapping = spark.createDataFrame(folders, "table string, folder string").withColumn("folder", _uri(F.col("folder")))
+    return sorted(set(db_locations.values())), broadcast_if_small(mapping)
+
+
+def read_tables(spark: SparkSession, tables: Sequence[str], schema: str, fmt: str = "parquet") -> DataFrame:
+    """The rows of many managed tables of one schema, with column ``table``,
+    read from storage in one scan (each database folder listed once) instead
+    of a union of one scan per table."""
+    if not tables:
+        return spark.createDataFrame([], f"table string, {schema}")
+    roots, mapping = _table_folders(spark, tables)
+    rows = (
+        spark.read.format(fmt)
+        .schema(schema)
+        .option("recursiveFileLookup", "true")
+        .load(roots)
+        .withColumn("folder", _uri(F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")))
+    )
+    return rows.join(mapping, "folder").drop("folder")
+
+
+def count_tables(spark: SparkSession, tables: Sequence[str], fmt: str = "parquet") -> DataFrame:
+    """``(table, rows)`` for managed tables, read back from storage in one job:
+    each database folder is listed once, only file footers are read, and every
+    table is listed even when it holds no rows."""
+    if not tables:
+        return spark.createDataFrame([], "table string, rows bigint")
+    roots, mapping = _table_folders(spark, tables)
     files = (
         spark.read.format(fmt)
         .option("recursiveFileLookup", "true")
-        .load(sorted(set(db_locations.values())))
+        .load(roots)
         .select(_uri(F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")).alias("folder"))
         .groupBy("folder")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    return (
-        broadcast_if_small(mapping)
-        .join(files, "folder", "left")
-        .select("table", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))
-    )
+    return mapping.join(files, "folder", "left").select("table", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))
 
 
 def write_tables(

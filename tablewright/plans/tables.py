@@ -18,7 +18,7 @@ from tablewright.functions.json import to_json_array, to_json_rows
 from tablewright.functions.records import NULLABLE_RECORD, apply_schema, decode_errors, decode_rows
 from tablewright.operators import catalog as cat
 from tablewright.operators.export import export_json
-from tablewright.operators.fanout import write_tables
+from tablewright.operators.fanout import read_tables, write_tables
 from tablewright.operators.joins import broadcast_if_small
 from tablewright.operators.services import generate_table, request_document, request_table
 from tablewright.sources.generate import generate_sequence
@@ -149,15 +149,9 @@ def store_shared_names_at_locations(spark: SparkSession, data_dir: str) -> DataF
     written = write_tables(
         rows, ["database", "table_name"], lambda k: ws.table(k[0], k[1]), ws.ensure("default"), ["name", "value"]
     )
-    result = None
-    for (database, name), table in sorted(written):
-        part = spark.table(cat.quoted(table)).select(
-            F.lit(database).alias("database"), F.lit(name).alias("table_name"), "name", "value"
-        )
-        result = part if result is None else result.unionByName(part)
-    if result is None:
-        return spark.createDataFrame([], "database string, table_name string, name string, value int")
-    return result
+    keys = spark.createDataFrame([(k[0], k[1], t) for k, t in written], "database string, table_name string, table string")
+    copies = read_tables(spark, [t for _, t in written], "name string, value int")
+    return copies.join(broadcast_if_small(keys), "table").select("database", "table_name", "name", "value")
 
 
 def decode_imports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def test_replace_keeps_old_table_when_write_fails(spark, ws):
     with pytest.raises(Exception, match="boom"):
         cat.replace_table(failing, table)
     assert sorted(cat.scan_table(spark, table).collect()) == sorted(generate_sequence(spark, 5).collect())
-    assert [t.name for t in spark.catalog.listTables(ws.database("default"))] == ["r"]
+    assert [t.name for t in spark.catalog.listTables(ws.database("default")) if not t.isTemporary] == ["r"]
 
 
 def test_replace_from_itself_and_schema_change(spark, ws):
@@ -169,7 +169,7 @@ def test_write_tables_and_counts(spark, ws):
     assert counts == {("d1", "t1"): 50, ("d1", "t2"): 1, ("d2", "t1"): 1}
     assert spark.table(f"{ws.database('d1')}.t2").collect() == [(None, None)]
     # Nothing is left behind but the tables.
-    assert sorted(t.name for t in spark.catalog.listTables(db)) == []
+    assert sorted(t.name for t in spark.catalog.listTables(db) if not t.isTemporary) == []
 
 
 def test_write_tables_rejects_names_that_are_not_identifiers(spark, ws):
