@@ -162,10 +162,14 @@ def answer_batch(
     ok = F.col("status") == "ok"
     gens_new = batch.where((F.col("service") == "gen") & ok).select("table_name", "called_at", "call_id", "n")
     known = spark.table(quoted(gens_table))
-    gens_new = gens_new.join(known.select("call_id"), "call_id", "left_anti").withColumn(
-        "batch_id", F.lit(batch_id).cast("long")
-    )
-    gens_new.select(*known.columns).write.insertInto(quoted(gens_table))
+    batch_first = gens_new.agg(F.min("called_at")).first()[0]
+    if batch_first is not None:
+        # A copy of a known call has the same called_at, so only stored calls from
+        # the batch's earliest one on are compared; gen calls are appended in
+        # roughly time order, so row-group statistics skip the older ones.
+        seen = known.where(F.col("called_at") >= F.lit(batch_first)).select("call_id")
+        gens_new = gens_new.join(seen, "call_id", "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
+        gens_new.select(*known.columns).write.insertInto(quoted(gens_table))
     all_gens = spark.table(quoted(gens_table))
     this_batch = all_gens.where(F.col("batch_id") == batch_id).persist()
     order = ["called_at", "call_id"]
@@ -196,9 +200,16 @@ def answer_batch(
         probes = probes.unionByName(revisit)
     # The probes feed several branches of the as-of join; compute them once.
     probes = probes.dropDuplicates(["call_id"]).persist()
+    # Gen calls before the earliest probed bucket reach the join only through the summary.
+    first_probe = probes.agg(F.min("called_at")).first()[0]
+    events = all_gens
+    if first_probe is not None:
+        width = bucket_seconds * 1_000_000
+        bucket_start = F.timestamp_micros(F.floor(F.unix_micros(F.lit(first_probe)) / F.lit(width)) * F.lit(width))
+        events = all_gens.where(F.col("called_at") >= bucket_start)
     answered = _answer_rows(
         latest_before(
-            probes, all_gens, key="table_name", order=order, payload=["n"], out="_gen",
+            probes, events, key="table_name", order=order, payload=["n"], out="_gen",
             bucket_seconds=bucket_seconds, event_buckets=spark.table(quoted(buckets_table)),
         ),
         "_gen",
