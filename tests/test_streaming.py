@@ -111,3 +111,39 @@ def test_file_lines_splits_only_at_line_feeds(spark):
     ).select("value", F.struct(F.col("p").alias("file_path"), F.col("n").alias("file_name")).alias("_metadata"))
     got = sorted(tuple(r) for r in file_lines(df).collect())
     assert got == [("t", "f1", 1, "a\r"), ("t", "f1", 2, "b"), ("t", "f1", 3, ""), ("u", "f3", 1, "no end")]
+
+
+def test_request_stream_recovers_from_a_failed_batch(spark, monkeypatch):
+    """A micro-batch that fails after appending its gen calls, but before
+    writing its answers, is re-run on restart and gives the same tables."""
+    import tablewright.streaming.calls as stream_calls
+
+    ws = Workspace.fresh(spark, "sf")
+    landing = f"{ws.root}/landing"
+    for wave in WAVES:
+        _land_calls(spark, landing, wave)
+    real_upsert = stream_calls.upsert
+    failures = []
+
+    def failing_upsert(updates, table, keys, partition_by=None):
+        in_batch = table.endswith("request_answers") and updates.limit(1).count() > 0
+        if in_batch and not failures:
+            failures.append(table)
+            raise RuntimeError("made-up failure for the test")
+        return real_upsert(updates, table, keys, partition_by)
+
+    monkeypatch.setattr(stream_calls, "upsert", failing_upsert)
+    try:
+        run_request_stream(spark, ws, landing, _warehouses(spark))
+        raised = False
+    except Exception:
+        raised = True
+    assert raised and failures
+    # The failed batch had already appended its gen calls (written through the stream's session).
+    gens = f"{ws.database('default')}.request_gens"
+    spark.catalog.refreshTable(gens)
+    assert spark.table(gens).count() > 0
+    monkeypatch.setattr(stream_calls, "upsert", real_upsert)
+    got = sorted(tuple(r) for r in run_request_stream(spark, ws, landing, _warehouses(spark)).collect())
+    want = sorted(tuple(r) for r in answer_requests(_batch_answers(spark, [c for w in WAVES for c in w])).collect())
+    assert got == want
