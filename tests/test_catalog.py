@@ -4,6 +4,8 @@ import json
 import threading
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -195,3 +197,20 @@ def test_upsert_inserts_and_replaces_by_key(spark, ws, partitioned):
     upsert(spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], schema), table, ["k"], part)
     upsert(spark.createDataFrame([(1, "A", "x"), (3, "c", "z")], schema), table, ["k"], part)
     assert sorted(tuple(r) for r in spark.table(table).select("k", "v", "p").collect()) == [(1, "A", "x"), (2, "b", "y"), (3, "c", "z")]
+
+
+_names = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=8))
+_values = st.one_of(st.none(), st.integers(min_value=-(2**31), max_value=2**31 - 1))
+_bags = st.lists(st.tuples(_names, _values), max_size=12)
+
+
+@settings(max_examples=6, deadline=None)
+@given(_bags, _bags)
+def test_store_then_read_keeps_the_bag_and_the_last_replace_wins(spark, first, second):
+    ws = cat.Workspace.fresh(spark, "prop")
+    table = f"{ws.ensure('default')}.bag"
+    schema = "name string, value int"
+    cat.replace_table(spark.createDataFrame(first, schema), table)
+    assert sorted(cat.scan_table(spark, table).collect(), key=repr) == sorted(first, key=repr)
+    cat.replace_table(spark.createDataFrame(second, schema), table)
+    assert sorted(cat.scan_table(spark, table).collect(), key=repr) == sorted(second, key=repr)
