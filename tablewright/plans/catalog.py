@@ -49,9 +49,15 @@ def export_catalog_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.groupBy("database", "table_name").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def load_catalog_tables(ws: cat.Workspace, spark: SparkSession, data_dir: str) -> list[tuple[tuple, str]]:
+def load_catalog_tables(
+    ws: cat.Workspace, spark: SparkSession, data_dir: str, databases: list[str] | None = None
+) -> list[tuple[tuple, str]]:
+    """Create every warehouse database at its location and store the tables of
+    the stored records there (only those of ``databases`` when given)."""
     create_warehouse_databases(ws, read_input(spark, data_dir, "warehouses"))
     sr = read_input(spark, data_dir, "stored_records")
+    if databases is not None:
+        sr = sr.where(F.col("database").isin(databases))
     return write_tables(
         sr, ["database", "table_name"], lambda k: ws.table(k[0], k[1]), ws.ensure("default"), ["name", "value"]
     )
@@ -89,7 +95,8 @@ def copy_tables_to_location(
     """Load the catalog, then copy every table of ``source`` into ``target``,
     stored under the target database's location."""
     ws = cat.Workspace.fresh(spark, "copy")
-    load_catalog_tables(ws, spark, data_dir)
+    # Only the two databases the copy reads and writes need loading.
+    load_catalog_tables(ws, spark, data_dir, [source, target])
     return copy_database_tables(spark, ws.database(source), ws.database(target))
 
 
