@@ -222,8 +222,6 @@ def replace_table(
     if not table_exists(spark, target):
         # A new table is written in place: a failed managed CTAS leaves no table behind.
         writer.saveAsTable(quoted(target))
-        if partition_by:
-            spark.sql(f"ALTER TABLE {quoted(target)} RECOVER PARTITIONS")
         spark.catalog.refreshTable(quoted(target))
         return spark.table(quoted(target))
     try:

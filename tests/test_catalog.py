@@ -105,6 +105,15 @@ def test_replace_keeps_old_table_when_write_fails(spark, ws):
     assert [t.name for t in spark.catalog.listTables(ws.database("default")) if not t.isTemporary] == ["r"]
 
 
+def test_failed_first_write_leaves_no_table_and_can_be_retried(spark, ws):
+    table = f"{ws.ensure('default')}.fresh"
+    failing = generate_sequence(spark, 10).select("name", F.coalesce(F.lit(None).cast("int"), F.raise_error(F.lit("boom"))).alias("value"))
+    with pytest.raises(Exception, match="boom"):
+        cat.replace_table(failing, table)
+    assert not cat.table_exists(spark, table)
+    assert cat.replace_table(generate_sequence(spark, 4), table).count() == 4
+
+
 def test_replace_from_itself_and_schema_change(spark, ws):
     table = f"{ws.ensure('default')}.r"
     cat.replace_table(generate_sequence(spark, 10), table)
