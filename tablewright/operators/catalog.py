@@ -219,11 +219,8 @@ def replace_table(
     writer = df.write.format(fmt).mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if not table_exists(spark, target):
-        # A new table is written in place: a failed managed CTAS leaves no table behind.
-        writer.saveAsTable(quoted(target))
-        spark.catalog.refreshTable(quoted(target))
-        return spark.table(quoted(target))
+    # Always write to a staging name: a failed write may leave files at the
+    # location it wrote to, which must never block the target's own location.
     try:
         writer.saveAsTable(quoted(staging))
     except Exception:
