@@ -15,14 +15,58 @@ from tablewright.llm.contamination import find_contamination
 from tablewright.llm.language import identify_language, learn_dictionaries
 from tablewright.llm.mixing import mix_sources
 from tablewright.llm.near_duplicates import near_duplicate_groups
+from tablewright.llm.quality import fit_quality, score_quality
+from tablewright.llm.quality_rules import apply_quality_rules
+from tablewright.llm.repeated_bytes import remove_repeated_bytes
 from tablewright.llm.repeated_passages import remove_repeated_passages
+from tablewright.llm.toxicity import fit_toxicity, score_toxicity
+from tablewright.llm.url_filter import filter_urls
 from tablewright.sources.tables import read_input
 
 
+#: Hosts (with their subdomains) and starts of paths that are allowed or blocked; the longest that fits decides.
+LISTED_URLS = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
 def held_out(doc_id: str, parts: int, part: int) -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(parts)) == part
 
 
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from two thirds of the labelled ones."""
+    documents, away = read_input(spark, data_dir, "documents"), held_out("doc_id", 3, 1)
+    model = fit_quality(documents, read_input(spark, data_dir, "labels").where(~away))
+    return score_quality(documents, model).withColumn("held_out", away)
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ones."""
+    documents, away = read_input(spark, data_dir, "documents"), held_out("doc_id", 5, 0)
+    model = fit_toxicity(documents, read_input(spark, data_dir, "labels").where(~away))
+    return score_toxicity(documents, model).withColumn("held_out", away)
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the list allows or blocks the URL of every page."""
+    return filter_urls(read_input(spark, data_dir, "pages"), spark.createDataFrame(LISTED_URLS, "host string, path string, verdict string"))
+
+
+def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with what these measure."""
+    return apply_quality_rules(read_input(spark, data_dir, "documents"))
+
+
+def find_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur twice or more."""
+    return remove_repeated_bytes(read_input(spark, data_dir, "documents")).drop("removed")
+
+
 def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of those with a known one."""
     documents = read_input(spark, data_dir, "documents")

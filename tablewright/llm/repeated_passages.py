@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.shards import (
     SHARD_BYTES,
+    arrow_table,
     block_bounds,
     pack_ascending,
     pack_bits,
@@ -103,7 +104,7 @@ def remove_repeated_passages(
         bounds = block_bounds(cells << np.uint64(64 - block_bits - CELL_BITS), block_bits)
         local = (cells & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
         rows = [(b, shard, pack_ascending(local[i:j]), pack_bits(twice[i:j])) for b, (i, j) in enumerate(zip(bounds, bounds[1:])) if j > i]
-        return _table(rows, _SKETCH)
+        return arrow_table(rows, _SKETCH)
 
     def merge_sketches(table: pa.Table) -> pa.Table:
         counts = np.zeros(1 << CELL_BITS, np.uint8)
@@ -111,7 +112,7 @@ def remove_repeated_passages(
         for row in rows:
             cells = unpack_ascending(row["cells"])
             counts[cells] = np.minimum(counts[cells] + 1 + unpack_bits(row["twice"], len(cells)), 2)
-        return _table([(row["shard"], row["block"], False, pack_bits(counts[unpack_ascending(row["cells"])] > 1)) for row in rows], _REPLY)
+        return arrow_table([(row["shard"], row["block"], False, pack_bits(counts[unpack_ascending(row["cells"])] > 1)) for row in rows], _REPLY)
 
     def repeated(table: pa.Table, replies: list[dict]):
         """Windows in cells counted more than once, by hash and then by document, and where each hash's run starts."""
@@ -132,7 +133,7 @@ def remove_repeated_passages(
 
     def exact_entries(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return _table([], _ENTRIES)
+            return arrow_table([], _ENTRIES)
         ids, owners, _, hashes, firsts = repeated(table, replies.to_pylist())
         hashes, first_owners = hashes[firsts], owners[0][firsts]
         bounds, rows = block_bounds(hashes, block_bits), []
@@ -140,7 +141,7 @@ def remove_repeated_passages(
             if j > i:
                 present, index = np.unique(first_owners[i:j], return_inverse=True)
                 rows.append((b, table["shard"][0].as_py(), hashes[i:j].tobytes(), index.astype(np.uint16 if len(present) <= 65536 else np.uint32).tobytes(), ids[present].tobytes()))
-        return _table(rows, _ENTRIES)
+        return arrow_table(rows, _ENTRIES)
 
     def find_earlier(table: pa.Table) -> pa.Table:
         rows, hashes, documents_ = table.to_pylist(), [], []
@@ -156,11 +157,11 @@ def remove_repeated_passages(
         earlier = np.empty(len(every), bool)
         earlier[order] = smallest < owner[order]
         ends = np.cumsum(lengths)
-        return _table([(row["shard"], row["block"], True, pack_bits(earlier[j - n : j])) for row, n, j in zip(rows, lengths, ends)], _REPLY)
+        return arrow_table([(row["shard"], row["block"], True, pack_bits(earlier[j - n : j])) for row, n, j in zip(rows, lengths, ends)], _REPLY)
 
     def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
-            return _table([], _RESULT)
+            return arrow_table([], _RESULT)
         replies = replies.to_pylist()
         _, owners, starts, hashes, firsts = repeated(table, replies)
         counts = np.diff(firsts, append=len(hashes))
@@ -183,17 +184,9 @@ def remove_repeated_passages(
                 words = list(compress(words, ~covered(starts[edges[k] : edges[k + 1]], window, n)))
             kept = b" ".join(words)
             result.append((document, n, n - len(words), kept.decode() if keep_text else None, hashlib.sha256(kept).hexdigest()))
-        return _table(result, _RESULT)
+        return arrow_table(result, _RESULT)
 
     merged = dealt.groupBy("shard").applyInArrow(sketch, _SKETCH).groupBy("block").applyInArrow(merge_sketches, _REPLY)
     exact = dealt.groupBy("shard").cogroup(merged.groupBy("shard")).applyInArrow(exact_entries, _ENTRIES).groupBy("block").applyInArrow(find_earlier, _REPLY)
     return dealt.groupBy("shard").cogroup(merged.unionByName(exact).groupBy("shard")).applyInArrow(remove, _RESULT)
 
-
-_TYPES = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_(), "string": pa.string()}
-
-
-def _table(rows: list[tuple], schema: str) -> pa.Table:
-    fields = [x.split() for x in schema.split(", ")]
-    columns = zip(*rows) if rows else [[] for _ in fields]
-    return pa.table({name: pa.array(values, _TYPES[kind]) for (name, kind), values in zip(fields, columns)})

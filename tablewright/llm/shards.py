@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,15 @@ SHARD_BYTES = 4 << 20
 
 _ESCAPE = 65535
 
+_TYPES = {
+    "int": pa.int32(),
+    "long": pa.int64(),
+    "binary": pa.binary(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+    "array<struct<first:bigint,end:bigint>>": pa.list_(pa.struct({"first": pa.int64(), "end": pa.int64()})),
+}
+
 
 def text_bytes(documents: DataFrame, text: str = "text") -> int:
     return int(documents.agg(F.sum(F.octet_length(text))).first()[0] or 0)
@@ -65,3 +75,10 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     if not len(values):
         return np.zeros(0, np.int64)
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+
+
+def arrow_table(rows: list[tuple], schema: str) -> pa.Table:
+    """Rows as a table with the columns of a schema such as "shard int, bits binary"."""
+    fields = [field.split(" ", 1) for field in schema.split(", ")]
+    columns = zip(*rows) if rows else [[] for _ in fields]
+    return pa.table({name: pa.array(values, _TYPES[kind]) for (name, kind), values in zip(fields, columns)})
