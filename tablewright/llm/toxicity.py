@@ -1,8 +1,8 @@
 """Toxicity by the nearest labelled examples.
 
 A text is a TF-IDF vector over the terms that tell labels apart: words and how
-words begin, chosen by a chi-square test on labelled rows among those that turn
-the more likely label around. Its score comes from
+words begin, chosen by a chi-square test on labelled rows among those that stand
+nearly always with the rarer label. Its score comes from
 the examples of highest cosine, weighted by it, and these are returned as
 evidence. Examples lie in inverted lists in blocks, each with the largest
 weight of every term; a block whose bound is below the nearest found so far
@@ -28,7 +28,10 @@ BLOCK_EXAMPLES = 64
 
 #: Bytes of the beginnings that count as terms, and the chi-square that a term needs.
 BEGINNINGS = (4, 5)
-MIN_CHI_SQUARE = 25.0
+MIN_CHI_SQUARE = 20.0
+
+#: Of the texts that have a term, how many must have the rarer label.
+MIN_SHARE = 0.75
 
 _LETTERS = byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
@@ -116,8 +119,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     # Chi-square of having the term against having the label.
     expected = counts * p
     square = (positive - expected) ** 2 * n / (expected * (1 - p) * np.maximum(n - counts, 1))
-    # A term is of use if most texts that have it have the label that most texts don't.
-    chosen = (square >= MIN_CHI_SQUARE) & (counts > 2) & ((2 * positive > counts) != (p > 0.5))
+    rarer = positive if p <= 0.5 else counts - positive
+    chosen = (square >= MIN_CHI_SQUARE) & (counts > 2) & (rarer >= MIN_SHARE * counts)
     if not chosen.any():
         return None
     model = Examples(vocabulary[chosen], np.log(1 + n / counts[chosen]), y, np.zeros(0, int), np.zeros(0), np.zeros((0, 0), int), np.zeros((0, 0)), 0.0)
