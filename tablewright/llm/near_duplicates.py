@@ -152,14 +152,18 @@ def near_duplicate_groups(
     enough = lambda common, size, other: F.expr(f"(100 + {percent}) * {common} >= {percent} * ({size} + {other})")
     detailed = detailed.join(own, "doc_id", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).where(enough("common", "size", f"{percent} * size / 100"))
     # Of the tables, one half of the key is enough here: the other half is compared with the sets.
+    # Sets travel with every table row, so they are cut to 16 bits an element; ``lost`` elements fall together.
+    brief = F.array_distinct(F.transform("shingles", lambda x: (F.pmod(x, F.lit(65536)) - 32768).cast("short")))
+    detailed = detailed.withColumn("brief", brief).drop("shingles").withColumn("lost", F.col("size") - F.size("brief"))
     detailed = detailed.join(firsts.select("doc_id", "left", "right"), "doc_id").withColumn("key", F.explode("left"))
     least = detailed.groupBy("key").agg(F.min("size").alias("least"))
     detailed = _undecided(detailed.join(least, "key").where(enough("common", "size", f"greatest(least, {percent} * size / 100)")))
-    columns = ("doc_id", "size", "common", "component", "left", "right", "shingles")
+    columns = ("doc_id", "size", "common", "component", "left", "right", "brief", "lost")
     one, other = (detailed.select("key", *(F.col(x).alias(f"{side}_{x}") for x in columns)) for side in "ab")
     lefts, rights = F.array_intersect("a_left", "b_left"), F.array_intersect("a_right", "b_right")
-    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    more = one.join(
+    # At least as many as the full sets share.
+    shared = F.size(F.array_intersect("a_brief", "b_brief")) + F.col("a_lost")
+    near = one.join(
         other,
         (one["key"] == other["key"])
         & F.expr("a_doc_id < b_doc_id and a_component <> b_component")
@@ -169,7 +173,7 @@ def near_duplicate_groups(
         & (F.size(lefts) + F.size(rights) >= SHARED_GROUPS)
         & (100 * shared >= percent * (F.col("a_size") + F.col("b_size") - shared)),
     )
-    more = cut_lineage(more.select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")))
+    more = cut_lineage(_confirmed(near.select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")), sets, percent))
     if not more.isEmpty():
         found = connected_components(links.unionByName(more))
 
