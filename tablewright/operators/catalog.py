@@ -152,15 +152,22 @@ class Workspace:
         return self.create_database(logical)
 
 
+def qualified(spark: SparkSession, table: str) -> str:
+    """Back-quoted name with its database, the current one if none is given.
+    A temporary view has no database, so it never stands in for a table."""
+    db, name = split_table_name(table)
+    return quoted(f"{db or spark.catalog.currentDatabase()}.{name}")
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
-    return spark.catalog.tableExists(quoted(table))
+    return spark.catalog.tableExists(qualified(spark, table))
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Every row and column of a stored table. A name that is not a plain
     (optionally qualified) identifier is rejected; a missing table raises
-    ``TABLE_OR_VIEW_NOT_FOUND``."""
-    return spark.table(quoted(name))
+    ``TABLE_OR_VIEW_NOT_FOUND``, also if a temporary view has its name."""
+    return spark.table(qualified(spark, name))
 
 
 def query_tables(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
@@ -177,15 +184,15 @@ def register_view(df: DataFrame, name: str) -> str:
 def create_table_as(df: DataFrame, table: str, fmt: str = TABLE_FORMAT) -> DataFrame:
     """Store ``df`` as a new managed table and return a fresh scan of it.
     Fails, leaving the existing table unchanged, if the name is taken."""
-    df.write.format(fmt).mode("errorifexists").saveAsTable(quoted(table))
-    return df.sparkSession.table(quoted(table))
+    name = qualified(df.sparkSession, table)
+    df.write.format(fmt).mode("errorifexists").saveAsTable(name)
+    return df.sparkSession.table(name)
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
     """Drop a table if it exists; a managed table's data goes with it.
-    Use a qualified name so that a temporary view of the same name is never
-    dropped in its place."""
-    spark.sql(f"DROP TABLE IF EXISTS {quoted(table)}")
+    A temporary view of the same name is never dropped in its place."""
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(spark, table)}")
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:

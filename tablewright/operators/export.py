@@ -15,12 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tablewright.functions.json import JSON_OPTIONS
-from tablewright.operators.catalog import replace_table
+from tablewright.operators.catalog import qualified, replace_table
 
 
 def export_json(df: DataFrame, table: str, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write ``df`` as JSON Lines under the managed table ``table`` (replacing a
     previous export) and return the export read back with ``df``'s schema."""
     replace_table(df, table, fmt="json", partition_by=list(partition_by or []), options=JSON_OPTIONS)
-    back = df.sparkSession.table(table)
+    back = df.sparkSession.table(qualified(df.sparkSession, table))
     return back.select(*df.columns)

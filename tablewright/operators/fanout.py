@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.catalog import check_identifier, drop_table, quoted, replace_table, split_table_name
-from tablewright.operators.joins import broadcast_if_small
 
 def default_workers(spark: SparkSession) -> int:
     """Concurrent table jobs: one per task slot of the cluster, between 2 and 32."""
@@ -52,7 +51,7 @@ def _table_folders(spark: SparkSession, tables: Sequence[str]) -> tuple[list[str
         # A managed table lives in the folder named after it inside its database's folder.
         folders.append((t, f"{db_locations[db]}/{name.lower()}"))
     mapping = spark.createDataFrame(folders, "table string, folder string").withColumn("folder", _uri(F.col("folder")))
-    return sorted(set(db_locations.values())), broadcast_if_small(mapping)
+    return sorted(set(db_locations.values())), mapping
 
 
 def read_tables(spark: SparkSession, tables: Sequence[str], schema: str, fmt: str = "parquet") -> DataFrame:
@@ -143,4 +142,4 @@ def keyed_counts(spark: SparkSession, written: list[tuple[tuple, str]], key_name
         [(*k, t) for k, t in written], ", ".join(f"{n} string" for n in key_names) + ", table string"
     )
     counts = count_tables(spark, [t for _, t in written])
-    return broadcast_if_small(keys).join(counts, "table", "inner").drop("table")
+    return keys.join(counts, "table", "inner").drop("table")

@@ -37,6 +37,21 @@ def table_profiles(records: DataFrame, keys: Sequence[str] = ("database", "table
     )
 
 
+def identical_contents(records: DataFrame) -> DataFrame:
+    """Tables that hold the same bag of rows as another, with the first table of their group.
+
+    A table's content is its row count and two independent 64-bit hashes of
+    each row, summed up, so tables of any size are compared without sorting."""
+    row = [F.col("name").isNull(), F.col("value").isNull(), F.col("name"), F.col("value")]
+    total = lambda salt: F.sum(F.xxhash64(F.lit(salt), *row).cast("decimal(38,0)"))
+    tables = records.groupBy("database", "table_name").agg(F.count("*").alias("row_count"), total(1).alias("_a"), total(2).alias("_b"))
+    content = ["row_count", "_a", "_b"]
+    groups = tables.groupBy(*content).agg(F.min(F.struct("database", "table_name")).alias("_first"), F.count("*").alias("_tables")).where("_tables > 1")
+    return tables.join(groups, content).select(
+        "database", "table_name", "row_count", F.col("_first.database").alias("first_database"), F.col("_first.table_name").alias("first_table_name")
+    )
+
+
 def is_generated(row_count: Column, expected: Column, profile_prefix: str = "") -> Column:
     """True when a profiled table equals ``{('data_<i>', i) : 0 <= i < expected}``
     with each record once: as many rows as expected, all of generated form, no

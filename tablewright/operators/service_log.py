@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import calls as rules
 from tablewright.operators.asof import latest_before
-from tablewright.operators.joins import broadcast_if_small
 
 CLASSIFIED_COLUMNS = ["call_id", "called_at", "service", "status", "table_name", "n", "namenode"]
 
@@ -31,7 +30,7 @@ def classify_calls(calls: DataFrame, warehouses: DataFrame, dedupe: bool = True)
     """
     if dedupe:
         calls = calls.dropDuplicates(["call_id"])
-    known = broadcast_if_small(warehouses.select(F.col("namenode").alias("_known")).distinct())
+    known = warehouses.select(F.col("namenode").alias("_known")).distinct()
     c = calls.select(
         "call_id",
         "called_at",
@@ -69,6 +68,27 @@ def ok_gen_calls(classified: DataFrame) -> DataFrame:
     return classified.where((F.col("service") == "gen") & (F.col("status") == "ok"))
 
 
+def state_history(classified: DataFrame) -> DataFrame:
+    """Every state that the ok gen calls gave each table, and when it was current.
+
+    A state ends with the next call on its table. That is looked up within the
+    day first and then among the days' first calls, so a table with a large
+    share of all calls is spread over its days."""
+    gens = ok_gen_calls(classified).withColumn("_day", F.to_date("called_at"))
+    in_day = Window.partitionBy("table_name", "_day").orderBy("called_at", "call_id")
+    days = gens.groupBy("table_name", "_day").agg(F.min("called_at").alias("_first"))
+    days = days.withColumn("_next", F.lead("_first").over(Window.partitionBy("table_name").orderBy("_day"))).drop("_first")
+    states = gens.withColumn("_to", F.lead("called_at").over(in_day)).join(days, ["table_name", "_day"])
+    return states.select(
+        "call_id",
+        "table_name",
+        F.col("n").alias("row_count"),
+        "namenode",
+        F.col("called_at").alias("valid_from"),
+        F.coalesce("_to", "_next").alias("valid_to"),
+    )
+
+
 def replay_gens(classified: DataFrame) -> DataFrame:
     """Final state per table after applying the ok gen calls in (called_at,
     call_id) order: the last call wins. A single partial aggregation."""

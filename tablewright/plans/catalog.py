@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import catalog as cat
 from tablewright.operators.export import export_json
 from tablewright.operators.fanout import count_tables, default_workers, keyed_counts, write_tables
-from tablewright.operators.profiles import is_generated, table_profiles
+from tablewright.operators.profiles import identical_contents, is_generated, table_profiles
 from tablewright.operators.service_log import classify_calls, replay_gens
 from tablewright.plans.service_calls import CLASSIFIED_CALLS_CTE
 from tablewright.plans.tables import create_warehouse_databases
@@ -33,6 +33,26 @@ def audit_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def identical_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored tables that hold exactly the same records as another, so that surplus copies can go."""
+    return identical_contents(read_input(spark, data_dir, "stored_records"))
+
+
+IDENTICAL_TABLES_SQL = """
+WITH contents AS (
+  SELECT database, table_name, count(*) AS row_count,
+         list({'n': name, 'v': value} ORDER BY name NULLS FIRST, value NULLS FIRST)::VARCHAR AS content
+  FROM stored_records GROUP BY database, table_name
+),
+grouped AS (
+  SELECT *, count(*) OVER (PARTITION BY content) AS tables,
+         first_value({'d': database, 't': table_name}) OVER (PARTITION BY content ORDER BY database, table_name) AS f
+  FROM contents
+)
+SELECT database, table_name, row_count, f.d AS first_database, f.t AS first_table_name FROM grouped WHERE tables > 1
+"""
+
+
 def check_generated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored table: whether its rows are exactly data_0..data_<n-1>, each once."""
     p = table_profiles(read_input(spark, data_dir, "stored_records"))

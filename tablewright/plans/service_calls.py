@@ -17,6 +17,7 @@ from tablewright.operators.service_log import (
     classify_calls,
     concurrent_gens,
     replay_gens,
+    state_history,
     table_usage,
 )
 from tablewright.sources.generate import generated_rows_sql
@@ -43,6 +44,11 @@ def validate_service_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select(*CLASSIFIED_COLUMNS)
 
 
+def table_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that the logged gen calls gave each table, with the interval in which it was current."""
+    return state_history(classify_calls(read_input(spark, data_dir, "service_calls"), read_input(spark, data_dir, "warehouses")))
+
+
 def publish_generated_tables(
     spark: SparkSession, state: DataFrame, database: str, workers: int | None = None
 ) -> int:
@@ -177,6 +183,12 @@ SELECT table_name, row_count, namenode, last_call_id, last_called_at, CAST(gen_c
 FROM final_tables
 """
 
+TABLE_STATES_SQL = CLASSIFIED_CALLS_CTE + """
+SELECT call_id, table_name, n AS row_count, namenode, called_at AS valid_from,
+       lead(called_at) OVER (PARTITION BY table_name ORDER BY called_at, call_id) AS valid_to
+FROM gens
+"""
+
 REQUEST_ANSWERS_SQL = CLASSIFIED_CALLS_CTE + """
 SELECT call_id, table_name, outcome, row_count, gen_call_id FROM answers
 """

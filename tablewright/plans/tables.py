@@ -19,7 +19,6 @@ from tablewright.functions.records import NULLABLE_RECORD, apply_schema, decode_
 from tablewright.operators import catalog as cat
 from tablewright.operators.export import export_json
 from tablewright.operators.fanout import read_tables, write_tables
-from tablewright.operators.joins import broadcast_if_small
 from tablewright.operators.services import generate_table, request_document, request_table
 from tablewright.sources.generate import generate_sequence
 from tablewright.sources.tables import read_input
@@ -144,13 +143,13 @@ def store_shared_names_at_locations(spark: SparkSession, data_dir: str) -> DataF
     create_warehouse_databases(ws, read_input(spark, data_dir, "warehouses"))
     sr = read_input(spark, data_dir, "stored_records")
     shared = sr.groupBy("table_name").agg(F.countDistinct("database").alias("_dbs")).where("_dbs >= 2")
-    rows = sr.join(broadcast_if_small(shared.select("table_name")), "table_name", "left_semi")
+    rows = sr.join(shared.select("table_name"), "table_name", "left_semi")
     written = write_tables(
         rows, ["database", "table_name"], lambda k: ws.table(k[0], k[1]), ws.ensure("default"), ["name", "value"]
     )
     keys = spark.createDataFrame([(k[0], k[1], t) for k, t in written], "database string, table_name string, table string")
     copies = read_tables(spark, [t for _, t in written], "name string, value int")
-    return copies.join(broadcast_if_small(keys), "table").select("database", "table_name", "name", "value")
+    return copies.join(keys, "table").select("database", "table_name", "name", "value")
 
 
 def decode_imports(spark: SparkSession, data_dir: str) -> DataFrame:

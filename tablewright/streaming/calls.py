@@ -39,12 +39,15 @@ CALL_SCHEMA = StructType(
 )
 
 # How far logging order may run backwards between files before a row counts as late.
-DEDUP_DELAY = "1 day"
+DEDUP_DELAY = "366 days"
+
+# By default, the file source passes over files a week older than the newest.
+ANY_AGE = "36500d"
 
 
 def read_call_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
     """The call log files under ``source`` as a stream."""
-    reader = spark.readStream.schema(CALL_SCHEMA)
+    reader = spark.readStream.schema(CALL_SCHEMA).option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewright.functions.text import parse_lines
+from tablewright.streaming.calls import ANY_AGE
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def file_lines(files: DataFrame) -> DataFrame:
 
 def read_text_files(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """The files under ``landing/<table>/<file>`` as a stream of whole-file rows."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("wholetext", "true").option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.load(f"{landing.rstrip('/')}/*/*").select("value", "_metadata")
