@@ -5,19 +5,22 @@ database) before they reach SQL, and statements with caller values use bound
 parameters, so a name or value can never change a statement.
 
 Replacing a table writes the new rows to a staging table in the same
-database first and only then swaps names, so a failed write leaves the old
-table readable. The swap is two catalog renames: it is not atomic, readers
-may briefly find no table, and on object stores a rename copies data.
+database first, so a failed write leaves the old table readable. A table that
+keeps its schema is then pointed at the new files in one catalog change. With
+another schema, or partitions, the two tables are renamed instead: readers may
+briefly find no table, and on object stores a rename copies data.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _IDENT = re.compile(r"[A-Za-z_][A-Za-z0-9_]*\Z")
@@ -199,6 +202,22 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
     spark.sql(f"ALTER TABLE {quoted(src)} RENAME TO {quoted(dst)}")
 
 
+#: What two tables must have in common for one to take over the other's files.
+_LAYOUT = ("type", "provider", "columns", "partition_columns", "storage_properties")
+
+
+def _described(spark: SparkSession, table: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(table)} AS JSON").first()[0])
+
+
+def _exchange_folders(spark: SparkSession, target: str, staging: str, old: str, new: str) -> None:
+    """Point ``target`` at the new files in one catalog change, so that it exists
+    at every moment, and let the old ones go with the staging table."""
+    for table, folder in ((target, new), (staging, old)):
+        spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION :folder", args={"folder": folder})
+    drop_table(spark, staging)
+
+
 def replace_table(
     df: DataFrame,
     table: str,
@@ -210,8 +229,11 @@ def replace_table(
 
     Never appends. The new rows are written completely to a staging table in
     the same database before the old table is touched, so ``df`` may read the
-    target itself, and a failed write leaves the old table as it was. Returns
-    a fresh scan of the new table."""
+    target itself, and a failed write leaves the old table as it was. If the
+    schema stays the same and there are no partitions, a reader finds the old
+    or the new table at any moment, and of several writers the last one wins;
+    otherwise the tables are renamed, with a moment between in which there is
+    none. Returns a fresh scan of the table."""
     spark = df.sparkSession
     db, name = split_table_name(table)
     if db is None:
@@ -233,17 +255,27 @@ def replace_table(
     except Exception:
         drop_table(spark, staging)
         raise
-    if table_exists(spark, target):
-        _rename(spark, target, backup)
+    if not table_exists(spark, target):
         try:
             _rename(spark, staging, target)
-        except Exception:
-            _rename(spark, backup, target)
-            drop_table(spark, staging)
-            raise
-        drop_table(spark, backup)
-    else:
-        _rename(spark, staging, target)
+        except AnalysisException:
+            # Another writer may have created the target since.
+            if not table_exists(spark, target):
+                drop_table(spark, staging)
+                raise
+    if table_exists(spark, staging):
+        old, new = _described(spark, target), _described(spark, staging)
+        if not partition_by and all(old.get(k) == new.get(k) for k in _LAYOUT):
+            _exchange_folders(spark, target, staging, old["location"], new["location"])
+        else:
+            _rename(spark, target, backup)
+            try:
+                _rename(spark, staging, target)
+            except Exception:
+                _rename(spark, backup, target)
+                drop_table(spark, staging)
+                raise
+            drop_table(spark, backup)
     if partition_by:
         # A rename moves the folders but leaves the partitions' recorded locations behind.
         spark.sql(f"ALTER TABLE {quoted(target)} RECOVER PARTITIONS")

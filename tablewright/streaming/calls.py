@@ -2,10 +2,11 @@
 
 The log arrives as Parquet files in logging order, with some rows days late
 (their call happened long before they were logged) and some rows twice.
-Repeated rows are dropped with a watermark on ``logged_at``, so the
-de-duplication state is bounded; a copy is an identical row, so it is either
-caught by that state or is itself older than the watermark and dropped as
-late. Answers never depend on arrival order: gen state is the maximum by
+A call counts however late it is logged, so no watermark is used. Counting gen
+calls and listing rejected ones needs the ids of those seen so far, which lie
+in Spark's state store (choose the RocksDB one for long logs); answers are
+written by call id and need no such state.
+Answers never depend on arrival order: gen state is the maximum by
 (called_at, call_id), and request answers are revised when an earlier gen
 call arrives late.
 
@@ -38,9 +39,6 @@ CALL_SCHEMA = StructType(
     ]
 )
 
-# How far logging order may run backwards between files before a row counts as late.
-DEDUP_DELAY = "366 days"
-
 # By default, the file source passes over files a week older than the newest.
 ANY_AGE = "36500d"
 
@@ -53,11 +51,6 @@ def read_call_stream(spark: SparkSession, source: str, files_per_trigger: int |
     return reader.parquet(source)
 
 
-def distinct_calls(calls: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated log rows of a call stream with bounded state."""
-    return calls.withWatermark("logged_at", delay).dropDuplicates(["call_id", "logged_at"])
-
-
 def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     w = df_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -85,9 +78,10 @@ def start_gen_state(
     store; each micro-batch upserts the tables it changed."""
     if not table_exists(spark, state_table):
         replace_table(spark.createDataFrame([], GEN_STATE_SCHEMA), state_table)
-    classified = classify_calls(distinct_calls(calls), warehouses, dedupe=False)
+    classified = classify_calls(calls, warehouses, dedupe=False)
     state = (
         classified.where((F.col("service") == "gen") & (F.col("status") == "ok"))
+        .dropDuplicates(["call_id"])
         .groupBy("table_name")
         .agg(F.max(F.struct("called_at", "call_id", "n", "namenode")).alias("_w"), F.count(F.lit(1)).alias("gen_calls"))
     )
@@ -106,7 +100,7 @@ def start_gen_state(
     q_state = _start(
         state.writeStream.outputMode("update").foreachBatch(apply), f"{checkpoint}/state", available_now
     )
-    rejected = classified.where(F.col("status") != "ok")
+    rejected = classified.where(F.col("status") != "ok").dropDuplicates(["call_id"])
     w = rejected.writeStream.outputMode("append").format("parquet").option("checkpointLocation", f"{checkpoint}/rejected")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     q_rejected = w.toTable(quoted(rejected_table))
@@ -164,6 +158,7 @@ def answer_batch(
         spark.catalog.refreshTable(quoted(t))
     ok = F.col("status") == "ok"
     gens_new = batch.where((F.col("service") == "gen") & ok).select("table_name", "called_at", "call_id", "n")
+    gens_new = gens_new.dropDuplicates(["call_id"])
     known = spark.table(quoted(gens_table))
     batch_first = gens_new.agg(F.min("called_at")).first()[0]
     if batch_first is not None:
@@ -252,7 +247,7 @@ def start_request_answers(
         replace_table(spark.createDataFrame([], GEN_BUCKETS_SCHEMA), buckets_table)
     if not table_exists(spark, answers_table):
         upsert(spark.createDataFrame([], ANSWER_SCHEMA), answers_table, ["call_id"], partition_by=["call_period"])
-    classified = classify_calls(distinct_calls(calls), warehouses, dedupe=False)
+    classified = classify_calls(calls, warehouses, dedupe=False)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -160,6 +160,39 @@ def test_concurrent_gens_do_not_mix(spark, ws):
     assert results == {"a": 3, "b": 7}
 
 
+def test_writers_of_one_table_and_its_readers(spark, ws):
+    """Several writers replace one table while it is looked up: it never
+    lacks, ends as one writer's rows, and no other table is left."""
+    table = f"{ws.ensure('default')}.busy"
+    errors, missing, done = [], [], threading.Event()
+
+    def write(n):
+        try:
+            for _ in range(3):
+                cat.replace_table(generate_sequence(spark, n), table)
+        except Exception as error:
+            errors.append(error)
+
+    def look():
+        while not done.is_set():
+            if not cat.table_exists(spark, table):
+                missing.append(table)
+
+    cat.replace_table(generate_sequence(spark, 2), table)
+    reader = threading.Thread(target=look)
+    writers = [threading.Thread(target=write, args=(n,)) for n in (3, 5, 7, 9)]
+    for t in [reader, *writers]:
+        t.start()
+    for t in writers:
+        t.join()
+    done.set()
+    reader.join()
+    assert not errors and not missing
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).count() in (3, 5, 7, 9)
+    assert [r.table_name for r in cat.list_tables(spark, ws.database("default")).collect()] == ["busy"]
+
+
 def test_export_json_round_trip_and_rerun(spark, ws):
     # Made-up awkward names: quotes, backslash, newline, CR, tab, long text, non-Latin scripts.
     rows = [('q"', 1), ("b\\s", None), ("n\nl\r\t", 3), ("x" * 20000, 4), ("日本語 é", -2147483648), (None, 2147483647), ("dup", 1), ("dup", 1)]

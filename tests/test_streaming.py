@@ -73,6 +73,24 @@ def test_request_stream_revises_answers_when_late_gens_arrive(spark):
     assert dict((r[0], r[1:]) for r in got)[2] == ("t", "found", 7, 3)
 
 
+def test_calls_count_however_late_they_are_logged(spark):
+    """The second file holds calls logged years before those of the first, one of them twice."""
+    ws = Workspace.fresh(spark, "sl")
+    landing = f"{ws.root}/landing"
+    years = 3 * 365 * 24
+    waves = [
+        [_call(1, years, years, "/gen", "t", "4"), _call(2, years + 1, years + 1, "/request", "t")],
+        [_call(3, 0, 0, "/gen", "old", "6"), _call(3, 0, 0, "/gen", "old", "6"), _call(4, 1, 1, "/request", "old")],
+        [_call(3, 0, 0, "/gen", "old", "6")],
+    ]
+    for wave in waves:
+        _land_calls(spark, landing, wave)
+        states = run_gen_stream(spark, ws, landing, _warehouses(spark))
+        answers = run_request_stream(spark, ws, landing, _warehouses(spark))
+    assert sorted((r.table_name, r.row_count, r.gen_calls) for r in states.collect()) == [("old", 6, 1), ("t", 4, 1)]
+    assert sorted((r.call_id, r.row_count) for r in answers.collect()) == [(2, 4), (4, 6)]
+
+
 def test_text_file_stream_processes_each_file_once(spark, tmp_path):
     ws = Workspace.fresh(spark, "st")
     landing = f"{ws.root}/landing"
