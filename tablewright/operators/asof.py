@@ -5,8 +5,9 @@ Spark has no native as-of join, so it is composed from windows and an
 aggregation. A key that holds a large share of the rows would put all its rows
 in one window task, so time is cut into buckets: each (key, bucket) is one
 window partition, and the latest event from earlier buckets is carried in from
-a small per-bucket table (one row per key and bucket) through a second, tiny
-window. No task ever holds more than one bucket of one key.
+a per-bucket table (one row per key and bucket). The carry has two levels, first
+among the buckets of a span and then among spans, so no task ever holds more
+than one bucket's rows or one span's buckets of a key.
 """
 
 from __future__ import annotations
@@ -17,6 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Length of a time bucket, and buckets in a span (a day of minutes).
+BUCKET_SECONDS = 60
+SPAN_BUCKETS = 1440
+
+
 def _bucket(ts: str, bucket_seconds: int):
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
@@ -26,7 +32,7 @@ def _event_struct(order: Sequence[str], payload: Sequence[str]):
 
 
 def bucket_maxima(
-    events: DataFrame, key: str, order: Sequence[str], payload: Sequence[str], bucket_seconds: int = 3600
+    events: DataFrame, key: str, order: Sequence[str], payload: Sequence[str], bucket_seconds: int = BUCKET_SECONDS
 ) -> DataFrame:
     """``(key, _bucket, _bmax)``: the latest event of each key and time bucket.
     Kept as a summary, it lets :func:`latest_before` skip all events outside
@@ -46,7 +52,7 @@ def latest_before(
     order: Sequence[str],
     payload: Sequence[str],
     out: str = "latest",
-    bucket_seconds: int = 3600,
+    bucket_seconds: int = BUCKET_SECONDS,
     event_buckets: DataFrame | None = None,
 ) -> DataFrame:
     """Add to ``probes`` a struct column ``out`` holding the ``order`` and
@@ -59,10 +65,10 @@ def latest_before(
     :func:`bucket_maxima` summary of ``events``; then only the events in
     probed buckets are read, and earlier buckets come from the summary.
 
-    Plan: three shuffles. (1) One aggregation per (key, bucket) gives the
-    latest event of each bucket and whether the bucket has probes. (2) A
-    window per key over those small rows carries the latest event of all
-    earlier buckets into each probed bucket. (3) A window per (key, bucket)
+    Plan: (1) One aggregation per (key, bucket) gives the latest event of each
+    bucket and whether the bucket has probes. (2) Over those small rows, a
+    window per (key, span) and one per key over the spans carry the latest
+    event of all earlier buckets into each probed bucket. (3) A window per (key, bucket)
     over the probes, the events and the carried row (sorted first) gives each
     probe the running latest event.
     """
@@ -89,10 +95,15 @@ def latest_before(
         summary.unionByName(pr_rows.select(key, "_bucket", "_kind"), allowMissingColumns=True)
         .groupBy(key, "_bucket")
         .agg(F.max("_bmax").alias("_bmax"), F.min("_kind").alias("_probed"))
+        .withColumn("_span", F.floor(F.col("_bucket") / SPAN_BUCKETS))
     )
-    wb = Window.partitionBy(key).orderBy("_bucket").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = lambda by, at: Window.partitionBy(*by).orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
+    spans = per_bucket.groupBy(F.col(key).alias("_key"), F.col("_span").alias("_of")).agg(F.max("_bmax").alias("_smax"))
+    spans = spans.withColumn("_before", F.max("_smax").over(earlier(["_key"], "_of"))).drop("_smax")
     carry = (
-        per_bucket.withColumn("_carry", F.max("_bmax").over(wb))
+        per_bucket.withColumn("_in_span", F.max("_bmax").over(earlier([key, "_span"], "_bucket")))
+        .join(spans, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_span") == F.col("_of")))
+        .withColumn("_carry", F.coalesce("_in_span", "_before"))
         .where((F.col("_probed") == 0) & F.col("_carry").isNotNull())
         .select(key, "_bucket", F.col("_carry").alias("_ev"), F.lit(0).alias("_pre"), F.lit(1).alias("_kind"))
     )

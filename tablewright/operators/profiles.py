@@ -52,6 +52,23 @@ def identical_contents(records: DataFrame) -> DataFrame:
     )
 
 
+def differing_records(records: DataFrame) -> DataFrame:
+    """Records whose number of rows differs among the databases that hold a table of one name.
+
+    One row per such record and database, with the number of rows there (0
+    where it is missing). Nulls are equal. Rows are counted before they are
+    shuffled, so a record repeated many times costs no more than another."""
+    copies = records.groupBy("table_name").agg(F.collect_set("database").alias("_databases")).where(F.size("_databases") > 1)
+    counts = records.groupBy("table_name", "name", "value", "database").agg(F.count("*").alias("_n"))
+    counts = counts.groupBy("table_name", "name", "value").agg(
+        F.map_from_entries(F.collect_list(F.struct("database", "_n"))).alias("_rows"), F.min("_n").alias("_least"), F.max("_n").alias("_most")
+    )
+    differ = (F.size("_rows") < F.size("_databases")) | (F.col("_least") < F.col("_most"))
+    return counts.join(copies, "table_name").where(differ).withColumn("database", F.explode("_databases")).select(
+        "table_name", "name", "value", "database", F.coalesce(F.try_element_at("_rows", F.col("database")), F.lit(0)).alias("row_count")
+    )
+
+
 def is_generated(row_count: Column, expected: Column, profile_prefix: str = "") -> Column:
     """True when a profiled table equals ``{('data_<i>', i) : 0 <= i < expected}``
     with each record once: as many rows as expected, all of generated form, no

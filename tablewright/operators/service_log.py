@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import calls as rules
-from tablewright.operators.asof import latest_before
+from tablewright.operators.asof import BUCKET_SECONDS, latest_before
 
 CLASSIFIED_COLUMNS = ["call_id", "called_at", "service", "status", "table_name", "n", "namenode"]
 
@@ -108,7 +108,7 @@ def replay_gens(classified: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(classified: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def answer_requests(classified: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Answer each request call against the table left by the ok gen calls
     ordered before it by (called_at, call_id).
 
@@ -139,6 +139,22 @@ def answer_requests(classified: DataFrame, bucket_seconds: int = 3600) -> DataFr
     return ok_out.unionByName(rejected)
 
 
+def misdirected_requests(classified: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Ok requests whose table lay on another file system than the service read.
+
+    The service reads where the last gen call of any table wrote, so a request
+    fails if the last gen call on its own table named another name node."""
+    columns = ["table_name", "called_at", "call_id"]
+    every = F.lit(0).alias("_every")
+    requests = classified.where("service = 'request' and status = 'ok'").select(*columns, every)
+    gens = ok_gen_calls(classified).select(*columns, "namenode", every)
+    last = lambda probes, key, out: latest_before(probes, gens, key, ["called_at", "call_id"], ["namenode"], out, bucket_seconds)
+    found = last(requests, "table_name", "_table").where("_table is not null")
+    return last(found, "_every", "_service").where("_table.namenode <> _service.namenode").select(
+        "call_id", "table_name", F.col("_table.namenode").alias("table_namenode"), F.col("_service.namenode").alias("service_namenode")
+    )
+
+
 def table_usage(classified: DataFrame, answers: DataFrame) -> DataFrame:
     """Per table name: ok gen calls, ok request calls, found requests, and rows
     served (n of each ok gen plus row_count of each found request)."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import catalog as cat
 from tablewright.operators.export import export_json
 from tablewright.operators.fanout import count_tables, default_workers, keyed_counts, write_tables
-from tablewright.operators.profiles import identical_contents, is_generated, table_profiles
+from tablewright.operators.profiles import differing_records, identical_contents, is_generated, table_profiles
 from tablewright.operators.service_log import classify_calls, replay_gens
 from tablewright.plans.service_calls import CLASSIFIED_CALLS_CTE
 from tablewright.plans.tables import create_warehouse_databases
@@ -38,6 +38,30 @@ def identical_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return identical_contents(read_input(spark, data_dir, "stored_records"))
 
 
+def compare_table_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the copies of a table in several databases have drifted apart, record by record."""
+    return differing_records(read_input(spark, data_dir, "stored_records"))
+
+
+DIFFERING_RECORDS_SQL = """
+WITH copies AS (
+  SELECT table_name, database FROM (SELECT DISTINCT table_name, database FROM stored_records)
+  QUALIFY count(*) OVER (PARTITION BY table_name) > 1
+),
+counts AS (
+  SELECT table_name, name, value, database, count(*) AS n FROM stored_records GROUP BY ALL
+),
+filled AS (
+  SELECT r.table_name, r.name, r.value, c.database, COALESCE(n.n, 0) AS row_count
+  FROM (SELECT DISTINCT table_name, name, value FROM stored_records) r JOIN copies c ON c.table_name = r.table_name
+  LEFT JOIN counts n ON n.table_name = r.table_name AND n.database = c.database
+    AND n.name IS NOT DISTINCT FROM r.name AND n.value IS NOT DISTINCT FROM r.value
+)
+SELECT table_name, name, value, database, row_count FROM filled
+QUALIFY min(row_count) OVER (PARTITION BY table_name, name, value) < max(row_count) OVER (PARTITION BY table_name, name, value)
+"""
+
+
 IDENTICAL_TABLES_SQL = """
 WITH contents AS (
   SELECT database, table_name, count(*) AS row_count,

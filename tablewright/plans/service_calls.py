@@ -15,6 +15,7 @@ from tablewright.operators.service_log import (
     CLASSIFIED_COLUMNS,
     answer_requests,
     classify_calls,
+    misdirected_requests,
     concurrent_gens,
     replay_gens,
     state_history,
@@ -85,6 +86,11 @@ def replay_request_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_requests(_classified(spark, data_dir))
 
 
+def find_misdirected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that failed although their table existed: another gen call had moved the service to another name node."""
+    return misdirected_requests(_classified(spark, data_dir))
+
+
 def concurrent_gen_calls(spark: SparkSession, data_dir: str, slot_seconds: int = 3600) -> DataFrame:
     """Gen calls served together (same slot of ``slot_seconds``), with the
     outcome of each race on a table and the rows each call reads back."""
@@ -193,6 +199,16 @@ REQUEST_ANSWERS_SQL = CLASSIFIED_CALLS_CTE + """
 SELECT call_id, table_name, outcome, row_count, gen_call_id FROM answers
 """
 
+MISDIRECTED_REQUESTS_SQL = CLASSIFIED_CALLS_CTE + """
+, ordered AS (
+  SELECT *, last_value(CASE WHEN service = 'gen' THEN rnn END IGNORE NULLS) OVER (ORDER BY called_at, call_id) AS service_namenode,
+         last_value(CASE WHEN service = 'gen' THEN rnn END IGNORE NULLS) OVER (PARTITION BY lname ORDER BY called_at, call_id) AS table_namenode
+  FROM classified WHERE status = 'ok'
+)
+SELECT call_id, lname AS table_name, table_namenode, service_namenode
+FROM ordered WHERE service = 'request' AND table_namenode <> service_namenode
+"""
+
 TABLE_USAGE_SQL = CLASSIFIED_CALLS_CTE + """
 , usage AS (
   SELECT table_name, 1 AS g, 0 AS r, 0 AS f, CAST(n AS BIGINT) AS rows FROM gens

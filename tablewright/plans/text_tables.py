@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import line_rejects, parse_lines, reject_reason
+from tablewright.functions.text import line_rejects, parse_lines, reject_reason, split_records
 from tablewright.operators import catalog as cat
 from tablewright.operators.fanout import keyed_counts, write_tables
 from tablewright.sources.tables import read_input
@@ -24,6 +24,11 @@ def text_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_rejects(read_input(spark, data_dir, "warehouse_lines"), keep=LINE_KEYS)
 
 
+def recover_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose names held newlines, put together from the lines that they were split over."""
+    return split_records(read_input(spark, data_dir, "warehouse_lines"))
+
+
 def migrate_text_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace one managed (name, value) table per text table with its lines
     that fit, quarantine the others, and report both counts read back."""
@@ -84,3 +89,19 @@ SELECT table_name, CAST(sum(CASE WHEN reason IS NULL THEN 1 ELSE 0 END) AS BIGIN
        CAST(sum(CASE WHEN reason IS NULL THEN 0 ELSE 1 END) AS BIGINT) AS rows_rejected
 FROM r GROUP BY table_name
 """
+
+SPLIT_RECORDS_SQL = r"""
+WITH ended AS (
+  SELECT *, min(CASE WHEN contains(line, chr(1)) THEN line_no END) OVER (
+    PARTITION BY table_name, file_name ORDER BY line_no ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS last_line_no
+  FROM warehouse_lines
+),
+joined AS (
+  SELECT table_name, file_name, min(line_no) AS first_line_no, last_line_no,
+         string_split(string_agg(line, chr(10) ORDER BY line_no), chr(1)) AS parts
+  FROM ended WHERE last_line_no IS NOT NULL GROUP BY table_name, file_name, last_line_no HAVING count(*) > 1
+)
+SELECT table_name, file_name, first_line_no, last_line_no, NULLIF(parts[1], '\N') AS name,
+       CASE WHEN regexp_full_match(parts[2], '[+-]?[0-9]+') THEN TRY_CAST(parts[2] AS INTEGER) END AS value
+FROM joined
+"""
