@@ -18,7 +18,7 @@ import re
 import tempfile
 import uuid
 from dataclasses import dataclass, field
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -73,10 +73,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _norm_location(uri: str) -> str:
-    """Compare locations regardless of ``file:/`` vs ``file:///`` spelling."""
+    """One spelling for ``file:/`` and ``file:///``, and for a blank and ``%20``."""
     parts = urlsplit(uri)
     scheme = parts.scheme or "file"
-    path = re.sub("/+", "/", parts.path).rstrip("/") or "/"
+    path = re.sub("/+", "/", unquote(parts.path)).rstrip("/") or "/"
     return f"{scheme}://{parts.netloc}{path}"
 
 

@@ -16,14 +16,17 @@ single job rather than one job per table.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.catalog import check_identifier, drop_table, quoted, replace_table, split_table_name
+from tablewright.operators.catalog import check_identifier, drop_table, quoted, replace_table
+
 
 def default_workers(spark: SparkSession) -> int:
     """Concurrent table jobs: one per task slot of the cluster, between 2 and 32."""
@@ -36,57 +39,42 @@ def table_location(spark: SparkSession, table: str) -> str:
     return row["data_type"].rstrip("/")
 
 
-def _uri(c):
-    return F.regexp_replace(c, "^file:/+", "file:///")
+def _table_folders(spark: SparkSession, tables: Sequence[str]) -> tuple[list[str], DataFrame]:
+    """Where each table's files lie, and the same as (table, folder) rows."""
+    with ThreadPoolExecutor(max_workers=default_workers(spark)) as pool:
+        locations = list(pool.map(lambda t: table_location(spark, t), tables))
+    folders = [(t, unquote(re.sub("^file:/+", "file:///", x))) for t, x in zip(tables, locations)]
+    return locations, spark.createDataFrame(folders, "table string, folder string")
 
 
-def _table_folders(spark: SparkSession, tables: Sequence[str]) -> tuple[list[str], DataFrame]:
-    """Database folders to read and a (table, folder) mapping for managed tables."""
-    db_locations: dict[str, str] = {}
-    folders = []
-    for t in tables:
-        db, name = split_table_name(t)
-        if db not in db_locations:
-            db_locations[db] = spark.catalog.getDatabase(db).locationUri.rstrip("/")
-        # A managed table lives in the folder named after it inside its database's folder.
-        folders.append((t, f"{db_locations[db]}/{name.lower()}"))
-    mapping = spark.createDataFrame(folders, "table string, folder string").withColumn("folder", _uri(F.col("folder")))
-    return sorted(set(db_locations.values())), mapping
+def _folder_of_row() -> Column:
+    """The folder of the file that a row was read from, spelled as in :func:`_table_folders`."""
+    folder = F.regexp_replace(F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", ""), "^file:/+", "file:///")
+    return F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("folder")
 
 
 def read_tables(spark: SparkSession, tables: Sequence[str], schema: str, fmt: str = "parquet") -> DataFrame:
-    """The rows of many managed tables of one schema, with column ``table``,
-    read from storage in one scan (each database folder listed once) instead
-    of a union of one scan per table."""
+    """The rows of many unpartitioned tables of one schema, with column ``table``,
+    read from the tables' own folders in one scan instead of a union of one
+    scan per table."""
     if not tables:
         return spark.createDataFrame([], f"table string, {schema}")
-    roots, mapping = _table_folders(spark, tables)
-    rows = (
-        spark.read.format(fmt)
-        .schema(schema)
-        .option("recursiveFileLookup", "true")
-        .load(roots)
-        .withColumn("folder", _uri(F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")))
-    )
+    locations, mapping = _table_folders(spark, tables)
+    rows = spark.read.format(fmt).schema(schema).load(locations).select("*", _folder_of_row())
     return rows.join(mapping, "folder").drop("folder")
 
 
 def count_tables(spark: SparkSession, tables: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """``(table, rows)`` for managed tables, read back from storage in one job:
-    each database folder is listed once, only file footers are read, and every
-    table is listed even when it holds no rows."""
+    """``(table, rows)`` for unpartitioned tables, read back from their own folders in
+    one job: only file footers are read, and every table is listed even when it
+    holds no rows."""
     if not tables:
         return spark.createDataFrame([], "table string, rows bigint")
-    roots, mapping = _table_folders(spark, tables)
-    files = (
-        spark.read.format(fmt)
-        .option("recursiveFileLookup", "true")
-        .load(roots)
-        .select(_uri(F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")).alias("folder"))
-        .groupBy("folder")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    return mapping.join(files, "folder", "left").select("table", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))
+    locations, mapping = _table_folders(spark, tables)
+    # No column is read, so any schema will do and the tables may differ.
+    rows = spark.read.format(fmt).schema("anchor int").load(locations).select(_folder_of_row())
+    counts = rows.groupBy("folder").agg(F.count(F.lit(1)).alias("rows"))
+    return mapping.join(counts, "folder", "left").select("table", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))
 
 
 def write_tables(

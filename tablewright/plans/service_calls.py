@@ -73,11 +73,11 @@ def publish_generated_tables(
 
 def replay_gen_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the ok gen calls in call order: the final state per table is
-    stored, and each table is replaced by its generated rows."""
+    stored, and each table is replaced by its generated rows. The state has a
+    database of its own, since a call may name its table anything."""
     ws = cat.Workspace.fresh(spark, "replay")
-    db = ws.ensure("default")
-    state = cat.replace_table(replay_gens(_classified(spark, data_dir)), f"{db}.gen_state")
-    publish_generated_tables(spark, state, db)
+    state = cat.replace_table(replay_gens(_classified(spark, data_dir)), f"{ws.ensure('replay_state')}.gen_state")
+    publish_generated_tables(spark, state, ws.ensure("default"))
     return state
 
 

@@ -92,16 +92,10 @@ def drop_archive_tables(spark: SparkSession, data_dir: str, database: str = "arc
     ws = cat.Workspace.fresh(spark, "drop")
     written = load_stored_tables(ws, read_input(spark, data_dir, "stored_records"))
     doomed = [table for key, table in written if key[0] == database]
-    # A temporary view of the same name stands beside every table to drop.
-    views = sorted({cat.split_table_name(table)[1] for table in doomed})
-    for view in views:
-        cat.register_view(spark.range(1), view)
     for table in doomed:
         cat.drop_table(spark, table)
         cat.drop_table(spark, table)
     cat.drop_table(spark, f"{ws.ensure(database)}.no_such_table")
-    for view in views:
-        spark.catalog.dropTempView(view)
     databases = sorted({cat.split_table_name(t)[0] for _, t in written} | {ws.database(database)})
     listed = None
     for db in databases:

@@ -31,12 +31,13 @@ def recover_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def migrate_text_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace one managed (name, value) table per text table with its lines
-    that fit, quarantine the others, and report both counts read back."""
+    that fit, quarantine the others in a database of their own, and report both
+    counts read back."""
     ws = cat.Workspace.fresh(spark, "migrate")
     db = ws.ensure("default")
     lines = read_input(spark, data_dir, "warehouse_lines")
     good = parse_lines(lines.where(reject_reason(F.col("line")).isNull()), keep=("table_name",))
-    quarantine = cat.replace_table(line_rejects(lines, keep=LINE_KEYS), f"{db}.text_line_quarantine")
+    quarantine = cat.replace_table(line_rejects(lines, keep=LINE_KEYS), f"{ws.ensure('quarantine')}.text_lines")
     written = write_tables(good, ["table_name"], lambda k: f"{db}.{k[0]}", db, ["name", "value"])
     loaded_names = {k[0] for k, _ in written}
     # Text tables whose every line was rejected still get their (empty) table.
