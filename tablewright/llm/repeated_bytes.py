@@ -16,10 +16,14 @@ found on its own.
    orders the distinct parts after the triggers as a suffix array with the
    lengths of common prefixes, refines the parts before them byte by byte, and
    so finds which strings occur again.
+   A passage that many documents share in different surroundings has many such
+   triggers with the same bytes after them. Their strings are sent as hashes to
+   blocks of their own, where equal ones are counted, so they don't meet in one task.
 3. Bytes covered by a repeated string are removed.
 
 Texts are shuffled once. A shard sends equal triggers once, so text shared by a
-third of all documents costs its block one entry per shard.
+third of all documents costs its block one entry per shard. Where its
+surroundings differ, a shard sends at most SHARD_CONTEXTS entries for each key.
 """
 
 from __future__ import annotations
@@ -32,17 +36,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.shards import SHARD_BYTES, arrow_table, block_bounds, run_starts, shard_count, shard_of, text_bytes
-from tablewright.llm.texts import byte_hash, pieces
+from tablewright.llm.shards import SHARD_BYTES, arrow_table, block_bounds, pack_bits, run_starts, shard_count, shard_of, text_bytes, unpack_bits
+from tablewright.llm.texts import byte_hash, pieces, ranges
 
 #: Bytes that a trigger's hash covers, and triggers that a block is sized for.
 TRIGGER_BYTES = 16
 BLOCK_TRIGGERS = 1 << 20
 
-#: What a block knows of a trigger: no string is repeated; all are; its bytes decide; all are, and its bytes help others to decide.
-NONE, ALL, OPEN, HELPS = range(4)
+#: Different triggers of one key that a shard sends one by one, and that a block compares; the strings of more are counted by hash.
+SHARD_CONTEXTS = 64
+KEY_CONTEXTS = 50_000
 
-_TRIGGERS = "block int, shard int, keys binary, wholes binary, twice binary"
+#: Bytes of text for each block of string hashes; at most one string starts at each.
+BLOCK_STRINGS = 1 << 23
+
+#: What a block knows of a trigger: no string is repeated; all are; its bytes decide; all are, and its bytes help others to decide; hashes of its strings decide.
+NONE, ALL, OPEN, HELPS, STRINGS = range(5)
+
+#: What a shard says of a trigger: it is there once; more often; it stands for many different ones of its key.
+ONCE, TWICE, MANY = range(3)
+
+_TRIGGERS = "block int, shard int, keys binary, wholes binary, times binary"
 _CONTEXTS = "block int, shard int, keys binary, bytes binary, nearest binary, farthest binary, open binary"
 _REPLY = "shard int, block int, exact boolean, answer binary"
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, removed array<struct<first:bigint,end:bigint>>"
@@ -119,6 +133,9 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, doc_id: str =
     documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     total = text_bytes(documents)
     block_bits = max(0, math.ceil(math.log2(max(1, 2 * total / reach / BLOCK_TRIGGERS))))
+    string_bits = max(0, math.ceil(math.log2(max(1, total / BLOCK_STRINGS))))
+    # Blocks of string hashes are numbered after those of triggers.
+    trigger_blocks = 1 << block_bits
     dealt = documents.select(shard_of(F.struct("doc_id", F.octet_length("text")), shard_count(total, shard_bytes)).alias("shard"), "doc_id", "text")
 
     def triggers_of(table: pa.Table):
@@ -134,33 +151,59 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, doc_id: str =
         order = np.lexsort((columns[5], columns[4]))
         return [x[order] for x in columns]
 
-    def entries(key: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    def runs(key: np.ndarray, whole: np.ndarray) -> np.ndarray:
         """Where runs of equal (key, whole) start."""
         return np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (whole[1:] != whole[:-1])])) if len(key) else np.zeros(0, np.int64)
 
+    def entries(key: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the triggers of each entry that a shard sends start, and how many it stands for."""
+        firsts = runs(key, whole)
+        times = np.where(np.diff(firsts, append=len(key)) > 1, TWICE, ONCE).astype(np.uint8)
+        groups = run_starts(key[firsts])
+        sizes = np.diff(groups, append=len(firsts))
+        times[np.repeat(sizes > SHARD_CONTEXTS, sizes)] = MANY
+        sent = times != MANY
+        sent[groups] = True
+        return firsts[sent], times[sent]
+
+    def strings_of(table: pa.Table, row: np.ndarray, first: np.ndarray, last: np.ndarray):
+        """Hash, row and start of all strings of the given triggers, by hash; and where runs of equal hashes start."""
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for texts in pieces(table["text"]) if len(row) else ():
+            own = np.flatnonzero((row >= texts.first) & (row < texts.last))
+            if len(own):
+                counts = last[own] - first[own] + 1
+                rows, starts = np.repeat(row[own], counts), ranges(first[own], counts)
+                at = starts + texts.offsets[rows - texts.first]
+                found.append((byte_hash(texts.data)(at, at + length), rows, starts))
+        hashes, rows, starts = map(np.concatenate, zip(*found))
+        order = np.argsort(hashes)
+        return hashes[order], rows[order], starts[order], run_starts(hashes[order])
+
     def send_triggers(table: pa.Table) -> pa.Table:
         *_, key, whole = triggers_of(table)
-        firsts = entries(key, whole)
-        twice = np.diff(firsts, append=len(key)) > 1
+        firsts, times = entries(key, whole)
         key, whole, shard = key[firsts], whole[firsts], table["shard"][0].as_py()
         bounds = block_bounds(key, block_bits)
-        rows = [(b, shard, key[i:j].tobytes(), whole[i:j].tobytes(), twice[i:j].tobytes()) for b, (i, j) in enumerate(zip(bounds, bounds[1:])) if j > i]
+        rows = [(b, shard, key[i:j].tobytes(), whole[i:j].tobytes(), times[i:j].tobytes()) for b, (i, j) in enumerate(zip(bounds, bounds[1:])) if j > i]
         return arrow_table(rows, _TRIGGERS)
 
     def settle(table: pa.Table) -> pa.Table:
-        rows = table.select(["shard", "block", "keys", "wholes", "twice"]).to_pylist()
-        key, whole, twice = (np.concatenate([np.frombuffer(r[name], kind) for r in rows]) for name, kind in (("keys", np.uint64), ("wholes", np.uint64), ("twice", bool)))
+        rows = table.select(["shard", "block", "keys", "wholes", "times"]).to_pylist()
+        key, whole, times = (np.concatenate([np.frombuffer(r[name], kind) for r in rows]) for name, kind in (("keys", np.uint64), ("wholes", np.uint64), ("times", np.uint8)))
         order = np.lexsort((whole, key))
-        key, whole = key[order], whole[order]
-        firsts = entries(key, whole)
+        key, whole, times = key[order], whole[order], times[order]
+        firsts = runs(key, whole)
         sizes = np.diff(firsts, append=len(key))
-        repeated = np.repeat(np.add.reduceat(1 + twice[order].astype(np.int64), firsts) > 1, sizes)
+        repeated = np.repeat(np.add.reduceat(1 + (times == TWICE).astype(np.int64), firsts) > 1, sizes)
         groups = run_starts(key)
         sizes = np.diff(groups, append=len(key))
-        alone = np.repeat(np.maximum.reduceat(whole, groups) == np.minimum.reduceat(whole, groups), sizes)
-        some_open = np.repeat(np.logical_or.reduceat(~repeated, groups), sizes)
+        alone = np.maximum.reduceat(whole, groups) == np.minimum.reduceat(whole, groups)
+        some_open = np.logical_or.reduceat(~repeated, groups)
+        by_hash = np.logical_or.reduceat(times == MANY, groups) | (some_open & ~alone & (sizes > KEY_CONTEXTS))
+        alone, some_open, by_hash = (np.repeat(x, sizes) for x in (alone, some_open, by_hash))
         answer = np.empty(len(key), np.uint8)
-        answer[order] = np.where(repeated, np.where(some_open, HELPS, ALL), np.where(alone, NONE, OPEN))
+        answer[order] = np.where(by_hash, STRINGS, np.where(repeated, np.where(some_open, HELPS, ALL), np.where(alone, NONE, OPEN)))
         ends = np.cumsum([len(r["keys"]) // 8 for r in rows])
         return arrow_table([(r["shard"], r["block"], False, x.tobytes()) for r, x in zip(rows, np.split(answer, ends[:-1]))], _REPLY)
 
@@ -175,9 +218,10 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, doc_id: str =
         if not table.num_rows:
             return arrow_table([], _CONTEXTS)
         row, trigger, first, last, key, whole = triggers_of(table)
-        firsts = entries(key, whole)
+        firsts, _ = entries(key, whole)
         answer = answers(key, firsts, replies.to_pylist())
-        chosen = firsts[answer >= OPEN]
+        by_bytes = (answer == OPEN) | (answer == HELPS)
+        chosen = firsts[by_bytes]
         contexts = np.zeros((len(chosen), reach - 1 + length), np.uint8)
         by_row = np.argsort(row[chosen], kind="stable")
         edges = np.searchsorted(row[chosen][by_row], np.arange(table.num_rows + 1))
@@ -190,12 +234,29 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, doc_id: str =
                     inside = (at >= first[chosen[own]][:, None]) & (at < last[chosen[own]][:, None] + length)
                     contexts[own] = np.where(inside, data[np.clip(at, 0, len(data) - 1)], 0)
         near, far = (trigger - last)[chosen].astype(np.uint16), (trigger - first)[chosen].astype(np.uint16)
-        bounds, undecided, shard = block_bounds(key[chosen], block_bits), answer[answer >= OPEN] == OPEN, table["shard"][0].as_py()
+        bounds, undecided, shard = block_bounds(key[chosen], block_bits), answer[by_bytes] == OPEN, table["shard"][0].as_py()
         rows = [(b, shard, *(x[i:j].tobytes() for x in (key[chosen], contexts, near, far, undecided))) for b, (i, j) in enumerate(zip(bounds, bounds[1:])) if j > i]
+        by_hash = np.repeat(answer == STRINGS, np.diff(firsts, append=len(key)))
+        hashes, _, _, firsts = strings_of(table, row[by_hash], first[by_hash], last[by_hash])
+        twice, hashes = np.diff(firsts, append=len(hashes)) > 1, hashes[firsts]
+        bounds = block_bounds(hashes, string_bits)
+        rows += [(trigger_blocks + b, shard, hashes[i:j].tobytes(), b"", b"", b"", twice[i:j].tobytes()) for b, (i, j) in enumerate(zip(bounds, bounds[1:])) if j > i]
         return arrow_table(rows, _CONTEXTS)
 
+    def count_strings(rows: list[dict]) -> pa.Table:
+        """Which strings occur more than once; ``open`` says so of those that one shard has more than once."""
+        hashes, twice = (np.concatenate([np.frombuffer(r[name], kind) for r in rows]) for name, kind in (("keys", np.uint64), ("open", bool)))
+        order = np.argsort(hashes)
+        firsts = run_starts(hashes[order])
+        repeated = np.empty(len(hashes), bool)
+        repeated[order] = np.repeat(np.add.reduceat(1 + twice[order].astype(np.int64), firsts) > 1, np.diff(firsts, append=len(hashes)))
+        ends = np.cumsum([len(r["keys"]) // 8 for r in rows])
+        return arrow_table([(r["shard"], r["block"], True, pack_bits(x)) for r, x in zip(rows, np.split(repeated, ends[:-1]))], _REPLY)
+
     def compare(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
+        if rows[0]["block"] >= trigger_blocks:
+            return count_strings(rows)
         kinds = (("keys", np.uint64), ("bytes", np.uint8), ("nearest", np.uint16), ("farthest", np.uint16), ("open", bool))
         keys, contexts, nearest, farthest, undecided = (np.concatenate([np.frombuffer(r[name], kind) for r in rows]) for name, kind in kinds)
         contexts = contexts.reshape(len(keys), -1)
@@ -217,7 +278,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, doc_id: str =
             return arrow_table([], _RESULT)
         replies = replies.to_pylist()
         row, trigger, first, last, key, whole = triggers_of(table)
-        firsts = entries(key, whole)
+        firsts, _ = entries(key, whole)
         answer = answers(key, firsts, replies)
         sizes = np.diff(firsts, append=len(key))
         every = np.repeat((answer == ALL) | (answer == HELPS), sizes)
@@ -225,14 +286,24 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, doc_id: str =
         rows_of, starts, ends = [row[every]], [first[every]], [last[every] + length]
         undecided = firsts[answer == OPEN]
         bounds = block_bounds(key[undecided], block_bits)
+        by_hash = np.repeat(answer == STRINGS, sizes)
+        hashes, string_rows, string_starts, runs_at = strings_of(table, row[by_hash], first[by_hash], last[by_hash])
+        string_bounds, repeated = block_bounds(hashes[runs_at], string_bits), np.zeros(len(runs_at), bool)
         for reply in replies:
-            if reply["exact"] and len(reply["answer"]):
+            if reply["exact"] and reply["block"] >= trigger_blocks:
+                i, j = string_bounds[reply["block"] - trigger_blocks : reply["block"] - trigger_blocks + 2]
+                repeated[i:j] = unpack_bits(reply["answer"], j - i)
+            elif reply["exact"] and len(reply["answer"]):
                 own = undecided[bounds[reply["block"]] : bounds[reply["block"] + 1]]
                 found = np.unpackbits(np.frombuffer(reply["answer"], np.uint8).reshape(len(own), -1), axis=1, count=reach)
                 which, distance = np.nonzero(found)
                 rows_of.append(row[own[which]])
                 starts.append(trigger[own[which]] - distance)
                 ends.append(starts[-1] + length)
+        repeated = np.repeat(repeated, np.diff(runs_at, append=len(hashes)))
+        rows_of.append(string_rows[repeated])
+        starts.append(string_starts[repeated])
+        ends.append(starts[-1] + length)
         rows_of, starts, ends = map(np.concatenate, (rows_of, starts, ends))
         order = np.argsort(rows_of, kind="stable")
         starts, ends = starts[order], ends[order]

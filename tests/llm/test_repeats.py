@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tablewright.llm import repeated_bytes
 from tablewright.llm.components import connected_components
 from tablewright.llm.contamination import find_contamination
 from tablewright.llm.near_duplicates import near_duplicate_groups
@@ -85,6 +86,29 @@ def test_repeated_bytes_match_brute_force(spark, shard_bytes):
         assert (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) == (len(text), int(gone.sum()), len(turns) // 2, hashlib.sha256(kept).hexdigest())
 
 
+@pytest.mark.parametrize("shard_bytes", [20_000, 1 << 22])
+def test_a_passage_in_many_surroundings_is_not_compared_in_one_place(spark, monkeypatch, shard_bytes):
+    compare = repeated_bytes.repeated_strings
+
+    def compare_few(keys, *others):
+        assert max(Counter(keys.tolist()).values()) <= 100
+        return compare(keys, *others)
+
+    monkeypatch.setattr(repeated_bytes, "repeated_strings", compare_few)
+    monkeypatch.setattr(repeated_bytes, "KEY_CONTEXTS", 100)
+    passage = " ".join(words(99, 90))[:330]
+    around = [" ".join(words(s, 80)) for s in range(1000, 1600)]
+    rows = spark.createDataFrame([(i, f"{a}{chr(0x100 + i)}{passage}{chr(0x500 + i)}{a[::-1]}") for i, a in enumerate(around)], "doc_id long, text string")
+    texts = {r["doc_id"]: r["text"].encode() for r in rows.collect()}
+    times = Counter(t[k : k + 200] for t in texts.values() for k in range(len(t) - 199))
+    found = remove_repeated_bytes(rows, shard_bytes=shard_bytes).collect()
+    assert len(found) == 600
+    for r in found:
+        text = texts[r["doc_id"]]
+        starts = [k for k in range(len(text) - 199) if times[text[k : k + 200]] > 1]
+        assert [tuple(s) for s in r["removed"]] == [(starts[0], starts[-1] + 200)]
+
+
 @pytest.mark.parametrize("block_bytes", [200, 1 << 24])
 def test_contamination_matches_brute_force(spark, block_bytes):
     rows = documents(spark)
