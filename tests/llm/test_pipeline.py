@@ -1,11 +1,32 @@
 """The whole corpus pipeline on the smallest tables."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
+def left_by_stages(spark, documents, data_dir, folder):
+    """How many documents each stage before the mix leaves."""
+    counts = []
+    for number, (_, stage) in enumerate([(None, lambda *_: documents), *corpus_pipeline.STAGES[:-1]]):
+        stage(spark, documents, data_dir).write.parquet(f"{folder}/{number}")
+        documents = spark.read.parquet(f"{folder}/{number}")
+        counts.append(documents.count())
+    return counts[1:]
+
+
 def test_pipeline_leaves_a_mix_of_clean_documents(spark, small_dir):
     before = spark.read.parquet(f"{small_dir}/documents.parquet")
     after = corpus_pipeline.run(spark, small_dir)
     assert after.columns == [*before.columns, "shard", "place"]
     kept = {r["doc_id"] for r in after.select("doc_id").distinct().collect()}
     assert 0.6 * before.count() < len(kept) < before.count()
+
+
+def test_documents_without_an_id_are_judged_like_others(spark, small_dir, tmp_path):
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    expected = left_by_stages(spark, documents, small_dir, f"{tmp_path}/with")
+    found = left_by_stages(spark, documents.withColumn("doc_id", F.lit(None).cast("long")), small_dir, f"{tmp_path}/without")
+    # Which document of a group stays depends on the ids, and with it the passages that are left.
+    assert found[:2] == expected[:2]
+    assert all(abs(a - b) <= 0.05 * b for a, b in zip(found, expected))
