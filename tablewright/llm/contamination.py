@@ -7,12 +7,14 @@ and all places where its first words stand. Only positions followed by enough
 words known to the benchmark can match, so only those enter the array.
 
 The benchmark is sent to the tasks in blocks of bounded size, so it may be of
-any length; documents are never shuffled unless there are several blocks.
+any length. For several blocks the documents are written with a number for each
+row, by which the matches of all blocks are put together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.components import cut_lineage
 from tablewright.llm.texts import byte_class, covered, find_words, pieces
 
 #: Letters, digits and everything beyond ASCII; A-Z count as a-z.
@@ -28,7 +31,7 @@ WORD_BYTES = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 #: UTF-8 bytes of benchmark text sent to the tasks at once.
 BLOCK_BYTES = 16 << 20
 
-_MATCHES = "doc_id long, n_words long, hit binary, item_ids array<string>, longest long, longest_item string, longest_at long"
+_MATCHES = "row long, doc_id long, n_words long, hit binary, item_ids array<string>, longest long, longest_item string, longest_at long"
 
 
 class Benchmark(NamedTuple):
@@ -181,17 +184,23 @@ def find_contamination(
     items with such runs; contaminated; and the longest match that the search
     met: longest (words), longest_item and longest_at (the document's word
     where it starts). A null text has no words; items without words match
-    nothing; rows that repeat an item's id count as one item.
+    nothing; rows that repeat an item's id count as one item. Documents may
+    lack an id or repeat one.
     """
-    documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    documents = documents.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    blocks = _blocks(benchmark, item_id, item_text, block_bytes)
+    first_blocks = list(islice(blocks, 2))
+    if len(first_blocks) > 1:
+        # Read again, rows could get other numbers.
+        documents = cut_lineage(documents)
     parts = []
-    for rows in _blocks(benchmark, item_id, item_text, block_bytes):
+    for rows in chain(first_blocks, blocks):
         sent = documents.sparkSession.sparkContext.broadcast(rows)
 
         def match(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             index = index_benchmark(sent.value, window) if sent.value else None
             for batch in batches:
-                ids = batch["doc_id"].to_pylist()
+                ids, numbers = batch["doc_id"].to_pylist(), batch["row"]
                 for texts in pieces(batch["text"]):
                     if index is None or not len(index.starts):
                         counts = np.diff(find_words(texts, WORD_BYTES, lower=True).bounds).tolist()
@@ -199,7 +208,8 @@ def find_contamination(
                     else:
                         found = list(_match_batch(texts, index, ids))
                     kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.string()), pa.int64(), pa.string(), pa.int64())
-                    yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*found), kinds)], ["doc_id", "n_words", "hit", "item_ids", "longest", "longest_item", "longest_at"])
+                    own = numbers.slice(texts.first, texts.last - texts.first)
+                    yield pa.RecordBatch.from_arrays([own, *(pa.array(x, kind) for x, kind in zip(zip(*found), kinds))], ["row", "doc_id", "n_words", "hit", "item_ids", "longest", "longest_item", "longest_at"])
 
         parts.append(documents.mapInArrow(match, _MATCHES))
     matches = parts[0].withColumn("n_hit", F.coalesce(_count_bits("hit"), F.lit(0)).cast("long"))
@@ -208,7 +218,7 @@ def find_contamination(
         for part in parts[1:]:
             every = every.unionByName(part)
         best = F.expr("max_by(struct(longest, longest_item, longest_at), struct(longest, longest_item))")
-        every = every.groupBy("doc_id", "n_words").agg(F.collect_list("hit").alias("hits"), F.array_distinct(F.flatten(F.collect_list("item_ids"))).alias("item_ids"), best.alias("best"))
+        every = every.groupBy("row", "doc_id", "n_words").agg(F.collect_list("hit").alias("hits"), F.array_distinct(F.flatten(F.collect_list("item_ids"))).alias("item_ids"), best.alias("best"))
         matches = every.select("doc_id", "n_words", "item_ids", "best.*", _union_size("hits").alias("n_hit"))
     ids = F.array_sort("item_ids")
     return matches.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"), ids.alias("item_ids"), (F.col("n_hit") > 0).alias("contaminated"), "longest", "longest_item", "longest_at")

@@ -134,6 +134,14 @@ def test_contamination_matches_brute_force(spark, block_bytes):
     assert max(r["longest"] or 0 for r in got.values()) == 25
 
 
+@pytest.mark.parametrize("block_bytes", [20, 1 << 24])
+def test_contamination_of_documents_without_an_id_of_their_own(spark, block_bytes):
+    rows = spark.createDataFrame([(None, "a b c"), (None, "x y z"), (None, "k l m"), (5, "a b c"), (5, "k l m"), (5, "k l m")], "doc_id long, text string")
+    items = spark.createDataFrame([("1", "a b c"), ("2", "x y z"), ("3", "never seen here"), ("4", "nor this one")], "item_id string, text string")
+    found = find_contamination(rows, items, block_bytes=block_bytes).select("doc_id", "n_hit", "item_ids").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(None, 3, ["1"]), (None, 3, ["2"]), (None, 0, []), (5, 3, ["1"]), (5, 0, []), (5, 0, [])], key=str)
+
+
 def test_empty_tables(spark):
     none = documents(spark, []).limit(0)
     assert remove_repeated_passages(none).count() == remove_repeated_bytes(none).count() == 0
