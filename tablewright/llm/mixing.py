@@ -120,10 +120,13 @@ def mix_sources(
     (words, repeats counted) and pieces, an array of (shard, place, first,
     words): the runs of its words, from word ``first`` on counted from 0, that
     each shard holds, and where they stand in it. A document without words is
-    in no shard. Reruns give the same mix. Rows that repeat an id are mixed
-    as documents of their own.
+    in no shard. Reruns give the same mix. Rows that repeat an id or have
+    none are mixed as documents of their own.
     """
-    documents = documents.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    # Documents without an id are ordered by their text, so that they lie as scattered as others.
+    order = F.when(F.col(doc_id).isNull(), F.xxhash64(F.col(text), F.lit("mix"))).otherwise(F.xxhash64(F.col(doc_id), F.lit("mix")))
+    row = F.monotonically_increasing_id()
+    documents = documents.select(row.alias("row"), order.alias("order"), F.xxhash64(text).alias("content"), F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     documents = cut_lineage(documents)
     every, words = documents.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     targets = cut_lineage(source_targets(documents.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most))
@@ -144,10 +147,10 @@ def mix_sources(
 
     # Where each document starts in its source's stream: sums over stretches, then within each.
     stretches = max(1, math.ceil(every / STRETCH_DOCUMENTS))
-    placed = documents.withColumn("order", F.xxhash64(F.col("doc_id"), F.lit("mix"))).withColumn("stretch", F.pmod("order", F.lit(stretches)))
+    placed = documents.withColumn("stretch", F.pmod("order", F.lit(stretches)))
     earlier = lambda *by: Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("source", "stretch").agg(F.sum("size").alias("words")).withColumn("before", F.coalesce(F.sum("words").over(earlier("source").orderBy("stretch")), F.lit(0)))
-    placed = placed.withColumn("within", F.coalesce(F.sum("size").over(earlier("source", "stretch").orderBy("order", "doc_id", "size")), F.lit(0)))
+    placed = placed.withColumn("within", F.coalesce(F.sum("size").over(earlier("source", "stretch").orderBy("order", "doc_id", "size", "content", "row")), F.lit(0)))
     same = lambda a, b, *names: [a[x].eqNullSafe(b[x]) for x in names]
     placed = placed.join(targets, same(placed, targets, "source")).drop(targets["source"])
     placed = placed.join(starts, same(placed, starts, "source", "stretch")).select(placed["*"], (F.col("within") + F.col("before")).alias("start"))
@@ -163,7 +166,7 @@ def mix_sources(
         F.greatest(F.lit(0), F.least(F.col("to") - F.col("from"), d["words"] - F.col("skip"))).cast("long").alias("words"),
     )
     pieces = F.coalesce(F.filter(F.transform("draws", piece), lambda p: p["words"] > 0), F.array().cast("array<struct<shard:bigint,place:bigint,first:bigint,words:bigint>>"))
-    mixed = parts.withColumn("pieces", pieces).groupBy("number", "start", "doc_id", "source", "size", "source_size", "target").agg(F.flatten(F.collect_list("pieces")).alias("pieces"))
+    mixed = parts.withColumn("pieces", pieces).groupBy("row", "doc_id", "source", "size", "source_size", "target").agg(F.flatten(F.collect_list("pieces")).alias("pieces"))
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda s, p: s + p["words"])
     return mixed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "pieces")
 

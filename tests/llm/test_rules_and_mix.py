@@ -60,6 +60,11 @@ def test_mix_meets_its_targets(spark):
     assert written.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0] == sum(taken.values())
 
 
+def test_mix_has_a_row_for_each_document_without_words_or_id(spark):
+    rows = spark.createDataFrame([(None, "", "a"), (None, None, "a"), (3, "", "a"), (3, "", "a"), (4, "b c d", "a")], "doc_id long, text string, source string")
+    assert sorted(((r["doc_id"], r["size"]) for r in mix_sources(rows).collect()), key=str) == sorted([(None, 0), (None, 0), (3, 0), (3, 0), (4, 3)], key=str)
+
+
 def test_empty_tables(spark):
     none = documents(spark, []).limit(0)
     assert mix_sources(none).count() == apply_quality_rules(none).count() == 0
