@@ -83,7 +83,8 @@ def drop_contaminated_documents(spark: SparkSession, documents: DataFrame, data_
 
 def mix_to_target_weights(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The training mix: pieces of documents with their shard and place."""
-    return write_out_mix(documents, mix_sources(documents))
+    numbered = _numbered(documents)
+    return write_out_mix(numbered, mix_sources(numbered, row="_row"), row="_row").drop("_row")
 
 
 STAGES = [

@@ -113,6 +113,7 @@ def mix_sources(
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    row: str | None = None,
 ) -> DataFrame:
     """What the mix takes of each document, one row per document.
 
@@ -121,12 +122,13 @@ def mix_sources(
     words): the runs of its words, from word ``first`` on counted from 0, that
     each shard holds, and where they stand in it. A document without words is
     in no shard. Reruns give the same mix. Rows that repeat an id or have
-    none are mixed as documents of their own.
+    none are mixed as documents of their own; ``row`` names a column with a
+    unique number for each, which the result then has as well.
     """
     # Documents without an id are ordered by their text, so that they lie as scattered as others.
     order = F.when(F.col(doc_id).isNull(), F.xxhash64(F.col(text), F.lit("mix"))).otherwise(F.xxhash64(F.col(doc_id), F.lit("mix")))
-    row = F.monotonically_increasing_id()
-    documents = documents.select(row.alias("row"), order.alias("order"), F.xxhash64(text).alias("content"), F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    documents = documents.select(number.alias("row"), order.alias("order"), F.xxhash64(text).alias("content"), F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"), F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
     documents = cut_lineage(documents)
     every, words = documents.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     targets = cut_lineage(source_targets(documents.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most))
@@ -168,17 +170,18 @@ def mix_sources(
     pieces = F.coalesce(F.filter(F.transform("draws", piece), lambda p: p["words"] > 0), F.array().cast("array<struct<shard:bigint,place:bigint,first:bigint,words:bigint>>"))
     mixed = parts.withColumn("pieces", pieces).groupBy("row", "doc_id", "source", "size", "source_size", "target").agg(F.flatten(F.collect_list("pieces")).alias("pieces"))
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda s, p: s + p["words"])
-    return mixed.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "pieces")
+    return mixed.select(*([F.col("row").alias(row)] if row else []), "doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "pieces")
 
 
-def write_out_mix(documents: DataFrame, mixed: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def write_out_mix(documents: DataFrame, mixed: DataFrame, text: str = "text", doc_id: str = "doc_id", row: str | None = None) -> DataFrame:
     """The mix itself: a row for each piece, with the document's other columns, its shard and its place there.
 
     A piece that is a whole document keeps its text as it is; in others, words
-    are joined by one space.
+    are joined by one space. Where ids are missing or repeated, both tables need
+    the column ``row`` that ``mix_sources`` was given.
     """
-    chosen = mixed.where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.explode("pieces").alias("_piece"))
-    rows = documents.join(chosen, documents[doc_id] == chosen["_id"]).drop("_id")
+    chosen = mixed.where("taken > 0").select(F.col(row or "doc_id").alias("_id"), F.col("size").alias("_size"), F.explode("pieces").alias("_piece"))
+    rows = documents.join(chosen, documents[row or doc_id] == chosen["_id"]).drop("_id")
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     cut = F.array_join(F.slice(words, (F.col("_piece.first") + 1).cast("int"), F.col("_piece.words").cast("int")), " ")
     rows = rows.withColumn(text, F.when(F.col("_piece.words") == F.col("_size"), F.col(text)).otherwise(cut))
