@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.contamination import find_contamination
+from tablewright.llm.fill_in_middle import fill_in_middle, restore_text
 from tablewright.llm.language import identify_language, learn_dictionaries
 from tablewright.llm.mixing import mix_sources
 from tablewright.llm.near_duplicates import near_duplicate_groups
@@ -93,3 +94,10 @@ def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix of all sources takes."""
     return mix_sources(read_input(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def transform_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document cut for fill-in-the-middle training, and of the text restored from it."""
+    cut = fill_in_middle(read_input(spark, data_dir, "documents"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256")
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
