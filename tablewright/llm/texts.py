@@ -118,12 +118,12 @@ class Words(NamedTuple):
     hashes: np.ndarray
 
 
-def find_words(texts: Texts, word_bytes: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
-    """Maximal runs of word bytes, never across texts; lower: A-Z count and hash as a-z."""
+def word_places(texts: Texts, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the maximal runs of word bytes, never across texts, and each text's bounds in them."""
     data, offsets = texts.data, texts.offsets
     if not len(data):
         none = np.zeros(0, np.int64)
-        return Words(none, none, np.zeros(len(offsets), np.int64), none.astype(np.uint64))
+        return none, none, np.zeros(len(offsets), np.int64)
     inside = word_bytes[data]
     full = offsets[:-1] < offsets[1:]
     opens = inside.copy()
@@ -135,7 +135,14 @@ def find_words(texts: Texts, word_bytes: np.ndarray = NOT_SPACE, lower: bool = F
     lasts = offsets[1:][full] - 1
     closes[lasts] = inside[lasts]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(starts, ends, np.searchsorted(starts, offsets), byte_hash(data, lower)(starts, ends))
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def find_words(texts: Texts, word_bytes: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
+    """The words of the texts with a hash of each; lower: A-Z hash as a-z."""
+    starts, ends, bounds = word_places(texts, word_bytes)
+    hashes = byte_hash(texts.data, lower)(starts, ends) if len(starts) else np.zeros(0, np.uint64)
+    return Words(starts, ends, bounds, hashes)
 
 
 def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
