@@ -20,6 +20,7 @@ from tablewright.llm.quality import fit_quality, score_quality
 from tablewright.llm.quality_rules import apply_quality_rules
 from tablewright.llm.repeated_bytes import remove_repeated_bytes
 from tablewright.llm.repeated_passages import remove_repeated_passages
+from tablewright.llm.secret_scan import OPAQUE, PATTERNS, find_secrets, spans_of
 from tablewright.llm.toxicity import fit_toxicity, score_toxicity
 from tablewright.llm.url_filter import filter_urls
 from tablewright.sources.tables import read_input
@@ -101,3 +102,11 @@ def transform_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = fill_in_middle(read_input(spark, data_dir, "documents"))
     digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256")
     return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has strings that may be credentials; those without a pattern only if few sources have them."""
+    found = find_secrets(read_input(spark, data_dir, "documents"))
+    of_kind = lambda kind: F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("findings", lambda x: x["kind"] != OPAQUE)
+    return found.select("doc_id", *map(of_kind, PATTERNS), F.sha2(spans_of(base), 256).alias("base_sha256"), spans_of(F.col("findings")).alias("spans"))
