@@ -8,7 +8,9 @@ Replacing a table writes the new rows to a staging table in the same
 database first, so a failed write leaves the old table readable. A table that
 keeps its schema is then pointed at the new files in one catalog change. With
 another schema, or partitions, the two tables are renamed instead: readers may
-briefly find no table, and on object stores a rename copies data.
+briefly find no table, and on object stores a rename copies data. Tables whose
+schema may change under their readers are kept by
+:mod:`tablewright.operators.published`.
 """
 
 from __future__ import annotations
@@ -206,15 +208,23 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
 _LAYOUT = ("type", "provider", "columns", "partition_columns", "storage_properties")
 
 
-def _described(spark: SparkSession, table: str) -> dict:
+def describe_table(spark: SparkSession, table: str) -> dict:
+    """What the catalog knows of a table or view: columns, location, properties and more."""
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(table)} AS JSON").first()[0])
 
 
+def set_location(spark: SparkSession, table: str, folder: str) -> None:
+    """Let a table read the files of another folder, in one catalog change."""
+    spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION :folder", args={"folder": folder})
+
+
 def _exchange_folders(spark: SparkSession, target: str, staging: str, old: str, new: str) -> None:
     """Point ``target`` at the new files in one catalog change, so that it exists
-    at every moment, and let the old ones go with the staging table."""
-    for table, folder in ((target, new), (staging, old)):
-        spark.sql(f"ALTER TABLE {quoted(table)} SET LOCATION :folder", args={"folder": folder})
+    at every moment, and let the old ones go with the staging table. That one
+    never shares a folder with the target, so dropping it after a stop between
+    two steps does no harm."""
+    for table, folder in ((staging, f"{new}__none"), (target, new), (staging, old)):
+        set_location(spark, table, folder)
     drop_table(spark, staging)
 
 
@@ -233,7 +243,7 @@ def replace_table(
     schema stays the same and there are no partitions, a reader finds the old
     or the new table at any moment, and of several writers the last one wins;
     otherwise the tables are renamed, with a moment between in which there is
-    none. Returns a fresh scan of the table."""
+    none (``publish_table`` has no such moment). Returns a fresh scan of the table."""
     spark = df.sparkSession
     db, name = split_table_name(table)
     if db is None:
@@ -264,7 +274,7 @@ def replace_table(
                 drop_table(spark, staging)
                 raise
     if table_exists(spark, staging):
-        old, new = _described(spark, target), _described(spark, staging)
+        old, new = describe_table(spark, target), describe_table(spark, staging)
         if not partition_by and all(old.get(k) == new.get(k) for k in _LAYOUT):
             _exchange_folders(spark, target, staging, old["location"], new["location"])
         else:

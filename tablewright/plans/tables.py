@@ -19,6 +19,7 @@ from tablewright.functions.records import NULLABLE_RECORD, apply_schema, decode_
 from tablewright.operators import catalog as cat
 from tablewright.operators.export import export_json
 from tablewright.operators.fanout import read_tables, write_tables
+from tablewright.operators.published import publish_table
 from tablewright.operators.services import generate_table, request_document, request_table
 from tablewright.sources.generate import generate_sequence
 from tablewright.sources.tables import read_input
@@ -105,12 +106,12 @@ def drop_archive_tables(spark: SparkSession, data_dir: str, database: str = "arc
 
 
 def replace_mytable_with_imports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store default.mytable, then replace its rows and schema with the
-    imported records; return what is read back."""
+    """Publish default.mytable, then replace its rows and schema with the
+    imported records in one step; return what is read back."""
     ws = cat.Workspace.fresh(spark, "replace")
     table = f"{ws.ensure('default')}.mytable"
-    cat.create_table_as(_records_of(spark, data_dir, "default", "mytable"), table)
-    return cat.replace_table(read_input(spark, data_dir, "imported_records"), table)
+    publish_table(_records_of(spark, data_dir, "default", "mytable"), table)
+    return publish_table(read_input(spark, data_dir, "imported_records"), table)
 
 
 def replace_mytable_from_itself(spark: SparkSession, data_dir: str, k: int = 100000) -> DataFrame:
