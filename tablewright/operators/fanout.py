@@ -1,17 +1,13 @@
 """Write many tables from one DataFrame, and count many tables in one job.
 
-The rows are staged once, partitioned by the key columns, in one distributed
-write after one shuffle that rebalances rows by key: each task writes the
-files of a few keys (not a small file of every key), and adaptive execution
-splits a hot key over several tasks. The staged files live
-inside the folder of an empty managed anchor table, so they are not
-registered partition by partition in the catalog, and dropping the anchor
-removes them. Each target table is then written from its own staged folder
-only, so the input is read once and every table job reads just its rows. The
-table jobs are small and run concurrently from a thread pool; each goes
-through :func:`replace_table`, so a failure leaves that table's previous
-version readable. Row counts are read back from the new tables' folders in a
-single job rather than one job per table.
+The rows are written once: one distributed write for each database, into a
+folder under the database's location, partitioned by table. One shuffle
+rebalances the rows by table before, so that each task writes the files of a few
+tables (not a small file of every table), and adaptive execution splits a hot
+table over several tasks. Every table's folder is then registered as a managed
+table by catalog commands alone, so there is neither a second write nor a Spark
+job for each table. Row counts are read back from the new tables' folders in a
+single job.
 """
 
 from __future__ import annotations
@@ -24,8 +20,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tablewright.operators.catalog import check_identifier, drop_table, quoted, replace_table
+from tablewright.operators.catalog import check_identifier, describe_table, drop_table, quoted, set_location, split_table_name, table_exists
 
 
 def default_workers(spark: SparkSession) -> int:
@@ -33,10 +30,14 @@ def default_workers(spark: SparkSession) -> int:
     return max(2, min(32, spark.sparkContext.defaultParallelism))
 
 
+def database_location(spark: SparkSession, database: str) -> str:
+    """Storage folder of a catalog database."""
+    return unquote(spark.catalog.getDatabase(database).locationUri).rstrip("/")
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """Storage folder of a catalog table."""
-    row = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(table)}").where("col_name = 'Location'").first()
-    return row["data_type"].rstrip("/")
+    return describe_table(spark, table)["location"].rstrip("/")
 
 
 def _table_folders(spark: SparkSession, tables: Sequence[str]) -> tuple[list[str], DataFrame]:
@@ -53,12 +54,12 @@ def _folder_of_row() -> Column:
     return F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("folder")
 
 
-def read_tables(spark: SparkSession, tables: Sequence[str], schema: str, fmt: str = "parquet") -> DataFrame:
+def read_tables(spark: SparkSession, tables: Sequence[str], schema: str | StructType, fmt: str = "parquet") -> DataFrame:
     """The rows of many unpartitioned tables of one schema, with column ``table``,
     read from the tables' own folders in one scan instead of a union of one
     scan per table."""
     if not tables:
-        return spark.createDataFrame([], f"table string, {schema}")
+        return spark.createDataFrame([], schema).select(F.lit("").alias("table"), "*")
     locations, mapping = _table_folders(spark, tables)
     rows = spark.read.format(fmt).schema(schema).load(locations).select("*", _folder_of_row())
     return rows.join(mapping, "folder").drop("folder")
@@ -77,51 +78,92 @@ def count_tables(spark: SparkSession, tables: Sequence[str], fmt: str = "parquet
     return mapping.join(counts, "folder", "left").select("table", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))
 
 
+def _by_database(groups: list[tuple], target: Callable[[tuple], str]) -> dict[str, dict[tuple, str]]:
+    """The tables to write, by database and key."""
+    databases: dict[str, dict[tuple, str]] = {}
+    for group in groups:
+        table = target(group)
+        database, _ = split_table_name(table)
+        if database is None:
+            raise ValueError(f"table {table!r} has no database")
+        databases.setdefault(database, {})[group] = table
+    firsts = [{group[0] for group in tables} for tables in databases.values()]
+    if len(firsts) > 1 and sum(map(len, firsts)) != len(set().union(*firsts)):
+        raise ValueError("tables of one first key lie in several databases")
+    return databases
+
+
+def register_folder(spark: SparkSession, folder: str, table: str, schema: StructType) -> None:
+    """Make the Parquet files in ``folder`` the rows of a managed table, without reading them.
+
+    A table of the same columns turns to the new files in one catalog change,
+    and its old files go. One of other columns is dropped first. A new table is
+    empty until it has its folder."""
+    if table_exists(spark, table):
+        found = describe_table(spark, table)
+        plain = found.get("type") == "MANAGED" and found.get("provider") == "parquet" and not found.get("partition_columns")
+        if plain and spark.table(quoted(table)).schema == schema:
+            set_location(spark, table, folder)
+            spark.catalog.refreshTable(quoted(table))
+            _discard(spark, f"{table}__old_{uuid.uuid4().hex[:12]}", found["location"])
+            return
+        drop_table(spark, table)
+    spark.catalog.createTable(quoted(table), source="parquet", schema=schema)
+    database, name = split_table_name(table)
+    unused = f"{database_location(spark, database)}/{name}"
+    set_location(spark, table, folder)
+    # Left in place, the empty folder would stand in the way of a table renamed to this name.
+    _discard(spark, f"{table}__old_{uuid.uuid4().hex[:12]}", unused)
+
+
+def _discard(spark: SparkSession, name: str, folder: str) -> None:
+    """Drop a folder that a table had before, through a table of its own, and then that table's empty folder."""
+    for location in (folder, None):
+        spark.sql(f"CREATE TABLE {quoted(name)} (anchor INT) USING parquet")
+        if location:
+            set_location(spark, name, location)
+        drop_table(spark, name)
+
+
 def write_tables(
     df: DataFrame,
     keys: Sequence[str],
     target: Callable[[tuple], str],
-    stage_database: str,
     columns: Sequence[str] | None = None,
     workers: int | None = None,
 ) -> list[tuple[tuple, str]]:
     """Replace one table per distinct ``keys`` value of ``df`` with its rows.
 
-    ``target(key_tuple)`` names the table for a key; key values must be plain
-    identifiers. ``columns`` (default: all non-key columns) are stored.
-    Returns ``(key_tuple, table)`` per table written."""
+    ``target(key_tuple)`` names the table for a key, with its database; key
+    values must be plain identifiers. If there are several databases, the first
+    key decides which one. ``columns`` (default: all non-key columns) are
+    stored. ``df`` is read once for the keys and once for each database, so
+    store it first if it is costly; it must not read the tables replaced. No
+    table changes before all rows are written. Returns ``(key_tuple, table)``
+    per table written."""
     spark = df.sparkSession
     keys = list(keys)
     columns = list(columns) if columns is not None else [c for c in df.columns if c not in keys]
-    stage = f"{check_identifier(stage_database, 'database name')}.fanout_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE {quoted(stage)} (anchor INT) USING parquet")
-    try:
-        location = table_location(spark, stage) + "/rows"
-        staged = df.select(*keys, *columns)
-        staged.hint("rebalance", *keys).write.partitionBy(*keys).mode("errorifexists").parquet(location)
-        key_schema = ", ".join(f"`{k}` string" for k in keys)
-        value_schema = staged.select(*columns).schema
-        # One row per key: the list of tables to write, bounded by the table count.
-        groups = [
-            tuple(r)
-            for r in spark.read.schema(f"{key_schema}").option("basePath", location).parquet(location)
-            .distinct()
-            .collect()
-        ]
-        for g in groups:
-            for k, v in zip(keys, g):
-                check_identifier(v, k)
-
-        def one(g: tuple) -> tuple[tuple, str]:
-            folder = location + "/" + "/".join(f"{k}={v}" for k, v in zip(keys, g))
-            table = target(g)
-            replace_table(spark.read.schema(value_schema).parquet(folder), table)
-            return g, table
-
-        with ThreadPoolExecutor(max_workers=workers or default_workers(spark)) as pool:
-            return list(pool.map(one, groups))
-    finally:
-        drop_table(spark, stage)
+    # One row per table to write.
+    groups = [tuple(r) for r in df.select(*keys).distinct().collect()]
+    for group in groups:
+        for key, value in zip(keys, group):
+            check_identifier(value, key)
+    # Stored columns are read back as nullable.
+    schema = StructType([StructField(f.name, f.dataType, True) for f in df.select(*columns).schema])
+    written, token = [], uuid.uuid4().hex[:12]
+    databases = _by_database(groups, target)
+    for database, tables in databases.items():
+        folder = f"{database_location(spark, database)}/load_{token}"
+        rows = df if len(databases) == 1 else df.where(F.col(keys[0]).isin(sorted({group[0] for group in tables})))
+        # Names that keys and columns may share are kept apart from those of the folders.
+        staged = rows.select(*(F.col(k).alias(f"key_{i}_") for i, k in enumerate(keys)), *columns)
+        names = [f"key_{i}_" for i in range(len(keys))]
+        staged.hint("rebalance", *names).write.partitionBy(*names).mode("errorifexists").parquet(folder)
+        written += [(group, table, folder + "".join(f"/{k}={v}" for k, v in zip(names, group))) for group, table in tables.items()]
+    with ThreadPoolExecutor(max_workers=workers or default_workers(spark)) as pool:
+        list(pool.map(lambda x: register_folder(spark, x[2], x[1], schema), written))
+    return [(group, table) for group, table, _ in written]
 
 
 def keyed_counts(spark: SparkSession, written: list[tuple[tuple, str]], key_names: Sequence[str]) -> DataFrame:

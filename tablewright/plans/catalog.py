@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import catalog as cat
 from tablewright.operators.export import export_json
-from tablewright.operators.fanout import count_tables, default_workers, keyed_counts, write_tables
+from tablewright.operators.fanout import count_tables, default_workers, keyed_counts, read_tables, write_tables
 from tablewright.operators.profiles import differing_records, identical_contents, is_generated, table_profiles
 from tablewright.operators.service_log import classify_calls, replay_gens
 from tablewright.plans.service_calls import CLASSIFIED_CALLS_CTE
@@ -102,9 +102,7 @@ def load_catalog_tables(
     sr = read_input(spark, data_dir, "stored_records")
     if databases is not None:
         sr = sr.where(F.col("database").isin(databases))
-    return write_tables(
-        sr, ["database", "table_name"], lambda k: ws.table(k[0], k[1]), ws.ensure("default"), ["name", "value"]
-    )
+    return write_tables(sr, ["database", "table_name"], lambda k: ws.table(k[0], k[1]), ["name", "value"])
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,14 +119,30 @@ def copy_database_tables(
 ) -> DataFrame:
     """Copy every table of ``source_db`` into ``target_db`` (replacing tables of
     the same name, leaving others); returns (table_name, row_count) read back
-    from the copies."""
+    from the copies. Plain Parquet tables with the same columns are copied
+    together, in one read and one write; others one by one."""
     names = [r["table_name"] for r in cat.list_tables(spark, source_db).collect()]
+    together: dict[str, list[str]] = {}
+    alone = []
+    for name in names:
+        found, schema = cat.describe_table(spark, f"{source_db}.{name}"), spark.table(cat.quoted(f"{source_db}.{name}")).schema
+        plain = found.get("provider") == "parquet" and not found.get("partition_columns")
+        if plain and not {"table", "folder", "table_name"} & {c.lower() for c in schema.names}:
+            together.setdefault(schema.json(), []).append(name)
+        else:
+            alone.append(name)
+    for group in together.values():
+        schema = spark.table(cat.quoted(f"{source_db}.{group[0]}")).schema
+        rows = read_tables(spark, [f"{source_db}.{name}" for name in group], schema)
+        rows = rows.withColumn("table_name", F.substring_index("table", ".", -1))
+        written = write_tables(rows, ["table_name"], lambda k: f"{target_db}.{k[0]}", schema.names, workers)
+        alone += set(group) - {key[0] for key, _ in written}  # those without rows
 
     def one(name: str) -> None:
         cat.replace_table(spark.table(cat.quoted(f"{source_db}.{name}")), f"{target_db}.{name}")
 
     with ThreadPoolExecutor(max_workers=workers or default_workers(spark)) as pool:
-        list(pool.map(one, names))
+        list(pool.map(one, alone))
     counts = count_tables(spark, [f"{target_db}.{n}" for n in names])
     return counts.select(F.regexp_replace("table", "^.*[.]", "").alias("table_name"), F.col("rows").alias("row_count"))
 

@@ -82,8 +82,7 @@ def load_stored_tables(ws: cat.Workspace, records: DataFrame) -> list[tuple[tupl
     def target(key: tuple) -> str:
         return f"{ws.ensure(key[0])}.{cat.check_identifier(key[1], 'table name')}"
 
-    stage_db = ws.ensure("default")
-    return write_tables(records, ["database", "table_name"], target, stage_db, columns=["name", "value"])
+    return write_tables(records, ["database", "table_name"], target, ["name", "value"])
 
 
 def drop_archive_tables(spark: SparkSession, data_dir: str, database: str = "archive") -> DataFrame:
@@ -139,9 +138,7 @@ def store_shared_names_at_locations(spark: SparkSession, data_dir: str) -> DataF
     sr = read_input(spark, data_dir, "stored_records")
     shared = sr.groupBy("table_name").agg(F.countDistinct("database").alias("_dbs")).where("_dbs >= 2")
     rows = sr.join(shared.select("table_name"), "table_name", "left_semi")
-    written = write_tables(
-        rows, ["database", "table_name"], lambda k: ws.table(k[0], k[1]), ws.ensure("default"), ["name", "value"]
-    )
+    written = write_tables(rows, ["database", "table_name"], lambda k: ws.table(k[0], k[1]), ["name", "value"])
     keys = spark.createDataFrame([(k[0], k[1], t) for k, t in written], "database string, table_name string, table string")
     copies = read_tables(spark, [t for _, t in written], "name string, value int")
     return copies.join(keys, "table").select("database", "table_name", "name", "value")

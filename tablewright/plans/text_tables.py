@@ -38,7 +38,7 @@ def migrate_text_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_input(spark, data_dir, "warehouse_lines")
     good = parse_lines(lines.where(reject_reason(F.col("line")).isNull()), keep=("table_name",))
     quarantine = cat.replace_table(line_rejects(lines, keep=LINE_KEYS), f"{ws.ensure('quarantine')}.text_lines")
-    written = write_tables(good, ["table_name"], lambda k: f"{db}.{k[0]}", db, ["name", "value"])
+    written = write_tables(good, ["table_name"], lambda k: f"{db}.{k[0]}", ["name", "value"])
     loaded_names = {k[0] for k, _ in written}
     # Text tables whose every line was rejected still get their (empty) table.
     for r in lines.select("table_name").distinct().collect():

@@ -208,7 +208,7 @@ def test_write_tables_and_counts(spark, ws):
     db = ws.ensure("default")
     rows = [("d1", "t1", "a", 1)] * 50 + [("d1", "t2", None, None), ("d2", "t1", "b", 2)]
     df = spark.createDataFrame(rows, "database string, table_name string, name string, value int")
-    written = write_tables(df, ["database", "table_name"], lambda k: f"{ws.ensure(k[0])}.{k[1]}", db, ["name", "value"])
+    written = write_tables(df, ["database", "table_name"], lambda k: f"{ws.ensure(k[0])}.{k[1]}", ["name", "value"])
     counts = {(r.database, r.table_name): r.rows for r in keyed_counts(spark, written, ["database", "table_name"]).collect()}
     assert counts == {("d1", "t1"): 50, ("d1", "t2"): 1, ("d2", "t1"): 1}
     assert spark.table(f"{ws.database('d1')}.t2").collect() == [(None, None)]
@@ -220,7 +220,7 @@ def test_write_tables_rejects_names_that_are_not_identifiers(spark, ws):
     db = ws.ensure("default")
     df = spark.createDataFrame([("d1", "bad name", "a", 1)], "database string, table_name string, name string, value int")
     with pytest.raises(ValueError):
-        write_tables(df, ["database", "table_name"], lambda k: f"{db}.{k[1]}", db, ["name", "value"])
+        write_tables(df, ["database", "table_name"], lambda k: f"{db}.{k[1]}", ["name", "value"])
 
 
 def test_count_tables_lists_empty_tables(spark, ws):

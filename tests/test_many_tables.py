@@ -1,9 +1,14 @@
 """Tables are read and counted where they lie, whatever surrounds them."""
 
+import os
 import uuid
+from urllib.parse import urlsplit
+
+import pytest
 
 from tablewright.operators.catalog import Workspace, replace_table, shared_folder
-from tablewright.operators.fanout import count_tables, read_tables
+from tablewright.operators.fanout import count_tables, read_tables, write_tables
+from tablewright.plans.catalog import copy_database_tables
 from tablewright.plans.service_calls import replay_gen_calls
 from tablewright.plans.text_tables import migrate_text_tables
 
@@ -31,3 +36,48 @@ def test_tables_may_have_the_names_of_a_jobs_own(spark, tmp_path):
     lines = spark.createDataFrame([("text_lines", "f", 1, "a\u00011"), ("text_lines", "f", 2, "bad")], "table_name string, file_name string, line_no long, line string")
     lines.write.parquet(f"{tmp_path}/warehouse_lines.parquet")
     assert [tuple(r) for r in migrate_text_tables(spark, str(tmp_path)).collect()] == [("text_lines", 1, 1)]
+
+
+def table_rows(spark, tables):
+    return {t: sorted(map(tuple, spark.table(t).collect()), key=str) for t in tables}
+
+
+def test_one_write_for_all_tables_of_a_database(spark, tmp_path):
+    """No job of its own for a table: the number of jobs is the same for few tables and for many."""
+    jobs = []
+    for n in (3, 40):
+        ws = Workspace.fresh(spark, "many")
+        rows = spark.range(200).selectExpr(f"concat('t', id % {n}) as table_name", "cast(id as string) as name", "cast(id as int) as value")
+        rows.write.parquet(f"{tmp_path}/{n}")
+        spark.sparkContext.setJobGroup(f"many-{n}", "")
+        written = write_tables(spark.read.parquet(f"{tmp_path}/{n}"), ["table_name"], lambda k: f"{ws.ensure('d')}.{k[0]}")
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"many-{n}")))
+        assert len(written) == n
+        assert sum(map(len, table_rows(spark, [t for _, t in written]).values())) == 200
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_tables_written_again_keep_no_old_rows_or_files(spark):
+    ws = Workspace.fresh(spark, "again")
+    d, e = ws.ensure("d"), ws.ensure("e")
+    schema = "database string, table_name string, name string, value int"
+    target = lambda k: f"{ws.database(k[0])}.{k[1]}"
+    first = write_tables(spark.createDataFrame([("d", "a", "x", 1), ("d", "b", "y", None), ("e", "a", "z", 3)], schema), ["database", "table_name"], target)
+    replace_table(spark.createDataFrame([(1.5,)], "other double"), f"{e}.a")
+    before = spark.sql(f"describe extended {d}.a").where("col_name = 'Location'").first()["data_type"]
+    write_tables(spark.createDataFrame([("d", "a", None, 5), ("e", "a", "v", 6)], schema), ["database", "table_name"], target)
+    assert table_rows(spark, [t for _, t in first]) == {f"{d}.a": [(None, 5)], f"{d}.b": [("y", None)], f"{e}.a": [("v", 6)]}
+    assert not os.path.exists(urlsplit(before).path)
+    with pytest.raises(ValueError, match="several databases"):
+        write_tables(spark.createDataFrame([("d", "a", "x", 1), ("d", "b", "x", 1)], schema), ["database", "table_name"], lambda k: f"{d if k[1] == 'a' else e}.t")
+
+
+def test_a_database_is_copied_with_tables_of_several_shapes(spark):
+    ws = Workspace.fresh(spark, "shapes")
+    a, b = ws.ensure("a"), ws.ensure("b")
+    for name, sql in {"one": "select 'x' name, 1 value", "two": "select 'y' name, 2 value", "none": "select 'y' name, 2 value where false", "odd": "select 1 folder, 2 table_name"}.items():
+        replace_table(spark.sql(sql), f"{a}.{name}")
+    replace_table(spark.range(9), f"{b}.two")
+    assert {tuple(r) for r in copy_database_tables(spark, a, b).collect()} == {("one", 1), ("two", 1), ("none", 0), ("odd", 1)}
+    assert table_rows(spark, [f"{b}.two", f"{b}.odd"]) == {f"{b}.two": [("y", 2)], f"{b}.odd": [(1, 2)]}
