@@ -118,3 +118,55 @@ def latest_before(
         .where((F.col("_kind") == 0) & (F.col("_pre") == 1))
         .drop("_bucket", "_kind", "_ev", "_pre")
     )
+
+
+#: Bits by which blocks of known times grow from one level to the next.
+LEVEL_BITS = 4
+
+
+def latest_known_before(
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    order: Sequence[str],
+    payload: Sequence[str],
+    known: str,
+    out: str = "latest",
+    bucket_seconds: int = BUCKET_SECONDS,
+) -> DataFrame:
+    """As :func:`latest_before`, but only among the events that were known by then.
+
+    ``known`` is a timestamp of both sides, such as when a row was logged; an
+    event counts for a probe if its time is no later than the probe's. Rows of
+    ``probes`` must be distinct.
+
+    The search runs over two orders at once. Known times are cut into blocks on
+    several levels, each 16 times as long as those of the level below. The time
+    up to a probe's is made up of at most 15 whole blocks of each level, so the
+    answer is the latest of one as-of join per block. An event is in one block
+    of each level, and is sent only where the block around it holds a probe.
+    """
+    micros = F.unix_micros(F.col(known))
+    # Two numbers: the time that the levels must span.
+    first, last = events.agg(F.min(micros), F.max(micros)).first()
+    if first is None:
+        return latest_before(probes, events, key, order, payload, out, bucket_seconds)
+    size = last - first + 1
+    shifts = range(0, size.bit_length(), LEVEL_BITS)
+    above = lambda places, shift: F.shiftright(places, shift + LEVEL_BITS)
+    limit = F.greatest(F.lit(0), F.least(F.lit(size), micros - first + 1)).cast("long")
+    parts = F.array(*map(F.lit, range(1 << LEVEL_BITS)))
+    whole = lambda shift: F.transform(
+        F.filter(parts, lambda i: i < F.shiftright(F.col("_limit"), shift) % (1 << LEVEL_BITS)),
+        lambda i: F.struct(F.lit(shift).alias("level"), (above(F.col("_limit"), shift) * (1 << LEVEL_BITS) + i).alias("block")),
+    )
+    placed = probes.withColumn("_limit", limit)
+    pieces = placed.withColumn("_block", F.explode_outer(F.flatten(F.array(*map(whole, shifts))))).drop("_limit")
+    around = lambda places: F.explode(F.array(*(F.struct(F.lit(s).alias("level"), above(places, s).alias("above")) for s in shifts)))
+    needed = placed.select(F.col(key).alias("_key"), around(F.col("_limit")).alias("_around")).distinct()
+    spread = events.withColumn("_at", micros - first).withColumn("_around", around(F.col("_at")))
+    spread = spread.join(needed, (F.col(key) == F.col("_key")) & (spread["_around"] == needed["_around"]), "left_semi")
+    block = F.struct(F.col("_around.level").alias("level"), F.expr("shiftright(_at, _around.level)").alias("block"))
+    in_block = lambda df, of: df.withColumn("_in", F.struct(F.col(key).alias("key"), of.alias("block")))
+    found = latest_before(in_block(pieces, F.col("_block")), in_block(spread, block), "_in", order, payload, out, bucket_seconds)
+    return found.groupBy(*probes.columns).agg(F.max(out).alias(out))

@@ -10,23 +10,25 @@ by time buckets (request answers).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import calls as rules
-from tablewright.operators.asof import BUCKET_SECONDS, latest_before
+from tablewright.operators.asof import BUCKET_SECONDS, latest_before, latest_known_before
 
 CLASSIFIED_COLUMNS = ["call_id", "called_at", "service", "status", "table_name", "n", "namenode"]
 
 
-def classify_calls(calls: DataFrame, warehouses: DataFrame, dedupe: bool = True) -> DataFrame:
+def classify_calls(calls: DataFrame, warehouses: DataFrame, dedupe: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """One row per call with its service, status and resolved parameters.
 
     status is ``ok`` or the first failing check: ``unknown_path``,
     ``bad_name``, and for gen ``bad_n``, ``n_out_of_range``,
     ``unknown_namenode``. For ok calls ``table_name`` is the lower-case name,
     and gen calls carry the resolved ``n`` and ``namenode``; other values are
-    null. Extra columns ``logged_at`` and the raw parameters are not kept.
+    null. Columns named in ``keep``, such as ``logged_at``, follow as they are.
     """
     if dedupe:
         calls = calls.dropDuplicates(["call_id"])
@@ -40,6 +42,7 @@ def classify_calls(calls: DataFrame, warehouses: DataFrame, dedupe: bool = True)
         rules.n_ok(F.col("n")).alias("_n_ok"),
         rules.n_value(F.col("n")).alias("_n"),
         rules.resolved_namenode(F.col("namenode")).alias("_nn"),
+        *keep,
     )
     c = c.join(known, c["_nn"] == known["_known"], "left")
     gen = F.col("service") == "gen"
@@ -61,6 +64,7 @@ def classify_calls(calls: DataFrame, warehouses: DataFrame, dedupe: bool = True)
         F.when(ok, F.lower("_name")).alias("table_name"),
         F.when(ok & gen, F.col("_n")).alias("n"),
         F.when(ok & gen, F.col("_nn")).alias("namenode"),
+        *keep,
     )
 
 
@@ -155,6 +159,31 @@ def misdirected_requests(classified: DataFrame, bucket_seconds: int = BUCKET_SEC
     )
 
 
+def stale_answers(classified: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Ok requests answered with an outdated state, as a gen call made before them was logged only after them.
+
+    ``classified`` must have ``logged_at``. The right answer is the last gen
+    call before the request; if it had been logged by then, it was given. Only
+    for the other requests is the given answer looked up, among the gen calls
+    logged by then."""
+    order, columns = ["called_at", "call_id"], ["table_name", "called_at", "call_id", "logged_at"]
+    requests = classified.where("service = 'request' and status = 'ok'").select(columns)
+    gens = ok_gen_calls(classified).select(*columns, "n")
+    right = latest_before(requests, gens, "table_name", order, ["n", "logged_at"], "_right", bucket_seconds)
+    # Few rows, used in several branches below.
+    stale = right.where("_right.logged_at > logged_at").checkpoint()
+    given = latest_known_before(stale, gens, "table_name", order, ["n"], "logged_at", "_given", bucket_seconds)
+    return given.select(
+        "call_id",
+        "table_name",
+        F.col("_given.call_id").alias("given_gen_call_id"),
+        F.col("_given.n").alias("given_row_count"),
+        F.col("_right.call_id").alias("right_gen_call_id"),
+        F.col("_right.n").alias("right_row_count"),
+        (F.unix_micros("_right.logged_at") - F.unix_micros("logged_at")).alias("delay_us"),
+    )
+
+
 def table_usage(classified: DataFrame, answers: DataFrame) -> DataFrame:
     """Per table name: ok gen calls, ok request calls, found requests, and rows
     served (n of each ok gen plus row_count of each found request)."""

@@ -4,6 +4,7 @@ calls as of their call time, and per-table usage."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from tablewright.operators.service_log import (
     misdirected_requests,
     concurrent_gens,
     replay_gens,
+    stale_answers,
     state_history,
     table_usage,
 )
@@ -25,11 +27,11 @@ from tablewright.sources.generate import generated_rows_sql
 from tablewright.sources.tables import read_input
 
 
-def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+def _classified(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The distinct calls, classified once and checkpointed: the jobs below read
     them in several branches, which would otherwise each scan and shuffle the log."""
     cat.shared_folder(spark)
-    calls = classify_calls(read_input(spark, data_dir, "service_calls"), read_input(spark, data_dir, "warehouses"))
+    calls = classify_calls(read_input(spark, data_dir, "service_calls"), read_input(spark, data_dir, "warehouses"), keep=keep)
     return calls.checkpoint()
 
 
@@ -91,6 +93,11 @@ def find_misdirected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return misdirected_requests(_classified(spark, data_dir))
 
 
+def find_stale_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests answered with an outdated table state, since a gen call made before them was logged too late."""
+    return stale_answers(_classified(spark, data_dir, keep=["logged_at"]))
+
+
 def concurrent_gen_calls(spark: SparkSession, data_dir: str, slot_seconds: int = 3600) -> DataFrame:
     """Gen calls served together (same slot of ``slot_seconds``), with the
     outcome of each race on a table and the rows each call reads back."""
@@ -209,6 +216,25 @@ SELECT call_id, lname AS table_name, table_namenode, service_namenode
 FROM ordered WHERE service = 'request' AND table_namenode <> service_namenode
 """
 
+STALE_ANSWERS_SQL = CLASSIFIED_CALLS_CTE + """
+, logged AS (SELECT call_id, any_value(logged_at) AS logged_at FROM service_calls GROUP BY call_id),
+pairs AS (
+  SELECT q.call_id, q.table_name, ql.logged_at AS asked, g.called_at, g.call_id AS gen_call_id, g.n, gl.logged_at
+  FROM requests q JOIN logged ql ON ql.call_id = q.call_id
+  JOIN gens g ON q.status = 'ok' AND g.table_name = q.table_name AND (g.called_at, g.call_id) < (q.called_at, q.call_id)
+  JOIN logged gl ON gl.call_id = g.call_id
+),
+answered AS (
+  SELECT call_id, table_name, any_value(asked) AS asked,
+         arg_max({'id': gen_call_id, 'n': n, 'logged_at': logged_at}, (called_at, gen_call_id)) AS r,
+         arg_max({'id': gen_call_id, 'n': n}, (called_at, gen_call_id)) FILTER (logged_at <= asked) AS g
+  FROM pairs GROUP BY call_id, table_name
+)
+SELECT call_id, table_name, g.id AS given_gen_call_id, g.n AS given_row_count, r.id AS right_gen_call_id, r.n AS right_row_count,
+       epoch_us(r.logged_at) - epoch_us(asked) AS delay_us
+FROM answered WHERE g.id IS DISTINCT FROM r.id
+"""
+
 TABLE_USAGE_SQL = CLASSIFIED_CALLS_CTE + """
 , usage AS (
   SELECT table_name, 1 AS g, 0 AS r, 0 AS f, CAST(n AS BIGINT) AS rows FROM gens

@@ -2,11 +2,12 @@
 requests and split records. The rows are made up for these tests."""
 
 import datetime as dt
+import random
 
 import pytest
 
 from tablewright.functions import text
-from tablewright.operators.asof import latest_before
+from tablewright.operators.asof import latest_before, latest_known_before
 from tablewright.operators.profiles import differing_records
 from tablewright.operators.service_log import misdirected_requests
 from tablewright.plans import catalog, service_calls, text_tables
@@ -15,6 +16,7 @@ from tests.oracle import assert_matches
 JOBS = [
     (catalog.compare_table_copies, catalog.DIFFERING_RECORDS_SQL),
     (service_calls.find_misdirected_requests, service_calls.MISDIRECTED_REQUESTS_SQL),
+    (service_calls.find_stale_request_answers, service_calls.STALE_ANSWERS_SQL),
     (text_tables.recover_split_records, text_tables.SPLIT_RECORDS_SQL),
 ]
 
@@ -57,3 +59,20 @@ def test_one_busy_hour_of_one_key_is_spread_over_tasks(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert len(found) == 1800 and {r.step for r in found} == {1} and len({r.task for r in found}) > 4
+
+
+@pytest.mark.parametrize("spread", [1, 40, 10**9])
+def test_latest_known_event_matches_all_pairs(spark, spread):
+    """Made-up calls of two keys in a burst, known in quite another order; many share a time."""
+    draw = random.Random(spread)
+    at = lambda micros: dt.datetime(2026, 1, 1) + dt.timedelta(microseconds=micros)
+    rows = [(i, draw.choice("ab"), at(draw.randrange(300) * 10**6), at(draw.randrange(-spread, spread))) for i in range(600)]
+    table = spark.createDataFrame(rows, "call_id long, key string, called_at timestamp, logged_at timestamp")
+    probes, events = table.where("call_id % 3 = 0"), table.where("call_id % 3 > 0")
+    found = latest_known_before(probes, events, "key", ["called_at", "call_id"], [], "logged_at").collect()
+    assert len(found) == 200
+    for r in found:
+        before = [(c, i) for i, k, c, known in rows if i % 3 and k == r.key and (c, i) < (r.called_at, r.call_id) and known <= r.logged_at]
+        assert r.latest == (max(before) if before else None)
+    none = latest_known_before(probes, events.limit(0), "key", ["called_at", "call_id"], [], "logged_at")
+    assert {r.latest for r in none.collect()} == {None}
