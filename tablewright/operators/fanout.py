@@ -48,7 +48,7 @@ def _table_folders(spark: SparkSession, tables: Sequence[str]) -> tuple[list[str
     return locations, spark.createDataFrame(folders, "table string, folder string")
 
 
-def _folder_of_row() -> Column:
+def folder_of_row() -> Column:
     """The folder of the file that a row was read from, spelled as in :func:`_table_folders`."""
     folder = F.regexp_replace(F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", ""), "^file:/+", "file:///")
     return F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("folder")
@@ -61,7 +61,7 @@ def read_tables(spark: SparkSession, tables: Sequence[str], schema: str | Struct
     if not tables:
         return spark.createDataFrame([], schema).select(F.lit("").alias("table"), "*")
     locations, mapping = _table_folders(spark, tables)
-    rows = spark.read.format(fmt).schema(schema).load(locations).select("*", _folder_of_row())
+    rows = spark.read.format(fmt).schema(schema).load(locations).select("*", folder_of_row())
     return rows.join(mapping, "folder").drop("folder")
 
 
@@ -73,7 +73,7 @@ def count_tables(spark: SparkSession, tables: Sequence[str], fmt: str = "parquet
         return spark.createDataFrame([], "table string, rows bigint")
     locations, mapping = _table_folders(spark, tables)
     # No column is read, so any schema will do and the tables may differ.
-    rows = spark.read.format(fmt).schema("anchor int").load(locations).select(_folder_of_row())
+    rows = spark.read.format(fmt).schema("anchor int").load(locations).select(folder_of_row())
     counts = rows.groupBy("folder").agg(F.count(F.lit(1)).alias("rows"))
     return mapping.join(counts, "folder", "left").select("table", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))
 
@@ -105,7 +105,7 @@ def register_folder(spark: SparkSession, folder: str, table: str, schema: Struct
         if plain and spark.table(quoted(table)).schema == schema:
             set_location(spark, table, folder)
             spark.catalog.refreshTable(quoted(table))
-            _discard(spark, f"{table}__old_{uuid.uuid4().hex[:12]}", found["location"])
+            discard_folder(spark, f"{table}__old_{uuid.uuid4().hex[:12]}", found["location"])
             return
         drop_table(spark, table)
     spark.catalog.createTable(quoted(table), source="parquet", schema=schema)
@@ -113,10 +113,10 @@ def register_folder(spark: SparkSession, folder: str, table: str, schema: Struct
     unused = f"{database_location(spark, database)}/{name}"
     set_location(spark, table, folder)
     # Left in place, the empty folder would stand in the way of a table renamed to this name.
-    _discard(spark, f"{table}__old_{uuid.uuid4().hex[:12]}", unused)
+    discard_folder(spark, f"{table}__old_{uuid.uuid4().hex[:12]}", unused)
 
 
-def _discard(spark: SparkSession, name: str, folder: str) -> None:
+def discard_folder(spark: SparkSession, name: str, folder: str) -> None:
     """Drop a folder that a table had before, through a table of its own, and then that table's empty folder."""
     for location in (folder, None):
         spark.sql(f"CREATE TABLE {quoted(name)} (anchor INT) USING parquet")

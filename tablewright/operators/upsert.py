@@ -4,20 +4,63 @@ Without a transactional table format, an upsert rewrites what it touches.
 An unpartitioned table is rewritten whole through :func:`replace_table` (fit
 for small state tables). A table partitioned by a column that never changes
 for a key (such as the day of a call) is rewritten only in the partitions the
-updates touch: the table is created with dynamic partition overwrite, the
-merged partitions are checkpointed (cutting the lineage to the rows being
-replaced) and inserted with overwrite, which replaces just those partitions.
+updates touch. Their new versions are written completely to a folder of their
+own; then the catalog points each partition to its new version in one change,
+and only after that the old files go. A stop between any two steps leaves every
+partition whole, old or new, and the same upsert can be run again.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.operators.catalog import TABLE_FORMAT, quoted, replace_table, table_exists
+from tablewright.operators.fanout import discard_folder, folder_of_row, table_location
 
-DYNAMIC_OVERWRITE = {"partitionOverwriteMode": "dynamic"}
+
+def _text(value: object) -> str:
+    """A SQL literal for the value of a partition column."""
+    return "null" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _specs(names: Sequence[str], rows: list) -> list[str]:
+    return ["PARTITION (" + ", ".join(f"`{n}` = {_text(r[n])}" for n in names) + ")" for r in rows]
+
+
+def _partition_folders(spark: SparkSession, table: str, names: Sequence[str]) -> dict[tuple, str]:
+    """Where the files of each partition lie; a partition without rows isn't listed."""
+    rows = spark.table(quoted(table)).select(*names, folder_of_row()).distinct().collect()
+    return {tuple(r[n] for n in names): r["folder"] for r in rows}
+
+
+def _replace_partitions(rows: DataFrame, table: str, names: Sequence[str]) -> None:
+    """Replace the partitions that ``rows`` belong to, each in one change of the catalog."""
+    spark, folder = rows.sparkSession, f"{table_location(rows.sparkSession, table)}/version_{uuid.uuid4().hex[:12]}"
+    # Few files for each partition; adaptive execution still splits a large one over several tasks.
+    rows.hint("rebalance", *names).write.partitionBy(*names).parquet(folder)
+    before = _partition_folders(spark, table, names)
+    written = spark.read.schema(rows.schema).parquet(folder).select(*names, folder_of_row()).distinct().collect()
+    added = []
+    for row, spec in zip(written, _specs(names, written)):
+        if tuple(row[n] for n in names) in before:
+            spark.sql(f"ALTER TABLE {quoted(table)} {spec} SET LOCATION {_text(row['folder'])}")
+        else:
+            added.append(f"{spec} LOCATION {_text(row['folder'])}")
+    if added:
+        # A partition without rows may be in the catalog already.
+        spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS " + ", ".join(a.split(" LOCATION ")[0] for a in added))
+        spark.sql(f"ALTER TABLE {quoted(table)} ADD " + " ".join(added))
+    spark.catalog.refreshTable(quoted(table))
+    for row in written:
+        old = before.get(tuple(row[n] for n in names))
+        if old:
+            discard_folder(spark, f"{table}__old_{uuid.uuid4().hex[:12]}", old)
 
 
 def upsert(
@@ -34,7 +77,7 @@ def upsert(
     keys = list(keys)
     partition_by = list(partition_by or [])
     if not table_exists(spark, table):
-        replace_table(updates, table, fmt=TABLE_FORMAT, partition_by=partition_by, options=DYNAMIC_OVERWRITE)
+        replace_table(updates, table, fmt=TABLE_FORMAT, partition_by=partition_by)
         return
     # Another session (such as a stream's) may have rewritten the table since this one listed it.
     spark.catalog.refreshTable(quoted(table))
@@ -44,13 +87,12 @@ def upsert(
     updates = updates.select(*columns).persist()
     try:
         if partition_by:
-            current = current.join(updates.select(*partition_by).distinct(), partition_by, "left_semi")
+            touched = updates.select(*(F.col(c).alias(f"_{c}") for c in partition_by)).distinct()
+            # A missing value is a partition too.
+            current = current.join(touched, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_by)), "left_semi")
         merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates).select(*columns)
         if partition_by:
-            # Rebalance by partition so each rewritten partition gets a few right-sized
-            # files; adaptive execution still splits a large partition over several tasks.
-            merged = merged.checkpoint().hint("rebalance", *partition_by)
-            merged.write.insertInto(quoted(table), overwrite=True)
+            _replace_partitions(merged, table, partition_by)
         else:
             replace_table(merged, table)
     finally:
