@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import and_
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.catalog import TABLE_FORMAT, quoted, replace_table, table_exists
-from tablewright.operators.fanout import discard_folder, folder_of_row, table_location
+from tablewright.operators.fanout import default_workers, discard_folder, folder_of_row, table_location
 
 
 def _text(value: object) -> str:
@@ -46,21 +47,21 @@ def _replace_partitions(rows: DataFrame, table: str, names: Sequence[str]) -> No
     rows.hint("rebalance", *names).write.partitionBy(*names).parquet(folder)
     before = _partition_folders(spark, table, names)
     written = spark.read.schema(rows.schema).parquet(folder).select(*names, folder_of_row()).distinct().collect()
-    added = []
+    added, moved = [], []
     for row, spec in zip(written, _specs(names, written)):
-        if tuple(row[n] for n in names) in before:
-            spark.sql(f"ALTER TABLE {quoted(table)} {spec} SET LOCATION {_text(row['folder'])}")
+        old = before.get(tuple(row[n] for n in names))
+        if old:
+            moved.append((f"ALTER TABLE {quoted(table)} {spec} SET LOCATION {_text(row['folder'])}", old))
         else:
             added.append(f"{spec} LOCATION {_text(row['folder'])}")
     if added:
         # A partition without rows may be in the catalog already.
         spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS " + ", ".join(a.split(" LOCATION ")[0] for a in added))
         spark.sql(f"ALTER TABLE {quoted(table)} ADD " + " ".join(added))
-    spark.catalog.refreshTable(quoted(table))
-    for row in written:
-        old = before.get(tuple(row[n] for n in names))
-        if old:
-            discard_folder(spark, f"{table}__old_{uuid.uuid4().hex[:12]}", old)
+    with ThreadPoolExecutor(max_workers=default_workers(spark)) as pool:
+        list(pool.map(lambda x: spark.sql(x[0]), moved))
+        spark.catalog.refreshTable(quoted(table))
+        list(pool.map(lambda x: discard_folder(spark, f"{table}__old_{uuid.uuid4().hex[:12]}", x[1]), moved))
 
 
 def upsert(

@@ -129,10 +129,10 @@ def _answer_rows(df: DataFrame, gen: str) -> DataFrame:
     )
 
 
-# Answers are partitioned by the month of the call: a late gen call revises
-# answers of the few days after it, so a batch rewrites one or two partitions.
-# Finer periods ("yyyy-MM-dd") rewrite less per batch but keep more partitions.
-ANSWER_PERIOD = "yyyy-MM"
+# Answers are partitioned by the day of the call: a late gen call revises answers
+# of the few days after it, so a batch rewrites a few partitions, however long the
+# log is. A coarser period ("yyyy-MM") keeps fewer partitions but rewrites more.
+ANSWER_PERIOD = "yyyy-MM-dd"
 
 
 def answer_batch(
