@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import zstandard
@@ -39,6 +39,7 @@ def learn_dictionaries(documents: DataFrame, lang: str = "lang", text: str = "te
     """A dictionary per language from a sample of about twice its size, or SAMPLE_DOCUMENTS if these are more.
 
     The sample is drawn by a hash of the text, so it is the same on every run.
+    Copies of a text are drawn once, and a document gives a part from anywhere in it.
     All dictionaries are cut to one length, as a longer one would win by size.
     The most frequent language comes first and wins ties.
     """
@@ -48,11 +49,16 @@ def learn_dictionaries(documents: DataFrame, lang: str = "lang", text: str = "te
         return {}
     share = {r["lang"]: min(1.0, max(2 * dictionary_bytes / r["size"], SAMPLE_DOCUMENTS / r["n"])) for r in counts}
     shares = F.create_map(*(F.lit(x) for pair in share.items() for x in pair))
-    # As each document gives an equal part at most, one long document doesn't fill a dictionary.
-    part = F.substring("text", 1, dictionary_bytes // 64)
-    drawn = documents.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.element_at(shares, F.col("lang")) * 1_000_000)
+    # As each document gives an equal part at most, one long document doesn't fill a dictionary; nor do copies of one text.
+    size, at = dictionary_bytes // 64, F.xxhash64("text")
+    part = F.col("text").substr((1 + F.pmod(at, F.greatest(F.lit(1), F.length("text") - size + 1))).cast("int"), F.lit(size))
+    parts = documents.select("lang", part.alias("part"), at.alias("at"))
+    drawn = parts.where(F.pmod("at", F.lit(1_000_000)) < F.element_at(shares, F.col("lang")) * 1_000_000).dropDuplicates(["lang", "at"]).collect()
+    for name in share.keys() - {r["lang"] for r in drawn}:
+        # All its documents may be copies of few texts, none of which was drawn.
+        drawn += parts.where(F.col("lang") == name).dropDuplicates(["at"]).orderBy("at").limit(SAMPLE_DOCUMENTS).collect()
     samples: dict[str, list[str]] = {r["lang"]: [] for r in counts}
-    for r in sorted(drawn.select("lang", part.alias("part"), F.xxhash64("text").alias("at")).collect(), key=lambda r: (r["at"], r["part"])):
+    for r in sorted(drawn, key=lambda r: (r["at"], r["part"])):
         samples[r["lang"]].append(letters_only(r["part"]))
     frequent = sorted(counts, key=lambda r: (-r["n"], r["lang"]))
     joined = {r["lang"]: " ".join(samples[r["lang"]]).encode()[:dictionary_bytes] for r in frequent if samples[r["lang"]]}
@@ -60,6 +66,28 @@ def learn_dictionaries(documents: DataFrame, lang: str = "lang", text: str = "te
     return {k: v[:length] for k, v in joined.items()}
 
 
+def _judge(dictionaries: dict[str, bytes], min_margin: float) -> Callable[[str | None], tuple[str, float, float, bool]]:
+    """A function that gives a text's language, score and margin, and whether it is accepted."""
+    names, compressors = list(dictionaries), []
+    for name in names:
+        content = zstandard.ZstdCompressionDict(dictionaries[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        content.precompute_compress(level=LEVEL)
+        compressors.append(zstandard.ZstdCompressor(dict_data=content, level=LEVEL, write_content_size=False, write_dict_id=False).compress)
+
+    def judge(text: str | None) -> tuple[str, float, float, bool]:
+        if not text or not names or not any(map(str.isalpha, text)):
+            return UNDETERMINED, 0.0, 0.0, False
+        data = letters_only(text).encode()
+        parts = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
+        sizes = [sum(len(compress(part)) for part in parts) for compress in compressors]
+        ranked = sorted(zip(sizes, range(len(names))))
+        best = ranked[0][0]
+        margin = (ranked[1][0] - best) / best if len(names) > 1 else 1.0
+        return names[ranked[0][1]], 1 / sum(math.exp((best - x) / 2) for x in sizes), margin, margin >= min_margin
+
+    return judge
+
+
 def identify_language(
     documents: DataFrame,
     dictionaries: dict[str, bytes],
@@ -74,30 +102,24 @@ def identify_language(
     the language's share in a softmax over the output sizes. A text that is
     null or has no letter is ``und`` with score 0 and isn't accepted.
     """
-    names = list(dictionaries)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressors = []
-        for name in names:
-            content = zstandard.ZstdCompressionDict(dictionaries[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            content.precompute_compress(level=LEVEL)
-            compressors.append(zstandard.ZstdCompressor(dict_data=content, level=LEVEL, write_content_size=False, write_dict_id=False).compress)
+        judge = _judge(dictionaries, min_margin)
         for batch in batches:
-            rows = []
-            for value in batch["text"]:
-                content = value.as_py() or ""
-                if not names or not any(map(str.isalpha, content)):
-                    rows.append((UNDETERMINED, 0.0, 0.0, False))
-                    continue
-                data = letters_only(content).encode()
-                parts = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
-                sizes = [sum(len(compress(part)) for part in parts) for compress in compressors]
-                ranked = sorted(zip(sizes, range(len(names))))
-                best = ranked[0][0]
-                margin = (ranked[1][0] - best) / best if len(names) > 1 else 1.0
-                rows.append((names[ranked[0][1]], 1 / sum(math.exp((best - x) / 2) for x in sizes), margin, margin >= min_margin))
+            rows = [judge(value.as_py()) for value in batch["text"]]
             columns = [pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [[]] * 4, (pa.string(), pa.float64(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "lang_pred", "score", "margin", "accepted"])
 
     documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return documents.mapInArrow(identify, "doc_id long, lang_pred string, score double, margin double, accepted boolean")
+
+
+def keep_accepted(documents: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.005, text: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text ``identify_language`` accepts. They are judged where they are read."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = _judge(dictionaries, min_margin)
+        for batch in batches:
+            yield batch.filter(pa.array([judge(value.as_py())[3] for value in batch[text]], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -41,16 +41,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, bits: int) -> np.ndarray:
-    powers = np.full(1 << bits, base, np.uint64)
-    powers[0] = 1
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[:1] = 1
     return np.cumprod(powers)
 
 
+#: Powers enough for a piece; those for a longer text are computed anew and not kept.
+KEPT_POWERS = PIECE_BYTES + 1
+_kept_powers = lru_cache(maxsize=8)(_powers)
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1) modulo 2 ** 64."""
-    return _powers(base, max(20, int(n - 1).bit_length()))[:n]
+    return _kept_powers(base, KEPT_POWERS)[:n] if n <= KEPT_POWERS else _powers(base, n)
 
 
 @lru_cache(maxsize=2)

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from tablewright.llm.language import identify_language, learn_dictionaries
+from tablewright.llm.language import identify_language, keep_accepted, learn_dictionaries
 from tablewright.llm.quality import fit_quality, score_quality
 from tablewright.llm.toxicity import fit_toxicity, score_toxicity, terms
 from tests.llm.corpus import documents, words
@@ -72,3 +72,15 @@ def test_odd_rows_and_missing_labels(spark):
     found = {r["doc_id"]: r for r in identify_language(rows, learn_dictionaries(rows)).collect()}
     assert [found[i * 3]["lang_pred"] for i in range(3)] == ["und"] * 3
     assert learn_dictionaries(rows.limit(0)) == {}
+
+
+def test_language_of_copies_and_rows_kept_with_their_columns(spark):
+    """All texts of one language are copies; columns are named like those used inside."""
+    copies = [(i, "abc bcd cde " * 40, "aa", i) for i in range(3000)]
+    others = [(i, " ".join("xyz" * (1 + (i + k) % 3) for k in range(60)), "bb", i) for i in range(300)]
+    rows = spark.createDataFrame([*copies, *others, (1, None, "aa", 1), (2, "123", "aa", 2)], "doc_id long, text string, lang string, score long")
+    dictionaries = learn_dictionaries(rows)
+    assert set(dictionaries) == {"aa", "bb"} and all(dictionaries.values())
+    kept = keep_accepted(rows, dictionaries)
+    assert kept.schema == rows.schema
+    assert kept.count() == identify_language(rows, dictionaries).where("accepted").count() == 3300
