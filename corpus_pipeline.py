@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.components import cut_lineage
 from tablewright.llm.contamination import find_contamination
-from tablewright.llm.language import identify_language, learn_dictionaries
+from tablewright.llm.language import keep_accepted, learn_dictionaries
 from tablewright.llm.mixing import mix_sources, write_out_mix
 from tablewright.llm.near_duplicates import near_duplicate_groups
 from tablewright.llm.repeated_passages import remove_repeated_passages
@@ -46,14 +46,14 @@ def _in_order(documents: DataFrame) -> DataFrame:
 
 
 def _keep(numbered: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ``_row`` is a doc_id of ``kept``."""
-    return numbered.join(kept.select(F.col("doc_id").alias("_row")), "_row", "left_semi").select(numbered.columns).drop("_row")
+    """The documents whose ``_row`` is a doc_id of ``kept``. Only these numbers are held; the texts pass by unsorted."""
+    kept = kept.select(F.col("doc_id").alias("_row")).hint("shuffle_hash")
+    return numbered.join(kept, "_row", "left_semi").select(numbered.columns).drop("_row")
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text is clearly in one of the corpus's languages."""
-    numbered = _numbered(documents)
-    return _keep(numbered, identify_language(numbered, learn_dictionaries(documents), doc_id="_row").where("accepted"))
+    return keep_accepted(documents, learn_dictionaries(documents))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
