@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import cut_lineage
-from tablewright.llm.texts import byte_class, covered, find_words, pieces
+from tablewright.llm.texts import byte_class, covered, find_words, pieces, releasing
 
 #: Letters, digits and everything beyond ASCII; A-Z count as a-z.
 WORD_BYTES = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
@@ -211,7 +211,7 @@ def find_contamination(
                     own = numbers.slice(texts.first, texts.last - texts.first)
                     yield pa.RecordBatch.from_arrays([own, *(pa.array(x, kind) for x, kind in zip(zip(*found), kinds))], ["row", "doc_id", "n_words", "hit", "item_ids", "longest", "longest_item", "longest_at"])
 
-        parts.append(documents.mapInArrow(match, _MATCHES))
+        parts.append(documents.mapInArrow(releasing(match), _MATCHES))
     matches = parts[0].withColumn("n_hit", F.coalesce(_count_bits("hit"), F.lit(0)).cast("long"))
     if len(parts) > 1:
         every = parts[0]

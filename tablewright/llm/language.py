@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.texts import releasing
+
 UNDETERMINED = "und"
 
 #: Bytes of sample text in each language's dictionary, and sample documents drawn for it at least.
@@ -111,7 +113,7 @@ def identify_language(
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "lang_pred", "score", "margin", "accepted"])
 
     documents = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return documents.mapInArrow(identify, "doc_id long, lang_pred string, score double, margin double, accepted boolean")
+    return documents.mapInArrow(releasing(identify), "doc_id long, lang_pred string, score double, margin double, accepted boolean")
 
 
 def keep_accepted(documents: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.005, text: str = "text") -> DataFrame:
@@ -122,4 +124,4 @@ def keep_accepted(documents: DataFrame, dictionaries: dict[str, bytes], min_marg
         for batch in batches:
             yield batch.filter(pa.array([judge(value.as_py())[3] for value in batch[text]], pa.bool_()))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.mapInArrow(releasing(keep), documents.schema)

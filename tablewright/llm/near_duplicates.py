@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.components import connected_components, cut_lineage
-from tablewright.llm.texts import find_words, mix, pieces, run_hashes
+from tablewright.llm.texts import find_words, mix, pieces, releasing, run_hashes
 
 #: Groups that two documents must share, of 2 * bands, before their full sets are compared.
 SHARED_GROUPS = 4
@@ -70,7 +70,7 @@ def signatures(documents: DataFrame, bands: int, rows: int, width: int) -> DataF
             lists = [pa.ListArray.from_arrays(np.arange(0, len(group) * bands + 1, bands, dtype=np.int32), group[:, half].ravel()) for half in (slice(None, bands), slice(bands, None))]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], np.concatenate(sizes), np.concatenate(lows).view(np.int64), np.concatenate(highs).view(np.int64), *lists], ["doc_id", "n_shingles", "low", "high", "left", "right"])
 
-    return documents.mapInArrow(sign, _SIGNATURE)
+    return documents.mapInArrow(releasing(sign), _SIGNATURE)
 
 
 def full_sets(documents: DataFrame, width: int) -> DataFrame:
@@ -84,7 +84,7 @@ def full_sets(documents: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, n), pa.ListArray.from_arrays(bounds.astype(np.int32), hashes.view(np.int64))], ["doc_id", "shingles"])
                 at += n
 
-    return documents.mapInArrow(sets, "doc_id long, shingles array<long>")
+    return documents.mapInArrow(releasing(sets), "doc_id long, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

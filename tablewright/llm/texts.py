@@ -6,7 +6,7 @@ megabytes of text with a few array operations instead of word by word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -113,6 +113,21 @@ def pieces(column: pa.Array | pa.ChunkedArray, piece_bytes: int = PIECE_BYTES) -
         first += n
 
 
+def releasing(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function, returning unused memory to the system after each batch.
+
+    Workers wait for further tasks, and would keep what their largest batch took.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in function(batches):
+            yield batch
+            del batch
+            pa.default_memory_pool().release_unused()
+
+    return run
+
+
 class Words(NamedTuple):
     """Words in text order; those of text i are bounds[i] to bounds[i + 1] (excluded)."""
 
