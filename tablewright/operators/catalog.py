@@ -148,6 +148,10 @@ class Workspace:
         self._known[phys] = _norm_location(location)
         return phys
 
+    def databases(self) -> list[str]:
+        """Physical names of the databases that this workspace has created or found."""
+        return list(self._known)
+
     def ensure(self, logical: str) -> str:
         """The physical name of ``logical``; a database this workspace has not
         created yet is created at its default location."""
