@@ -150,16 +150,19 @@ def near_duplicate_groups(
     own = elements.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
     # Two sets are similar enough only if each has this much in common with the other.
     enough = lambda common, size, other: F.expr(f"(100 + {percent}) * {common} >= {percent} * ({size} + {other})")
-    detailed = detailed.join(own, "doc_id", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).where(enough("common", "size", f"{percent} * size / 100"))
-    # Of the tables, one half of the key is enough here: the other half is compared with the sets.
-    # Sets travel with every table row, so they are cut to 16 bits an element; ``lost`` elements fall together.
+    # Sets are compared many times, so they are cut to 16 bits an element; ``lost`` elements fall together.
     brief = F.array_distinct(F.transform("shingles", lambda x: (F.pmod(x, F.lit(65536)) - 32768).cast("short")))
-    detailed = detailed.withColumn("brief", brief).drop("shingles").withColumn("lost", F.col("size") - F.size("brief"))
-    detailed = detailed.join(firsts.select("doc_id", "left", "right"), "doc_id").withColumn("key", F.explode("left"))
-    least = detailed.groupBy("key").agg(F.min("size").alias("least"))
-    detailed = _undecided(detailed.join(least, "key").where(enough("common", "size", f"greatest(least, {percent} * size / 100)")))
+    detailed = detailed.join(own, "doc_id", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).where(enough("common", "size", f"{percent} * size / 100"))
+    detailed = detailed.withColumn("brief", brief).withColumn("lost", F.col("size") - F.size("brief"))
     columns = ("doc_id", "size", "common", "component", "left", "right", "brief", "lost")
-    one, other = (detailed.select("key", *(F.col(x).alias(f"{side}_{x}") for x in columns)) for side in "ab")
+    detailed = cut_lineage(detailed.join(firsts.select("doc_id", "left", "right"), "doc_id").select(*columns))
+    # Of the tables, one half of the key is enough here: the other half is compared with the sets.
+    # The tables are narrowed down by numbers alone; the sets join those that are left.
+    placed = detailed.select("doc_id", "size", "common", "component", F.explode("left").alias("key"))
+    least = placed.groupBy("key").agg(F.min("size").alias("least"))
+    placed = cut_lineage(_undecided(placed.join(least, "key").where(enough("common", "size", f"greatest(least, {percent} * size / 100)"))).select("key", "doc_id"))
+    compared = placed.join(detailed, "doc_id")
+    one, other = (compared.select("key", *(F.col(x).alias(f"{side}_{x}") for x in columns)) for side in "ab")
     lefts, rights = F.array_intersect("a_left", "b_left"), F.array_intersect("a_right", "b_right")
     # At least as many as the full sets share.
     shared = F.size(F.array_intersect("a_brief", "b_brief")) + F.col("a_lost")
