@@ -30,6 +30,9 @@ SHARD_WORDS = 1 << 22
 #: Documents whose order is summed up in one task.
 STRETCH_DOCUMENTS = 20_000
 
+#: Blocks of the mix that one task lists.
+LISTED_BLOCKS = 1 << 18
+
 #: A prime; multiples of it run through the blocks of a source in a scattered order.
 _STRIDE = 2_147_483_629
 
@@ -141,7 +144,9 @@ def mix_sources(
 
     edge = lambda block: F.floor(F.col("source_size") * block / F.col("in_stream"))
     place = F.explode(F.sequence("first", F.col("first") + F.col("blocks") - 1))
-    drawn = quotas.where("blocks > 0").select("shard", "number", place.alias("at")).join(targets.drop("source", "target"), "number")
+    # Spark can't foresee how long the list of blocks gets: it is made in as many tasks as it needs, and joined by a shuffle.
+    quotas = quotas.where("blocks > 0").repartition(1 + int(share * words / block_words) // LISTED_BLOCKS, "shard", "number")
+    drawn = quotas.select("shard", "number", place.alias("at")).join(targets.drop("source", "target"), "number")
     drawn = drawn.withColumn("block", F.pmod(F.pmod("at", "in_stream") * _STRIDE + F.pmod(F.xxhash64("number"), F.lit(1 << 30)), F.col("in_stream")))
     length = edge(F.col("block") + 1) - edge(F.col("block"))
     drawn = drawn.select("number", "block", F.struct("shard", F.xxhash64("number", "at").alias("order"), F.round(length * F.least(F.lit(1.0), F.col("draw") - F.col("at"))).alias("words")).alias("draw"))
@@ -162,7 +167,7 @@ def mix_sources(
     blocks = F.when(F.col("size") > 0, F.sequence(block_of(F.col("start")), block_of(F.col("start") + F.col("size") - 1)))
     parts = placed.withColumn("block", F.explode_outer(blocks)).withColumn("from", F.greatest("start", edge(F.col("block"))))
     parts = parts.withColumn("to", F.least(F.col("start") + F.col("size"), edge(F.col("block") + 1))).withColumn("skip", F.col("from") - edge(F.col("block")))
-    parts = parts.join(drawn, ["number", "block"], "left")
+    parts = parts.join(drawn.hint("merge"), ["number", "block"], "left")
     piece = lambda d: F.struct(
         d["shard"].alias("shard"), d["order"].alias("place"), (F.col("from") - F.col("start")).cast("long").alias("first"),
         F.greatest(F.lit(0), F.least(F.col("to") - F.col("from"), d["words"] - F.col("skip"))).cast("long").alias("words"),
