@@ -8,8 +8,8 @@ once:
    cells it touches. Sketches are merged block by block. A cell's count is
    never below a window's own count, so a window in a cell counted once is
    known to be unique.
-2. Only windows estimated as repeated are sent by their full hash and grouped
-   exactly to find the smallest document id of each.
+2. Only windows estimated as repeated are sent, by a hash of 128 bits, and
+   grouped exactly to find the smallest document id of each.
 3. Words covered by a window that an earlier document has are removed.
 
 A shard sends each distinct window once, so a passage shared by a third of all
@@ -47,7 +47,7 @@ CELL_BITS = 26
 BLOCK_WINDOWS = 1 << 22
 
 _SKETCH = "block int, shard int, cells binary, twice binary"
-_ENTRIES = "block int, shard int, hashes binary, owners binary, documents binary"
+_ENTRIES = "block int, shard int, hashes binary, seconds binary, owners binary, documents binary"
 _REPLY = "shard int, block int, exact boolean, bits binary"
 _RESULT = "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
 
@@ -75,22 +75,23 @@ def remove_repeated_passages(
     dealt = documents.select(shard_of(F.coalesce("doc_id", F.hash("text").cast("long")), shards).alias("shard"), "doc_id", "text")
 
     def windows(table: pa.Table):
-        """Owner (rank of the document's id), first word and hash of all windows; ids by rank."""
+        """Ids by rank; for all windows, the rank of the document's id and its row, the first word, and both halves of the hash."""
         ids = table["doc_id"].to_numpy(zero_copy_only=False) if not table["doc_id"].null_count else table["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         ranked, ranks = np.unique(ids, return_inverse=True)
-        owners, starts, hashes = [], [], []
+        owners, starts, hashes, seconds = [], [], [], []
         for texts in pieces(table["text"]):
             words = find_words(texts)
-            at, found = window_hashes(words, window)
+            at, found, second = window_hashes(words, window)
             document = np.searchsorted(words.bounds, at, "right") - 1
             owners.append(ranks[texts.first + document].astype(np.int32))
             starts.append((at - words.bounds[document]).astype(np.int32))
             hashes.append(found)
+            seconds.append(second)
             rows = np.full(len(at), texts.first, np.int32) + document.astype(np.int32)
             owners[-1] = np.stack([owners[-1], rows])
         if not hashes:
-            return ranked, np.zeros((2, 0), np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint64)
-        return ranked, np.concatenate(owners, axis=1), np.concatenate(starts), np.concatenate(hashes)
+            return ranked, np.zeros((2, 0), np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        return ranked, np.concatenate(owners, axis=1), np.concatenate(starts), np.concatenate(hashes), np.concatenate(seconds)
 
     def cells_of(hashes: np.ndarray) -> np.ndarray:
         return hashes >> np.uint64(64 - block_bits - CELL_BITS)
@@ -116,7 +117,7 @@ def remove_repeated_passages(
 
     def repeated(table: pa.Table, replies: list[dict]):
         """Windows in cells counted more than once, by hash and then by document, and where each hash's run starts."""
-        ids, owners, starts, hashes = windows(table)
+        ids, owners, starts, hashes, seconds = windows(table)
         order = np.argsort(hashes)
         cells = cells_of(hashes[order])
         firsts = run_starts(cells)
@@ -127,20 +128,20 @@ def remove_repeated_passages(
                 i, j = bounds[reply["block"]], bounds[reply["block"] + 1]
                 marked[i:j] = unpack_bits(reply["bits"], j - i)
         order = order[np.repeat(marked, np.diff(firsts, append=len(cells)))]
-        order = order[np.lexsort((owners[0][order], hashes[order]))]
-        hashes = hashes[order]
-        return ids, owners[:, order], starts[order], hashes, run_starts(hashes)
+        order = order[np.lexsort((owners[0][order], seconds[order], hashes[order]))]
+        hashes, seconds = hashes[order], seconds[order]
+        return ids, owners[:, order], starts[order], hashes, seconds, run_starts(hashes, seconds)
 
     def exact_entries(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
             return arrow_table([], _ENTRIES)
-        ids, owners, _, hashes, firsts = repeated(table, replies.to_pylist())
-        hashes, first_owners = hashes[firsts], owners[0][firsts]
+        ids, owners, _, hashes, seconds, firsts = repeated(table, replies.to_pylist())
+        hashes, seconds, first_owners = hashes[firsts], seconds[firsts], owners[0][firsts]
         bounds, rows = block_bounds(hashes, block_bits), []
         for b, (i, j) in enumerate(zip(bounds, bounds[1:])):
             if j > i:
                 present, index = np.unique(first_owners[i:j], return_inverse=True)
-                rows.append((b, table["shard"][0].as_py(), hashes[i:j].tobytes(), index.astype(np.uint16 if len(present) <= 65536 else np.uint32).tobytes(), ids[present].tobytes()))
+                rows.append((b, table["shard"][0].as_py(), hashes[i:j].tobytes(), seconds[i:j].tobytes(), index.astype(np.uint16 if len(present) <= 65536 else np.uint32).tobytes(), ids[present].tobytes()))
         return arrow_table(rows, _ENTRIES)
 
     def find_earlier(table: pa.Table) -> pa.Table:
@@ -151,8 +152,9 @@ def remove_repeated_passages(
             documents_.append(np.frombuffer(row["documents"], np.int64)[np.frombuffer(row["owners"], f"u{width}")])
         lengths = np.array([len(x) for x in hashes])
         every, owner = np.concatenate(hashes), np.concatenate(documents_)
-        order = np.argsort(every)
-        firsts = run_starts(every[order])
+        second = np.concatenate([np.frombuffer(row["seconds"], np.uint64) for row in rows])
+        order = np.lexsort((second, every))
+        firsts = run_starts(every[order], second[order])
         smallest = np.repeat(np.minimum.reduceat(owner[order], firsts), np.diff(firsts, append=len(every)))
         earlier = np.empty(len(every), bool)
         earlier[order] = smallest < owner[order]
@@ -163,7 +165,7 @@ def remove_repeated_passages(
         if not table.num_rows:
             return arrow_table([], _RESULT)
         replies = replies.to_pylist()
-        _, owners, starts, hashes, firsts = repeated(table, replies)
+        _, owners, starts, hashes, _, firsts = repeated(table, replies)
         counts = np.diff(firsts, append=len(hashes))
         bounds = block_bounds(hashes[firsts], block_bits)
         earlier = np.zeros(len(firsts), bool)

@@ -43,16 +43,23 @@ def shard_of(key: Column, shards: int) -> Column:
 
 
 def pack_ascending(numbers: np.ndarray) -> bytes:
-    """Ascending integers as 16-bit steps; a step of 65535 adds up without ending a number."""
+    """Ascending integers below 2 ** 32: 4 bytes each if they lie far apart, else 16-bit steps.
+
+    A step of 65535 adds up without ending a number. The first two bytes tell the form.
+    """
     steps = np.diff(numbers.astype(np.int64), prepend=0)
     skips = steps // _ESCAPE
+    if int(skips.sum()) > len(steps):
+        return b"\1\0" + numbers.astype(np.uint32).tobytes()
     packed = np.full(len(steps) + int(skips.sum()), _ESCAPE, np.uint16)
     packed[np.cumsum(skips + 1) - 1] = steps % _ESCAPE
-    return packed.tobytes()
+    return b"\0\0" + packed.tobytes()
 
 
 def unpack_ascending(packed: bytes) -> np.ndarray:
-    steps = np.frombuffer(packed, np.uint16)
+    if packed[0]:
+        return np.frombuffer(packed, np.uint32, offset=2).astype(np.int64)
+    steps = np.frombuffer(packed, np.uint16, offset=2)
     return np.cumsum(steps, dtype=np.int64)[steps != _ESCAPE]
 
 
@@ -70,11 +77,11 @@ def block_bounds(sorted_hashes: np.ndarray, block_bits: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(sorted_hashes, edges), [len(sorted_hashes)]])
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Where runs of equal values start."""
-    if not len(values):
-        return np.zeros(0, np.int64)
-    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Where runs of rows start that are equal in all columns."""
+    starts = np.ones(len(columns[0]), bool)
+    starts[1:] = np.any([values[1:] != values[:-1] for values in columns], axis=0)
+    return np.flatnonzero(starts)
 
 
 def arrow_table(rows: list[tuple], schema: str) -> pa.Table:

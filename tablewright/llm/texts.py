@@ -6,6 +6,7 @@ megabytes of text with a few array operations instead of word by word.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -57,12 +58,7 @@ def powers(base: int, n: int) -> np.ndarray:
     return _kept_powers(base, KEPT_POWERS)[:n] if n <= KEPT_POWERS else _powers(base, n)
 
 
-@lru_cache(maxsize=2)
-def _byte_values(lower: bool) -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=np.uint64))
-    if lower:
-        values[65:91] = values[97:123]
-    return values
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 class RangeHash:
@@ -78,8 +74,33 @@ class RangeHash:
         return mix((self.sums[ends] - self.sums[starts]) * scale[starts])
 
 
-def byte_hash(data: np.ndarray, lower: bool = False) -> RangeHash:
-    return RangeHash(_byte_values(lower)[data], _BASE)
+def byte_hash(data: np.ndarray) -> RangeHash:
+    return RangeHash(_BYTE_VALUES[data], _BASE)
+
+
+#: Words of more bytes are hashed one by one.
+LONG_WORD = 64
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] = _LOWER[97:123]
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A hash of each range of bytes, taken eight bytes at a time; lower: A-Z hash as a-z."""
+    data = np.concatenate([_LOWER[data] if lower else data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))
+    lengths = ends - starts
+    hashes = mix(lengths.astype(np.uint64) + np.uint64(1))
+    open_ = np.arange(len(starts))
+    for at in range(0, LONG_WORD, 8):
+        open_ = open_[lengths[open_] > at]
+        if not len(open_):
+            return hashes
+        unused = np.maximum(8 - (lengths[open_] - at), 0).astype(np.uint64) * np.uint64(8)
+        hashes[open_] = mix(hashes[open_] ^ (eight[starts[open_] + at] << unused))
+    for i in open_[lengths[open_] > LONG_WORD]:
+        hashes[i] = int.from_bytes(hashlib.blake2b(data[starts[i] : ends[i]], digest_size=8).digest(), "little")
+    return hashes
 
 
 class Texts(NamedTuple):
@@ -160,17 +181,17 @@ def word_places(texts: Texts, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.nd
 def find_words(texts: Texts, word_bytes: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
     """The words of the texts with a hash of each; lower: A-Z hash as a-z."""
     starts, ends, bounds = word_places(texts, word_bytes)
-    hashes = byte_hash(texts.data, lower)(starts, ends) if len(starts) else np.zeros(0, np.uint64)
-    return Words(starts, ends, bounds, hashes)
+    return Words(starts, ends, bounds, word_hashes(texts.data, starts, ends, lower))
 
 
-def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of every run of ``width`` words within one text."""
+def window_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word of every run of ``width`` words within one text, and both halves of its 128-bit hash."""
     counts = np.diff(words.bounds) - (width - 1)
     starts = ranges(words.bounds[:-1][counts > 0], counts[counts > 0])
     if not len(starts):
-        return starts, np.zeros(0, np.uint64)
-    return starts, RangeHash(words.hashes, _WORD_BASE)(starts, starts + width)
+        return starts, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    halves = (RangeHash(words.hashes, _WORD_BASE), RangeHash(mix(words.hashes), _BASE))
+    return starts, *(half(starts, starts + width) for half in halves)
 
 
 def run_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

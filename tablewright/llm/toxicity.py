@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.labelled import labelled_sample
-from tablewright.llm.texts import byte_class, byte_hash, find_words, pieces, ranges
+from tablewright.llm.texts import byte_class, find_words, pieces, ranges, word_hashes
 
 SAMPLE_ROWS = 8000
 NEIGHBOURS = 15
@@ -41,11 +41,11 @@ def terms(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for texts in pieces(column):
         words = find_words(texts, _LETTERS, lower=True)
         text = np.repeat(np.arange(texts.first, texts.last), np.diff(words.bounds))
-        hashes, found, owners = byte_hash(texts.data, lower=True) if len(texts.data) else None, [words.hashes], [text]
+        found, owners = [words.hashes], [text]
         for length in BEGINNINGS:
             longer = words.ends - words.starts > length
             if longer.any():
-                found.append(hashes(words.starts[longer], words.starts[longer] + length) + np.uint64(length))
+                found.append(word_hashes(texts.data, words.starts[longer], words.starts[longer] + length, lower=True) + np.uint64(length))
                 owners.append(text[longer])
         yield np.concatenate(found), np.concatenate(owners)
 

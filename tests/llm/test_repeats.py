@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablewright.llm import repeated_bytes
@@ -14,6 +15,7 @@ from tablewright.llm.near_duplicates import near_duplicate_groups
 from tablewright.llm.repeated_bytes import remove_repeated_bytes
 from tablewright.llm.repeated_passages import remove_repeated_passages
 from tablewright.llm.shards import pack_ascending, unpack_ascending
+from tablewright.llm.texts import find_words, pieces
 from tests.llm.corpus import documents, words
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -69,6 +71,15 @@ def test_repeated_passages_match_brute_force(spark, shard_bytes):
     assert sum(x[1] for x in expected.values()) > 300
 
 
+def test_passages_of_different_long_words_are_not_repeats(spark):
+    # Thue-Morse words: polynomials of their letters are equal modulo 2 ** 64 for any odd base.
+    one = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rest = [f"w{i}" for i in range(12)]
+    rows = spark.createDataFrame([(i, " ".join([first, *rest])) for i, first in enumerate([one, other, one])], "doc_id long, text string")
+    assert {i: r["n_removed"] for i, r in by_id(remove_repeated_passages(rows)).items()} == {0: 0, 1: 0, 2: 13}
+
+
 @pytest.mark.parametrize("shard_bytes", [700, 1 << 22])
 def test_repeated_bytes_match_brute_force(spark, shard_bytes):
     rows = documents(spark)
@@ -148,6 +159,13 @@ def test_empty_tables(spark):
     assert find_contamination(none, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_words_hash_alike_only_if_they_are_equal():
+    found = ["a", "a\0", "abcdefgh", "abcdefgh\0", "abcdefghi", "Abcdefghi", "x" * 64, "x" * 65, "x" * 200, "x" * 199 + "y", "é", "e"]
+    hashes, lower = (find_words(next(pieces(pa.array([" ".join(found + found)]))), lower=folded).hashes for folded in (False, True))
+    assert len(set(hashes)) == len(found) and (hashes[: len(found)] == hashes[len(found) :]).all()
+    assert len(set(lower)) == len(found) - 1 and lower[4] == lower[5]
+
+
 def test_ascending_numbers_survive_packing():
-    for numbers in ([], [0], [0, 1, 65534, 65535, 65536, 400_000, 2**26 - 1], [65535]):
+    for numbers in ([], [0], [0, 1, 65534, 65535, 65536, 400_000, 2**26 - 1], [65535], list(range(7, 2**26, 2**20))):
         assert unpack_ascending(pack_ascending(np.array(numbers, np.int64))).tolist() == numbers
