@@ -134,7 +134,8 @@ def near_duplicate_groups(
     tables = firsts.join(met, "doc_id").select("doc_id", F.col("n_shingles").alias("size"), F.explode(keys).alias("key"))
     shared = tables.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     tables = cut_lineage(tables.join(shared, "key"))
-    sets = cut_lineage(full_sets(documents.join(tables.select("doc_id").distinct(), "doc_id"), width))
+    # Only the ids are held for this join, so that the texts pass by unsorted.
+    sets = cut_lineage(full_sets(documents.join(tables.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi"), width))
     central = tables.groupBy("doc_id").agg(F.sum("members").alias("met"))
     leaders = tables.join(central, "doc_id").groupBy("key").agg(F.expr("max_by(doc_id, struct(met, -doc_id))").alias("leader"))
     meetings = tables.join(leaders, "key").where("leader <> doc_id").groupBy("doc_id", "leader").agg(F.count("*").alias("n"))

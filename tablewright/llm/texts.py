@@ -6,6 +6,7 @@ megabytes of text with a few array operations instead of word by word.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -134,6 +135,14 @@ def pieces(column: pa.Array | pa.ChunkedArray, piece_bytes: int = PIECE_BYTES) -
         first += n
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, as far as the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def releasing(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The function, returning unused memory to the system after each batch.
 
@@ -144,7 +153,7 @@ def releasing(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
         for batch in function(batches):
             yield batch
             del batch
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return run
 
