@@ -8,15 +8,13 @@ the catalog's tables. Where a table is stored decides, not its name.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.catalog import Workspace, describe_table, list_tables
-from tablewright.operators.fanout import database_location, default_workers, discard_folder, folder_of_row
+from tablewright.operators.catalog import Workspace, list_tables
+from tablewright.operators.fanout import count_by_folder, database_location, discard_folders, folder_of_row, table_locations
 
 
 def _spelled(folder: Column) -> Column:
@@ -35,10 +33,9 @@ def find_leftover_folders(spark: SparkSession, databases: Sequence[str]) -> Data
     Name all databases that may keep tables there. A folder that holds only
     leftovers is listed once, with all that lies in it; one without data files
     isn't listed. Files are listed, not read; rows are counted from footers."""
-    names = [(db, r["table_name"]) for db in databases for r in list_tables(spark, db).collect()]
-    with ThreadPoolExecutor(max_workers=default_workers(spark)) as pool:
-        described = list(pool.map(lambda x: describe_table(spark, ".".join(x)), names))
-    used = spark.createDataFrame([(d["location"],) for d in described if "location" in d], "folder string").select(_spelled(F.col("folder")).alias("folder"))
+    names = [f"{db}.{r['table_name']}" for db in databases for r in list_tables(spark, db).collect()]
+    locations = [(folder,) for folder in table_locations(spark, names) if folder]
+    used = spark.createDataFrame(locations, "folder string").select(_spelled(F.col("folder")).alias("folder"))
     around = used.select(F.explode(_with_parents("folder")).alias("part")).distinct()
     places = [(db, database_location(spark, db)) for db in databases]
     bases = spark.createDataFrame(places, "database string, base string").withColumn("base", _spelled(F.col("base")))
@@ -55,8 +52,8 @@ def find_leftover_folders(spark: SparkSession, databases: Sequence[str]) -> Data
     roots = [r["part"] for r in outermost.select("part").distinct().collect()]
     if not roots:
         return spark.createDataFrame([], "database string, folder string, row_count bigint")
-    rows = listing.schema("anchor int").parquet(*roots).groupBy(folder_of_row()).agg(F.count("*").alias("n"))
-    counted = outermost.join(rows, "folder", "left").groupBy("database", "part").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"))
+    rows = count_by_folder(listing.schema("anchor int").parquet(*roots))
+    counted = outermost.join(rows, "folder", "left").groupBy("database", "part").agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"))
     return counted.select("database", F.col("part").alias("folder"), "row_count")
 
 
@@ -69,6 +66,9 @@ def remove_leftover_folders(ws: Workspace) -> DataFrame:
         raise ValueError("only the folders of a fresh workspace are removed")
     databases = sorted(ws.databases())
     found = find_leftover_folders(ws.spark, databases).checkpoint()
-    with ThreadPoolExecutor(max_workers=default_workers(ws.spark)) as pool:
-        list(pool.map(lambda r: discard_folder(ws.spark, f"{r['database']}.leftover_{uuid.uuid4().hex[:12]}", r["folder"]), found.collect()))
+    folders: dict[str, list[str]] = {}
+    for row in found.collect():
+        folders.setdefault(row["database"], []).append(row["folder"])
+    for database, unused in folders.items():
+        discard_folders(ws.spark, database, unused)
     return found

@@ -21,17 +21,12 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.catalog import TABLE_FORMAT, quoted, replace_table, table_exists
-from tablewright.operators.fanout import default_workers, discard_folder, folder_of_row, table_location
-
-
-def _text(value: object) -> str:
-    """A SQL literal for the value of a partition column."""
-    return "null" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+from tablewright.operators.catalog import TABLE_FORMAT, quoted, replace_table, split_table_name, table_exists
+from tablewright.operators.fanout import default_workers, discard_folders, folder_of_row, table_location, text_literal
 
 
 def _specs(names: Sequence[str], rows: list) -> list[str]:
-    return ["PARTITION (" + ", ".join(f"`{n}` = {_text(r[n])}" for n in names) + ")" for r in rows]
+    return ["PARTITION (" + ", ".join(f"`{n}` = {text_literal(r[n])}" for n in names) + ")" for r in rows]
 
 
 def _partition_folders(spark: SparkSession, table: str, names: Sequence[str]) -> dict[tuple, str]:
@@ -51,9 +46,9 @@ def _replace_partitions(rows: DataFrame, table: str, names: Sequence[str]) -> No
     for row, spec in zip(written, _specs(names, written)):
         old = before.get(tuple(row[n] for n in names))
         if old:
-            moved.append((f"ALTER TABLE {quoted(table)} {spec} SET LOCATION {_text(row['folder'])}", old))
+            moved.append((f"ALTER TABLE {quoted(table)} {spec} SET LOCATION {text_literal(row['folder'])}", old))
         else:
-            added.append(f"{spec} LOCATION {_text(row['folder'])}")
+            added.append(f"{spec} LOCATION {text_literal(row['folder'])}")
     if added:
         # A partition without rows may be in the catalog already.
         spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS " + ", ".join(a.split(" LOCATION ")[0] for a in added))
@@ -61,7 +56,7 @@ def _replace_partitions(rows: DataFrame, table: str, names: Sequence[str]) -> No
     with ThreadPoolExecutor(max_workers=default_workers(spark)) as pool:
         list(pool.map(lambda x: spark.sql(x[0]), moved))
         spark.catalog.refreshTable(quoted(table))
-        list(pool.map(lambda x: discard_folder(spark, f"{table}__old_{uuid.uuid4().hex[:12]}", x[1]), moved))
+    discard_folders(spark, split_table_name(table)[0] or spark.catalog.currentDatabase(), [old for _, old in moved])
 
 
 def upsert(

@@ -5,10 +5,11 @@ import uuid
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tablewright.operators.catalog import Workspace, replace_table, shared_folder
 from tablewright.operators.fanout import count_tables, read_tables, write_tables
-from tablewright.plans.catalog import copy_database_tables
+from tablewright.plans.catalog import copy_database_tables, load_catalog
 from tablewright.plans.service_calls import replay_gen_calls
 from tablewright.plans.text_tables import migrate_text_tables
 
@@ -81,3 +82,23 @@ def test_a_database_is_copied_with_tables_of_several_shapes(spark):
     replace_table(spark.range(9), f"{b}.two")
     assert {tuple(r) for r in copy_database_tables(spark, a, b).collect()} == {("one", 1), ("two", 1), ("none", 0), ("odd", 1)}
     assert table_rows(spark, [f"{b}.two", f"{b}.odd"]) == {f"{b}.two": [("y", 2)], f"{b}.odd": [(1, 2)]}
+
+
+@pytest.fixture
+def statements(monkeypatch):
+    """The SQL statements run so far."""
+    seen, run = [], SparkSession.sql
+    monkeypatch.setattr(SparkSession, "sql", lambda self, text, *a, **b: seen.append(text) or run(self, text, *a, **b))
+    return seen
+
+
+def store_made_up_records(spark, folder, databases, n):
+    spark.createDataFrame([(i, d, "file:///", f"/{d}") for i, d in enumerate(databases)], "location_id int, database string, namenode string, warehouse_dir string").write.parquet(f"{folder}/warehouses.parquet")
+    rows = [(d, f"t{i}", "x", i) for d in databases for i in range(n)]
+    spark.createDataFrame(rows, "database string, table_name string, name string, value int").write.parquet(f"{folder}/stored_records.parquet")
+
+
+def test_a_new_table_takes_one_statement(spark, tmp_path, statements):
+    store_made_up_records(spark, tmp_path, ["default"], 60)
+    assert {tuple(r) for r in load_catalog(spark, str(tmp_path)).collect()} == {("default", f"t{i}", 1) for i in range(60)}
+    assert len(statements) < 60 + 20
