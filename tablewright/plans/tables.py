@@ -18,7 +18,7 @@ from tablewright.functions.json import to_json_array, to_json_rows
 from tablewright.functions.records import NULLABLE_RECORD, apply_schema, decode_errors, decode_rows
 from tablewright.operators import catalog as cat
 from tablewright.operators.export import export_json
-from tablewright.operators.fanout import read_tables, write_tables
+from tablewright.operators.fanout import drop_tables, read_tables, write_tables
 from tablewright.operators.published import publish_table
 from tablewright.operators.services import generate_table, request_document, request_table
 from tablewright.sources.generate import generate_sequence
@@ -92,9 +92,8 @@ def drop_archive_tables(spark: SparkSession, data_dir: str, database: str = "arc
     ws = cat.Workspace.fresh(spark, "drop")
     written = load_stored_tables(ws, read_input(spark, data_dir, "stored_records"))
     doomed = [table for key, table in written if key[0] == database]
-    for table in doomed:
-        cat.drop_table(spark, table)
-        cat.drop_table(spark, table)
+    for _ in range(2):
+        drop_tables(spark, doomed)
     cat.drop_table(spark, f"{ws.ensure(database)}.no_such_table")
     databases = sorted({cat.split_table_name(t)[0] for _, t in written} | {ws.database(database)})
     listed = None

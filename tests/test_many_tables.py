@@ -11,6 +11,7 @@ from tablewright.operators.catalog import Workspace, replace_table, shared_folde
 from tablewright.operators.fanout import count_tables, read_tables, write_tables
 from tablewright.plans.catalog import copy_database_tables, load_catalog
 from tablewright.plans.service_calls import replay_gen_calls
+from tablewright.plans.tables import drop_archive_tables
 from tablewright.plans.text_tables import migrate_text_tables
 
 
@@ -102,3 +103,9 @@ def test_a_new_table_takes_one_statement(spark, tmp_path, statements):
     store_made_up_records(spark, tmp_path, ["default"], 60)
     assert {tuple(r) for r in load_catalog(spark, str(tmp_path)).collect()} == {("default", f"t{i}", 1) for i in range(60)}
     assert len(statements) < 60 + 20
+
+
+def test_dropping_takes_no_more_statements_than_drops(spark, tmp_path, statements):
+    store_made_up_records(spark, tmp_path, ["archive", "default"], 30)
+    assert {tuple(r) for r in drop_archive_tables(spark, str(tmp_path)).collect()} == {("default", f"t{i}") for i in range(30)}
+    assert len(statements) < 60 + 2 * 30 + 40
