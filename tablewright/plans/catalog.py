@@ -4,6 +4,7 @@ locations, and reconciliation with the call log."""
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import catalog as cat
 from tablewright.operators.export import export_json
-from tablewright.operators.fanout import count_tables, default_workers, keyed_counts, read_tables, write_tables
+from tablewright.operators.fanout import count_tables, default_workers, describe_tables, keyed_counts, read_tables, write_tables
 from tablewright.operators.profiles import differing_records, identical_contents, is_generated, table_profiles
 from tablewright.operators.service_log import classify_calls, replay_gens
 from tablewright.plans.service_calls import CLASSIFIED_CALLS_CTE
@@ -121,22 +122,21 @@ def copy_database_tables(
     the same name, leaving others); returns (table_name, row_count) read back
     from the copies. Plain Parquet tables with the same columns are copied
     together, in one read and one write; others one by one."""
-    names = [r["table_name"] for r in cat.list_tables(spark, source_db).collect()]
-    together: dict[str, list[str]] = {}
-    alone = []
-    for name in names:
-        found, schema = cat.describe_table(spark, f"{source_db}.{name}"), spark.table(cat.quoted(f"{source_db}.{name}")).schema
+    described = describe_tables(spark, source_db)
+    # One table of each kind stands for all that the catalog describes with the same format and columns.
+    kinds: dict[str, list[str]] = {}
+    for name, text in described.items():
+        kinds.setdefault("\n".join(re.findall(r"^(?:Provider|Type|Partition Columns): .*$|^Schema: [\s\S]*", text, re.MULTILINE)), []).append(name)
+    names, alone = list(described), []
+    for group in kinds.values():
+        found, schema = cat.describe_table(spark, f"{source_db}.{group[0]}"), spark.table(cat.quoted(f"{source_db}.{group[0]}")).schema
         plain = found.get("provider") == "parquet" and not found.get("partition_columns")
         if plain and not {"table", "folder", "table_name"} & {c.lower() for c in schema.names}:
-            together.setdefault(schema.json(), []).append(name)
+            rows = read_tables(spark, [f"{source_db}.{name}" for name in group], schema)
+            rows = rows.withColumn("table_name", F.substring_index("table", ".", -1))
+            write_tables(rows, ["table_name"], lambda k: f"{target_db}.{k[0]}", schema.names, workers, [(name,) for name in group])
         else:
-            alone.append(name)
-    for group in together.values():
-        schema = spark.table(cat.quoted(f"{source_db}.{group[0]}")).schema
-        rows = read_tables(spark, [f"{source_db}.{name}" for name in group], schema)
-        rows = rows.withColumn("table_name", F.substring_index("table", ".", -1))
-        written = write_tables(rows, ["table_name"], lambda k: f"{target_db}.{k[0]}", schema.names, workers)
-        alone += set(group) - {key[0] for key, _ in written}  # those without rows
+            alone += group
 
     def one(name: str) -> None:
         cat.replace_table(spark.table(cat.quoted(f"{source_db}.{name}")), f"{target_db}.{name}")

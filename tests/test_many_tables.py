@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tablewright.operators.catalog import Workspace, replace_table, shared_folder
-from tablewright.operators.fanout import count_tables, read_tables, write_tables
+from tablewright.operators.fanout import count_tables, create_tables, read_tables, write_tables
 from tablewright.plans.catalog import copy_database_tables, load_catalog
 from tablewright.plans.service_calls import replay_gen_calls
 from tablewright.plans.tables import drop_archive_tables
@@ -109,3 +109,13 @@ def test_dropping_takes_no_more_statements_than_drops(spark, tmp_path, statement
     store_made_up_records(spark, tmp_path, ["archive", "default"], 30)
     assert {tuple(r) for r in drop_archive_tables(spark, str(tmp_path)).collect()} == {("default", f"t{i}") for i in range(30)}
     assert len(statements) < 60 + 2 * 30 + 40
+
+
+
+def test_copied_tables_are_described_together(spark, statements):
+    ws = Workspace.fresh(spark, "together")
+    a, b = ws.ensure("a"), ws.ensure("b")
+    create_tables(spark, [f"{a}.t{i}" for i in range(40)], spark.range(0).schema)
+    statements.clear()
+    assert {tuple(r) for r in copy_database_tables(spark, a, b).collect()} == {(f"t{i}", 0) for i in range(40)}
+    assert len(statements) < 40 + 20
