@@ -38,15 +38,9 @@ def migrate_text_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_input(spark, data_dir, "warehouse_lines")
     good = parse_lines(lines.where(reject_reason(F.col("line")).isNull()), keep=("table_name",))
     quarantine = cat.replace_table(line_rejects(lines, keep=LINE_KEYS), f"{ws.ensure('quarantine')}.text_lines")
-    written = write_tables(good, ["table_name"], lambda k: f"{db}.{k[0]}", ["name", "value"])
-    loaded_names = {k[0] for k, _ in written}
     # Text tables whose every line was rejected still get their (empty) table.
-    for r in lines.select("table_name").distinct().collect():
-        name = r["table_name"]
-        if name not in loaded_names:
-            table = f"{db}.{cat.check_identifier(name, 'table name')}"
-            cat.replace_table(spark.createDataFrame([], "name string, value int"), table)
-            written.append(((name,), table))
+    names = [tuple(r) for r in lines.select("table_name").distinct().collect()]
+    written = write_tables(good, ["table_name"], lambda k: f"{db}.{k[0]}", ["name", "value"], groups=names)
     loaded = keyed_counts(spark, written, ["table_name"]).withColumnRenamed("rows", "rows_loaded")
     rejected = quarantine.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_rejected"))
     return loaded.join(rejected, "table_name", "full").select(

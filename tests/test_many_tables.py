@@ -5,7 +5,7 @@ import uuid
 from urllib.parse import urlsplit
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tablewright.operators.catalog import Workspace, replace_table, shared_folder
 from tablewright.operators.fanout import count_tables, create_tables, read_tables, write_tables
@@ -111,6 +111,16 @@ def test_dropping_takes_no_more_statements_than_drops(spark, tmp_path, statement
     assert len(statements) < 60 + 2 * 30 + 40
 
 
+def test_text_tables_without_good_lines_take_no_write_of_their_own(spark, tmp_path, monkeypatch):
+    """Made-up lines without a separator, which don't fit the layout."""
+    lines = [(f"t{i}", "f", 1, "bad") for i in range(20)] + [("good", "f", 1, "a\u00011")]
+    spark.createDataFrame(lines, "table_name string, file_name string, line_no long, line string").write.parquet(f"{tmp_path}/warehouse_lines.parquet")
+    writes, write = [], DataFrameWriter.saveAsTable
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", lambda self, *a, **b: writes.append(a) or write(self, *a, **b))
+    found = {tuple(r) for r in migrate_text_tables(spark, str(tmp_path)).collect()}
+    assert found == {("good", 1, 0)} | {(f"t{i}", 0, 1) for i in range(20)}
+    assert len(writes) < 5
+
 
 def test_copied_tables_are_described_together(spark, statements):
     ws = Workspace.fresh(spark, "together")
