@@ -14,8 +14,10 @@ from __future__ import annotations
 import re
 import uuid
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -32,12 +34,30 @@ FEW_TABLES = 8
 #: Partitions that one statement names.
 PARTITIONS_AT_ONCE = 1000
 
+#: Tasks for each task slot that list the folders of many tables.
+LISTING_TASKS = 4
+
+_listing = Lock()
+
 
 def default_workers(spark: SparkSession) -> int:
     """Concurrent table jobs: one per task slot of the cluster, between 2 and 32."""
     return max(2, min(32, spark.sparkContext.defaultParallelism))
 
 
+@contextmanager
+def listing_many_folders(spark: SparkSession) -> Iterator[None]:
+    """Readers made inside list their folders in a few tasks for each task slot, not in one task for each folder."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with _listing:
+        before = spark.conf.get(setting, None)
+        spark.conf.set(setting, str(LISTING_TASKS * spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def database_location(spark: SparkSession, database: str) -> str:
     """Storage folder of a catalog database."""
     return unquote(spark.catalog.getDatabase(database).locationUri).rstrip("/")
@@ -106,8 +126,9 @@ def read_tables(spark: SparkSession, tables: Sequence[str], schema: str | Struct
     if not tables:
         return spark.createDataFrame([], schema).select(F.lit("").alias("table"), "*")
     locations, mapping = _table_folders(spark, tables)
-    rows = spark.read.format(fmt).schema(schema).load(locations).select("*", folder_of_row())
-    return rows.join(mapping, "folder").drop("folder")
+    with listing_many_folders(spark):
+        rows = spark.read.format(fmt).schema(schema).load(locations)
+    return rows.select("*", folder_of_row()).join(mapping, "folder").drop("folder")
 
 
 def count_tables(spark: SparkSession, tables: Sequence[str], fmt: str = "parquet") -> DataFrame:
@@ -118,7 +139,8 @@ def count_tables(spark: SparkSession, tables: Sequence[str], fmt: str = "parquet
         return spark.createDataFrame([], "table string, rows bigint")
     locations, mapping = _table_folders(spark, tables)
     # No column is read, so any schema will do and the tables may differ.
-    counts = count_by_folder(spark.read.format(fmt).schema("anchor int").load(locations))
+    with listing_many_folders(spark):
+        counts = count_by_folder(spark.read.format(fmt).schema("anchor int").load(locations))
     return mapping.join(counts, "folder", "left").select("table", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"))
 
 
@@ -273,7 +295,8 @@ def write_tables(
             create_tables(spark, list(new.values()), schema, workers)
             made += new.values()
             folders = dict(zip(new, table_locations(spark, list(new.values()))))
-            folders |= {group: f"{database_location(spark, database)}/{version}/{split_table_name(table)[1]}" for group, table in kept.items()}
+            location = f"{database_location(spark, database)}/{version}"
+            folders |= {group: f"{location}/{split_table_name(table)[1]}" for group, table in kept.items()}
             old += [(database, table, folders[group]) for group, table in kept.items()]
             rows = df if len(databases) == 1 else df.where(F.col(keys[0]).isin(sorted({group[0] for group in tables})))
             write_folders(rows, keys, columns, database, folders)

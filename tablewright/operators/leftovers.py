@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.catalog import Workspace, list_tables
-from tablewright.operators.fanout import count_by_folder, database_location, discard_folders, folder_of_row, table_locations
+from tablewright.operators.fanout import (
+    count_by_folder,
+    database_location,
+    discard_folders,
+    folder_of_row,
+    listing_many_folders,
+    table_locations,
+)
 
 
 def _spelled(folder: Column) -> Column:
@@ -40,7 +47,8 @@ def find_leftover_folders(spark: SparkSession, databases: Sequence[str]) -> Data
     places = [(db, database_location(spark, db)) for db in databases]
     bases = spark.createDataFrame(places, "database string, base string").withColumn("base", _spelled(F.col("base")))
     listing = spark.read.option("recursiveFileLookup", "true")
-    files = listing.format("binaryFile").load([place for _, place in places]).select(folder_of_row()).distinct()
+    with listing_many_folders(spark):
+        files = listing.format("binaryFile").load([place for _, place in places]).select(folder_of_row()).distinct()
     parts = files.select("folder", F.explode(_with_parents("folder")).alias("part"))
     live = parts.join(used.select(F.col("folder").alias("part")), "part", "left_semi").select("folder").distinct()
     # The outermost folder inside a database's location that has no table in it.
@@ -52,7 +60,8 @@ def find_leftover_folders(spark: SparkSession, databases: Sequence[str]) -> Data
     roots = [r["part"] for r in outermost.select("part").distinct().collect()]
     if not roots:
         return spark.createDataFrame([], "database string, folder string, row_count bigint")
-    rows = count_by_folder(listing.schema("anchor int").parquet(*roots))
+    with listing_many_folders(spark):
+        rows = count_by_folder(listing.schema("anchor int").parquet(*roots))
     counted = outermost.join(rows, "folder", "left").groupBy("database", "part").agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"))
     return counted.select("database", F.col("part").alias("folder"), "row_count")
 

@@ -129,3 +129,20 @@ def test_copied_tables_are_described_together(spark, statements):
     statements.clear()
     assert {tuple(r) for r in copy_database_tables(spark, a, b).collect()} == {(f"t{i}", 0) for i in range(40)}
     assert len(statements) < 40 + 20
+
+
+def test_many_folders_are_listed_in_few_tasks(spark):
+    """A listing of 90 tables' folders takes fewer tasks than there are folders, and the session's setting stays."""
+    ws, setting = Workspace.fresh(spark, "listing"), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    rows = spark.range(90).selectExpr("concat('t', id) table_name", "id value")
+    tables = [t for _, t in write_tables(rows, ["table_name"], lambda k: f"{ws.ensure('many')}.{k[0]}")]
+    before, jobs = spark.conf.get(setting), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("listing of many folders", "")
+    try:
+        counts = count_tables(spark, tables)
+        stages = [s for j in jobs.getJobIdsForGroup("listing of many folders") for s in jobs.getJobInfo(j).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < max(jobs.getStageInfo(s).numTasks for s in stages) < 90
+    assert spark.conf.get(setting) == before
+    assert {r["rows"] for r in counts.collect()} == {1} and counts.count() == 90
