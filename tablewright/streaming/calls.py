@@ -240,13 +240,17 @@ def start_request_answers(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep ``answers_table`` (one row per request call) current from a call stream."""
+    """Keep ``answers_table`` (one row per request call) current from a call stream.
+
+    The calls are spread over all task slots by call id, as a micro-batch may
+    come in a single large file."""
     if not table_exists(spark, gens_table):
         replace_table(spark.createDataFrame([], GENS_SCHEMA), gens_table)
     if not table_exists(spark, buckets_table):
         replace_table(spark.createDataFrame([], GEN_BUCKETS_SCHEMA), buckets_table)
     if not table_exists(spark, answers_table):
         upsert(spark.createDataFrame([], ANSWER_SCHEMA), answers_table, ["call_id"], partition_by=["call_period"])
+    calls = calls.repartition(2 * spark.sparkContext.defaultParallelism, "call_id")
     classified = classify_calls(calls, warehouses, dedupe=False)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -165,3 +165,22 @@ def test_request_stream_recovers_from_a_failed_batch(spark, monkeypatch):
     got = sorted(tuple(r) for r in run_request_stream(spark, ws, landing, _warehouses(spark)).collect())
     want = sorted(tuple(r) for r in answer_requests(_batch_answers(spark, [c for w in WAVES for c in w])).collect())
     assert got == want
+
+
+def test_calls_of_one_file_are_spread_over_many_tasks(spark, monkeypatch):
+    """A made-up log of 400 requests in one file is answered in more than one task, each call once."""
+    import tablewright.streaming.calls as stream_calls
+
+    ws = Workspace.fresh(spark, "spread")
+    landing, filled, answer = f"{ws.root}/landing", [], stream_calls.answer_batch
+
+    def watched(batch, *args):
+        tasks = batch.groupBy(F.spark_partition_id()).count().collect()
+        filled.append(len(tasks))
+        return answer(batch, *args)
+
+    monkeypatch.setattr(stream_calls, "answer_batch", watched)
+    _land_calls(spark, landing, [_call(0, 0, 0, "/gen", "t", "4")] + [_call(i, 1, 1, "/request", "t") for i in range(1, 401)])
+    got = {tuple(r) for r in run_request_stream(spark, ws, landing, _warehouses(spark)).collect()}
+    assert got == {(i, "t", "found", 4, 0) for i in range(1, 401)}
+    assert len(filled) == 1 and filled[0] > 1
