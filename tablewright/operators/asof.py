stale_request_answers: find late answers in one pass, and shuffle each as-of join's buckets once

Symptom: finding stale request answers shuffled 623 MB for 22 MB of call log (1 million calls).
Evidence: 260 MB were gen calls repeated for 12 levels of logging time, sent twice, to search for 8,709 answers; each as-of join also shuffled its rows per bucket twice and joined them back.
Fix: latest_known_before first takes the latest call of all that were logged by then, which is the answer unless a later call was logged before the request; only those few requests are searched for on all levels. latest_before carries calls from one day to the next by a union that reuses the shuffled rows instead of a join.
Effect: at 1 GB of input CPU 1246 -> 737 s, shuffle 7.57 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 604 -> 201 MB; at 6 GB of input CPU 6031 -> 2946 s, shuffle 52.98 -> 16.01 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.32 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 805 -> 503 MB; with hot keys, at 1 GB of input CPU 1342 -> 715 s, shuffle 7.49 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 201 MB.

@@ -54,6 +54,7 @@ def latest_before(
     out: str = "latest",
     bucket_seconds: int = BUCKET_SECONDS,
     event_buckets: DataFrame | None = None,
+    latest_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add to ``probes`` a struct column ``out`` holding the ``order`` and
     ``payload`` columns of the latest event with the same ``key`` whose
@@ -64,19 +65,22 @@ def latest_before(
     ``key`` and ``order`` columns. ``event_buckets``, when given, is the
     :func:`bucket_maxima` summary of ``events``; then only the events in
     probed buckets are read, and earlier buckets come from the summary.
+    ``latest_by`` names other columns of ``events`` that say which of the earlier
+    events is the latest; ``out`` then holds them in place of ``order``.
 
     Plan: (1) One aggregation per (key, bucket) gives the latest event of each
     bucket and whether the bucket has probes. (2) Over those small rows, a
-    window per (key, span) and one per key over the spans carry the latest
-    event of all earlier buckets into each probed bucket. (3) A window per (key, bucket)
+    window per key carries the latest event of all earlier spans into each span,
+    and one per (key, span) carries it on into each probed bucket. (3) A window per (key, bucket)
     over the probes, the events and the carried row (sorted first) gives each
     probe the running latest event.
     """
     order = list(order)
+    latest_by = list(latest_by or order)
     bucket = _bucket(order[0], bucket_seconds)
     pr_rows = probes.withColumn("_kind", F.lit(0)).withColumn("_bucket", bucket)
     ev_rows = (
-        events.select(key, *order, _event_struct(order, payload).alias("_ev"))
+        events.select(key, *order, _event_struct(latest_by, payload).alias("_ev"))
         .withColumn("_kind", F.lit(1))
         .withColumn("_bucket", bucket)
     )
@@ -98,12 +102,16 @@ def latest_before(
         .withColumn("_span", F.floor(F.col("_bucket") / SPAN_BUCKETS))
     )
     earlier = lambda by, at: Window.partitionBy(*by).orderBy(at).rowsBetween(Window.unboundedPreceding, -1)
-    spans = per_bucket.groupBy(F.col(key).alias("_key"), F.col("_span").alias("_of")).agg(F.max("_bmax").alias("_smax"))
-    spans = spans.withColumn("_before", F.max("_smax").over(earlier(["_key"], "_of"))).drop("_smax")
+    # Both uses of the rows per bucket read the same columns, so Spark shuffles them once.
+    spans = per_bucket.groupBy(key, "_span").agg(F.max("_bmax").alias("_smax"), F.min("_probed").alias("_probed"))
+    before_span = (
+        spans.withColumn("_bmax", F.max("_smax").over(earlier([key], "_span")))
+        .where((F.col("_probed") == 0) & F.col("_bmax").isNotNull())
+        .select(key, (F.col("_span") * SPAN_BUCKETS - 1).alias("_bucket"), "_bmax", F.lit(1).alias("_probed"), "_span")
+    )
     carry = (
-        per_bucket.withColumn("_in_span", F.max("_bmax").over(earlier([key, "_span"], "_bucket")))
-        .join(spans, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_span") == F.col("_of")))
-        .withColumn("_carry", F.coalesce("_in_span", "_before"))
+        per_bucket.unionByName(before_span)
+        .withColumn("_carry", F.max("_bmax").over(earlier([key, "_span"], "_bucket")))
         .where((F.col("_probed") == 0) & F.col("_carry").isNotNull())
         .select(key, "_bucket", F.col("_carry").alias("_ev"), F.lit(0).alias("_pre"), F.lit(1).alias("_kind"))
     )
@@ -140,11 +148,47 @@ def latest_known_before(
     event counts for a probe if its time is no later than the probe's. Rows of
     ``probes`` must be distinct.
 
-    The search runs over two orders at once. Known times are cut into blocks on
-    several levels, each 16 times as long as those of the level below. The time
-    up to a probe's is made up of at most 15 whole blocks of each level, so the
-    answer is the latest of one as-of join per block. An event is in one block
-    of each level, and is sent only where the block around it holds a probe.
+    Most answers come from one pass in the order of known times: the latest of
+    all events known by then is right if it lies before the probe. The others
+    are probes that became known only after a later event; for these few,
+    :func:`_search_both_orders` looks through the events.
+    """
+    order = list(order)
+    known_events = events.where(F.col(known).isNotNull() & F.col(key).isNotNull())
+    # An event known at the very time of a probe counts, so the probe is placed a microsecond later.
+    at = lambda df, later: df.withColumn("_at", F.timestamp_micros(F.unix_micros(known) + later))
+    newest = latest_before(at(probes, 1), at(known_events, 0), key, ["_at"], payload, out, bucket_seconds, latest_by=order)
+    newest = newest.drop("_at").checkpoint()
+    is_before = F.struct(*(F.col(f"{out}.{c}") for c in order)) < F.struct(*order)
+    right = F.col(known).isNotNull() & (F.col(out).isNull() | is_before)
+    # Once counted, Spark knows how small they are and needn't shuffle the events to find those that matter.
+    rest = newest.where(~right).drop(out).persist()
+    try:
+        if not rest.count():
+            return newest
+        searched = _search_both_orders(rest, known_events, key, order, payload, known, out, bucket_seconds).checkpoint()
+    finally:
+        rest.unpersist()
+    return newest.where(right).unionByName(searched)
+
+
+def _search_both_orders(
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    order: Sequence[str],
+    payload: Sequence[str],
+    known: str,
+    out: str,
+    bucket_seconds: int,
+) -> DataFrame:
+    """:func:`latest_known_before` for probes in any order of time and known time.
+
+    Known times are cut into blocks on several levels, each 16 times as long as
+    those of the level below. The time up to a probe's is made up of at most 15
+    whole blocks of each level, so the answer is the latest of one as-of join per
+    block. An event is in one block of each level, and is sent only where the
+    block around it holds a probe.
     """
     micros = F.unix_micros(F.col(known))
     # Two numbers: the time that the levels must span.

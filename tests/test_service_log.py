@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablewright.functions import calls as rules
-from tablewright.operators.asof import bucket_maxima, latest_before
+from tablewright.operators import asof
+from tablewright.operators.asof import bucket_maxima, latest_before, latest_known_before
 from tablewright.operators.service_log import answer_requests, classify_calls, replay_gens, table_usage
 from tablewright.plans import catalog as catalog_plans
 from tablewright.plans import service_calls as call_plans
@@ -181,3 +182,36 @@ def test_latest_before_with_bucket_summary_matches_brute_force(spark):
         for r in latest_before(p, e, "table_name", order, ["n"], bucket_seconds=1800, event_buckets=summary).collect()
     }
     assert got == _brute_latest(probes, events)
+
+
+def test_as_of_join_shuffles_the_rows_per_bucket_once(spark):
+    columns = ["id as call_id", "'a' as key", "timestamp_seconds(id * 50) as called_at"]
+    probes, events = spark.range(1, 99, 2).selectExpr(columns), spark.range(0, 99, 2).selectExpr(columns)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = latest_before(probes, events, "key", ["called_at", "call_id"], [])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "ReusedExchange" in plan and "Join" not in plan
+
+
+def test_only_probes_known_after_a_later_event_need_a_search(spark, monkeypatch):
+    """Made-up calls, each known a second after its time; event 10 is known very late, and so is probe 21."""
+    searched = []
+    search = asof._search_both_orders
+    monkeypatch.setattr(asof, "_search_both_orders", lambda probes, *rest: searched.extend(r.call_id for r in probes.collect()) or search(probes, *rest))
+    known = "timestamp_seconds(id + 1 + case id when 10 then 1000 when 21 then 5 else 0 end) as logged_at"
+    rows = spark.range(40).selectExpr("id as call_id", "'a' as key", "timestamp_seconds(id) as called_at", known)
+    found = latest_known_before(rows.where("id % 2 = 1"), rows.where("id % 2 = 0"), "key", ["called_at", "call_id"], [], "logged_at")
+    assert {r.call_id: r.latest.call_id for r in found.collect()} == {i: 8 if i == 11 else i - 1 for i in range(1, 40, 2)}
+    assert searched == [21]
+
+
+def test_missing_keys_and_times_in_the_search_for_known_events(spark):
+    day = lambda d: None if d is None else dt.datetime(2026, 1, d)
+    rows = lambda *r: spark.createDataFrame([(i, k, day(c), day(known)) for i, k, c, known in r], "call_id long, key string, called_at timestamp, logged_at timestamp")
+    events = rows((1, "a", 1, 1), (2, "a", 2, None), (3, None, 1, 1), (4, "a", 3, 9), (5, "b", None, 1))
+    probes = rows((11, "a", 5, 5), (12, "a", 5, None), (13, None, 5, 5), (14, "b", 5, 5), (15, "b", None, 5), (16, "c", 5, 5))
+    found = latest_known_before(probes, events, "key", ["called_at", "call_id"], [], "logged_at").collect()
+    # An event without a known time is never known; a probe without one knows all others.
+    assert {r.call_id: r.latest and r.latest.call_id for r in found} == {11: 1, 12: 4, 13: None, 14: 5, 15: 5, 16: None}
