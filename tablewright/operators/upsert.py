@@ -15,10 +15,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.catalog import TABLE_FORMAT, quoted, replace_table, split_table_name, table_exists
@@ -29,9 +27,15 @@ def _specs(names: Sequence[str], rows: list) -> list[str]:
     return ["PARTITION (" + ", ".join(f"`{n}` = {text_literal(r[n])}" for n in names) + ")" for r in rows]
 
 
-def _partition_folders(spark: SparkSession, table: str, names: Sequence[str]) -> dict[tuple, str]:
-    """Where the files of each partition lie; a partition without rows isn't listed."""
-    rows = spark.table(quoted(table)).select(*names, folder_of_row()).distinct().collect()
+def _in_partitions(names: Sequence[str], partitions: list) -> Column:
+    """Whether a row lies in one of these partitions, with missing values equal. As
+    their values are in the condition, Spark reads no other partition."""
+    return F.struct(*names).isin(*(F.struct(*(F.lit(p[n]).alias(n) for n in names)) for p in partitions))
+
+
+def _partition_folders(spark: SparkSession, table: str, names: Sequence[str], partitions: list) -> dict[tuple, str]:
+    """Where the files of each of these partitions lie; one without rows isn't listed."""
+    rows = spark.table(quoted(table)).where(_in_partitions(names, partitions)).select(*names, folder_of_row()).distinct().collect()
     return {tuple(r[n] for n in names): r["folder"] for r in rows}
 
 
@@ -40,8 +44,8 @@ def _replace_partitions(rows: DataFrame, table: str, names: Sequence[str]) -> No
     spark, folder = rows.sparkSession, f"{table_location(rows.sparkSession, table)}/version_{uuid.uuid4().hex[:12]}"
     # Few files for each partition; adaptive execution still splits a large one over several tasks.
     rows.hint("rebalance", *names).write.partitionBy(*names).parquet(folder)
-    before = _partition_folders(spark, table, names)
     written = spark.read.schema(rows.schema).parquet(folder).select(*names, folder_of_row()).distinct().collect()
+    before = _partition_folders(spark, table, names, written)
     added, moved = [], []
     for row, spec in zip(written, _specs(names, written)):
         old = before.get(tuple(row[n] for n in names))
@@ -79,13 +83,14 @@ def upsert(
     spark.catalog.refreshTable(quoted(table))
     current = spark.table(quoted(table))
     columns = current.columns
-    # The updates are used three times below; compute them once.
+    # The updates are used several times below; compute them once.
     updates = updates.select(*columns).persist()
     try:
         if partition_by:
-            touched = updates.select(*(F.col(c).alias(f"_{c}") for c in partition_by)).distinct()
-            # A missing value is a partition too.
-            current = current.join(touched, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_by)), "left_semi")
+            touched = updates.select(*partition_by).distinct().collect()
+            if not touched:
+                return
+            current = current.where(_in_partitions(partition_by, touched))
         merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates).select(*columns)
         if partition_by:
             _replace_partitions(merged, table, partition_by)

@@ -200,15 +200,19 @@ def answer_batch(
     probes = probes.dropDuplicates(["call_id"]).persist()
     # Gen calls before the earliest probed bucket reach the join only through the summary.
     first_probe = probes.agg(F.min("called_at")).first()[0]
-    events = all_gens
+    events, hours = all_gens, spark.table(quoted(buckets_table))
     if first_probe is not None:
         width = bucket_seconds * 1_000_000
-        bucket_start = F.timestamp_micros(F.floor(F.unix_micros(F.lit(first_probe)) / F.lit(width)) * F.lit(width))
-        events = all_gens.where(F.col("called_at") >= bucket_start)
+        first_bucket = F.floor(F.unix_micros(F.lit(first_probe)) / F.lit(width))
+        events = all_gens.where(F.col("called_at") >= F.timestamp_micros(first_bucket * F.lit(width)))
+        # Of all buckets before that one, only each table's latest gen call matters; as one
+        # bucket, they are summed up before they are shuffled, however long the history is.
+        past = first_bucket - 1
+        hours = hours.withColumn("_bucket", F.when(F.col("_bucket") < past, past).otherwise(F.col("_bucket")))
     answered = _answer_rows(
         latest_before(
             probes, events, key="table_name", order=order, payload=["n"], out="_gen",
-            bucket_seconds=bucket_seconds, event_buckets=spark.table(quoted(buckets_table)),
+            bucket_seconds=bucket_seconds, event_buckets=hours,
         ),
         "_gen",
     )

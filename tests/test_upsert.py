@@ -1,6 +1,7 @@
 """Upserts keep every partition whole, whatever stops in between."""
 
 import os
+from urllib.parse import unquote, urlparse
 
 import pytest
 
@@ -33,6 +34,17 @@ def test_partitions_with_odd_values_are_replaced_and_added(spark, table):
     assert spark.table(table).where("p = 'brand new'").count() == 2
 
 
+def test_only_changed_partitions_are_read(spark, table):
+    """The file of another partition is damaged for this test."""
+    path = unquote(urlparse(spark.table(table).where("p = 'x'").inputFiles()[0]).path)
+    with open(path, "wb") as file:
+        file.write(b"damaged")
+    upsert(spark.createDataFrame([(1, "new", "it's"), (5, "new", None), (9, "new", None)], SCHEMA), table, ["k"], ["p"])
+    upsert(spark.createDataFrame([], SCHEMA), table, ["k"], ["p"])
+    spark.catalog.refreshTable(table)
+    assert {tuple(r) for r in spark.table(table).where("p = 'it''s' or p is null").collect()} == {(1, "new", "it's"), (5, "new", None), (9, "new", None)}
+
+
 @pytest.mark.parametrize("after", range(6))
 def test_a_stop_between_any_two_steps_loses_no_row(spark, table, monkeypatch, after):
     """The process ends at the n-th catalog statement; the upsert is then run again, as a stream does."""
